@@ -20,6 +20,14 @@ PRELUDES = {
     "vacancy_features": ["survey_values"],
     "urban_features": ["survey_values"],
     "area_profile": ["survey_values"],
+    "clean_outage_extract": ["outage_values"],
+    "geocode_outages": ["survey_values", "outage_values"],
+    "area_event_table": ["survey_values", "outage_values"],
+    "split_model_tables": ["survey_values", "outage_values"],
+    "tracts_without_outages": ["survey_values", "outage_values"],
+    "outage_quality_report": ["outage_values"],
+    "incomplete_area_rows": ["survey_values", "outage_values"],
+    "model_frames": ["survey_values", "outage_values"],
 }
 
 
