@@ -52,11 +52,21 @@ def exact_quantiles(df: DataFrame, keys: list[str], values: list[str], probs: li
 
     NULL values are skipped; groups with no value for a column have no row.
     """
-    long = _long(df, keys, values)
-    gk = keys + ["var"]
+    targets = [(q, q, lambda m, q=q: F.lit(1.0) + F.lit(q) * (m - F.lit(1))) for q in probs]
+    return order_statistics(_long(df, keys, values), keys + ["var"], targets, accuracy, small_group)
+
+
+def order_statistics(long: DataFrame, gk: list[str], targets: list[tuple[float, float, object]],
+                     accuracy: int = DEFAULT_ACCURACY, small_group: int = 2048) -> DataFrame:
+    """Exact order statistics of ``v`` per group ``gk``.
+
+    Each target is ``(label, approximate probability, position)`` where
+    ``position(m)`` gives the 1-based (possibly fractional, then interpolated)
+    rank from the group's count ``m``.  Output: ``gk..., q (the label), value``.
+    """
     margin = 3.0 / accuracy
-    lo_p = [max(0.0, q - margin) for q in probs]
-    hi_p = [min(1.0, q + margin) for q in probs]
+    lo_p = [max(0.0, p - 2 * margin) for _, p, _ in targets]
+    hi_p = [min(1.0, p + 2 * margin) for _, p, _ in targets]
     stats = long.groupBy(*gk).agg(
         F.count("v").alias("m"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
         F.percentile_approx("v", lo_p, accuracy).alias("lo_a"),
@@ -65,33 +75,32 @@ def exact_quantiles(df: DataFrame, keys: list[str], values: list[str], probs: li
     brackets = stats.select(*gk, "m", *[
         F.struct(F.when(small, F.col("vmin")).otherwise(F.col("lo_a")[i]).alias("lo"),
                  F.when(small, F.col("vmax")).otherwise(F.col("hi_a")[i]).alias("hi")).alias(f"b{i}")
-        for i in range(len(probs))])
-    # One row per group and column: bounded by the number of groups, not rows.
-    result = _resolve(long, brackets, gk, probs)
+        for i in range(len(targets))])
+    result = _resolve(long, brackets, gk, targets)
     missing = result.where(F.col("value").isNull()).select(*gk).distinct()
     full = null_safe_join(stats, missing, gk, "left_semi").select(*gk, "m", *[
-        F.struct(F.col("vmin").alias("lo"), F.col("vmax").alias("hi")).alias(f"b{i}") for i in range(len(probs))])
-    redo = _resolve(null_safe_join(long, missing, gk, "left_semi"), full, gk, probs)
+        F.struct(F.col("vmin").alias("lo"), F.col("vmax").alias("hi")).alias(f"b{i}") for i in range(len(targets))])
+    redo = _resolve(null_safe_join(long, missing, gk, "left_semi"), full, gk, targets)
     return result.where(F.col("value").isNotNull()).unionByName(redo)
 
 
-def _resolve(long: DataFrame, brackets: DataFrame, gk: list[str], probs: list[float]) -> DataFrame:
+def _resolve(long: DataFrame, brackets: DataFrame, gk: list[str], targets) -> DataFrame:
     j = null_safe_join(long, brackets, gk)
     aggs = [F.first("m").alias("m")]
-    for i in range(len(probs)):
+    for i in range(len(targets)):
         b = F.col(f"b{i}")
         aggs.append(F.count_if(F.col("v") < b["lo"]).alias(f"below{i}"))
         aggs.append(F.sort_array(F.collect_list(F.when((F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"]),
                                                        F.col("v")))).alias(f"win{i}"))
     g = j.groupBy(*gk).agg(*aggs)
     rows = []
-    for i, q in enumerate(probs):
-        h = F.lit(1.0) + F.lit(q) * (F.col("m") - F.lit(1))
+    for i, (label, _, position) in enumerate(targets):
+        h = position(F.col("m").cast("double"))
         lo_r, hi_r = F.floor(h), F.ceil(h)
         below, win = F.col(f"below{i}"), F.col(f"win{i}")
         v_lo, v_hi = _element(win, lo_r, below), _element(win, hi_r, below)
-        val = v_lo + (h - lo_r) * (v_hi - v_lo)
-        rows.append(F.struct(F.lit(q).alias("q"), val.alias("value")))
+        val = F.when(h == lo_r, v_lo).otherwise(v_lo + (h - lo_r) * (v_hi - v_lo))
+        rows.append(F.struct(F.lit(label).alias("q"), val.alias("value")))
     return g.select(*gk, F.explode(F.array(*rows)).alias("_r")).select(*gk, "_r.q", "_r.value")
 
 

@@ -28,6 +28,14 @@ PRELUDES = {
     "outage_quality_report": ["outage_values"],
     "incomplete_area_rows": ["survey_values", "outage_values"],
     "model_frames": ["survey_values", "outage_values"],
+    "summary_stats": ["survey_values", "outage_values", "train_values"],
+    "constant_feature_columns": ["survey_values", "outage_values", "train_values"],
+    "class_mean_profile": ["survey_values", "outage_values", "train_values"],
+    "class_density_totals": ["survey_values", "outage_values", "train_values"],
+    "class_balance": ["survey_values", "outage_values", "train_values"],
+    "duration_histogram": ["survey_values", "outage_values", "train_values"],
+    "standardize_features": ["survey_values", "outage_values", "train_values"],
+    "correlation_pairs": ["survey_values", "outage_values", "train_values"],
 }
 
 
@@ -37,7 +45,11 @@ def reference_sql(name: str) -> str:
     parts = [(SQL_DIR / f"{p}.sql").read_text().strip().rstrip(",") for p in PRELUDES.get(name, [])]
     if not parts:
         return body
-    return "WITH " + ",\n".join(parts) + "\n" + body
+    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+    text = "\n".join(lines).lstrip()
+    if text.upper().startswith("WITH "):
+        return "WITH " + ",\n".join(parts) + ",\n" + text[5:]
+    return "WITH " + ",\n".join(parts) + "\n" + text
 
 
 def available() -> list[str]:
