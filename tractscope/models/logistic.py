@@ -71,7 +71,8 @@ def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: lis
                 eta = np.log(mu / (1 - mu))
             else:
                 eta = x @ beta
-                mu = 1.0 / (1.0 + np.exp(-eta))
+                with np.errstate(over="ignore"):
+                    mu = 1.0 / (1.0 + np.exp(-eta))
             mu = np.clip(mu, 1e-300, 1 - 1e-16)
             w = mu * (1 - mu)
             z = eta + (y - mu) / w
@@ -79,7 +80,8 @@ def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: lis
             if key in reps:
                 rep, seed = reps[key]
                 cw = poisson_weights(rh, rep, seed)
-            dev = -2.0 * float(np.sum(cw * (y * np.log(mu) + (1 - y) * np.log1p(-mu))))
+            with np.errstate(over="ignore", invalid="ignore"):
+                dev = -2.0 * float(np.sum(cw * (y * np.log(mu) + (1 - y) * np.log1p(-mu))))
             sw = np.sqrt(w * cw)
             yield key, np.column_stack([x * sw[:, None], z * sw]), np.array([dev, float(np.sum(cw)),
                                                                               float(np.sum(cw * y))])

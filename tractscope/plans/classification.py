@@ -390,7 +390,7 @@ def bootstrap_intervals(spark: SparkSession, base: str, replicates: int = 2000,
               for i in range(replicates)}
     rep_of = {f"r{i}": (i, seed) for i in range(replicates)}
     LG.fit_many(df, models, LABEL, list(terms), replicate_of=rep_of, hash_col="_rh")
-    good = [m for m in models.values() if m.converged and m.beta is not None]
+    good = [m for m in models.values() if m.converged and m.beta is not None and np.all(np.isfinite(m.beta))]
     failed = replicates - len(good)
     z = 1.959963984540054
     t = np.array([m.beta for m in good]) if good else np.zeros((0, len(cols)))
@@ -398,7 +398,8 @@ def bootstrap_intervals(spark: SparkSession, base: str, replicates: int = 2000,
     for i, c in enumerate(cols):
         v = float(point.beta[i])
         if len(good) >= 2:
-            mean, sd = float(t[:, i].mean()), float(t[:, i].std(ddof=1))
+            with np.errstate(over="ignore", invalid="ignore"):
+                mean, sd = float(t[:, i].mean()), float(t[:, i].std(ddof=1))
             lo, hi = 2 * v - mean - z * sd, 2 * v - mean + z * sd
         else:
             lo = hi = None
