@@ -143,7 +143,7 @@ def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str = "longitu
     with a NULL coordinate, keeps one row with a NULL key.  No shuffle of the
     point side when the index is broadcast.
     """
-    idx = index or GridIndex(zones, key=key, **grid_args)
+    idx = index if index is not None else GridIndex(zones, key=key, **grid_args)
     df = idx.candidates(points, x, y)
     test = (f"filter(_cands, z -> {x} BETWEEN z.xmin AND z.xmax AND {y} BETWEEN z.ymin AND z.ymax "
             f"AND {covers_sql(x, y, 'z.rings')})")

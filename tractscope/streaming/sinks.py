@@ -1,0 +1,30 @@
+"""Idempotent versioned sink for streaming updates.
+
+``foreachBatch`` writes each micro-batch's updated rows under
+``<table>/batch_id=<id>`` with overwrite, so a batch replayed after a restart
+replaces its own output instead of duplicating it.  The current table is the
+latest version of each key across batches.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def versioned_writer(table_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+    return write
+
+
+def current_versions(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
+    """Latest emitted row per key (greatest batch, then the row's own ``version`` column)."""
+    if not os.path.exists(table_path) or not any(p.startswith("batch_id=") for p in os.listdir(table_path)):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(table_path)
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), F.col("version").desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
