@@ -114,3 +114,62 @@ def loess_curve(spark: SparkSession, base: str) -> DataFrame:
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """Regression covariates centred and scaled by train mean and sample sd, long form."""
     return P.standardize_long(frame(spark, base, "regression", "train"), "GEOID", REGRESSION_COVARIATES)
+
+
+def pair_grid(spark: SparkSession, base: str, top: int = 10, bins: int = 10) -> DataFrame:
+    """Scatter-matrix data: for each outcome and its ten strongest predictors, every pair's
+    correlation and 2-D binned point counts (10 x 10 bins over each variable's range)."""
+    t = train_rows(spark, base)
+    corr = P.correlation_tests(t, NUMERIC_COLUMNS)
+    ranked = P.rank_in_small_groups(
+        corr.where(F.col("x").isin(OUTCOMES) & F.col("y").isin(COVARIATES) & F.col("r").isNotNull()),
+        ["x"], [F.abs("r").desc(), F.col("y")])
+    chosen = {o: [o] for o in OUTCOMES}
+    for r in ranked.where(F.col("rank") <= top).orderBy("x", "rank").collect():
+        chosen[r["x"]].append(r["y"])
+    pairs = [(o, a, b) for o, vs in chosen.items() for i, a in enumerate(vs) for b in vs[i + 1:]]
+    cols = sorted({v for vs in chosen.values() for v in vs})
+    rng = t.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+
+    def binned(c):
+        lo, hi = rng[f"lo_{c}"], rng[f"hi_{c}"]
+        if lo is None or hi is None or hi <= lo:
+            return F.when(F.col(c).isNotNull(), F.lit(0))
+        return F.least(F.lit(bins - 1), F.floor((F.col(c) - F.lit(lo)) / F.lit((hi - lo) / bins))).cast("int")
+
+    pos = {c: i for i, c in enumerate(cols)}
+    # A constant table of pairs (folded to a literal) indexes one array of per-row bins.
+    pair_lits = F.array(*[F.struct(F.lit(o).alias("outcome"), F.lit(pos[a]).alias("i"), F.lit(pos[b]).alias("j"))
+                          for o, a, b in pairs])
+    names = F.array(*[F.lit(c) for c in cols])
+    with_bins = t.select(F.array(*[binned(c) for c in cols]).alias("_b"))
+    counts = (with_bins.select("_b", F.explode(pair_lits).alias("p"))
+              .select(F.col("p.outcome").alias("outcome"), names[F.col("p.i")].alias("x"), names[F.col("p.j")].alias("y"),
+                      F.col("_b")[F.col("p.i")].alias("bin_x"), F.col("_b")[F.col("p.j")].alias("bin_y"))
+              .where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
+              .groupBy("outcome", "x", "y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("rows")))
+    r = corr.select("x", "y", "r", "n")
+    return counts.join(r, ["x", "y"], "left").select("outcome", "x", "y", "r", "n", "bin_x", "bin_y", "rows")
+
+
+def smooth_trends(spark: SparkSession, base: str, points: int = 50) -> DataFrame:
+    """Cubic regression-spline trend of median duration on each feature-family variable, with a 95% band."""
+    from tractscope.models.smooth import spline_trends
+    from tractscope.operators.quantiles import exact_quantiles
+    cols = [c for fam in FAMILIES.values() for c in fam]
+    t = train_rows(spark, base).withColumn("y", F.col("median_outage_duration_hr"))
+    long = P.to_long(t, cols, ["y"]).where(F.col("value").isNotNull() & F.col("y").isNotNull())
+    q = exact_quantiles(long.withColumnRenamed("variable", "_var"), ["_var"], ["value"], [0.0, 0.25, 0.5, 0.75, 1.0])
+    qs: dict = {}
+    for r in q.collect():
+        qs.setdefault(r["_var"], {})[r["q"]] = r["value"]
+    params = {}
+    for v, d in qs.items():
+        lo, hi = d.get(0.0), d.get(1.0)
+        knots = sorted({d[p] for p in (0.25, 0.5, 0.75) if p in d and lo < d[p] < hi}) if lo is not None else []
+        params[v] = (lo, hi, knots)
+    rows = spline_trends(long, params, points)
+    fam = {c: f for f, cs in FAMILIES.items() for c in cs}
+    rows = [(fam[v], v, i, x, f, lo, hi) for v, i, x, f, lo, hi in rows]
+    return spark.createDataFrame(rows, "family string, variable string, i int, x double, fit double, "
+                                       "lower double, upper double")
