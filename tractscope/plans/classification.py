@@ -276,11 +276,11 @@ def _roc_levels(scores: DataFrame, model: str) -> DataFrame:
     return running_sums(lv, [F.col("score").desc()], {"p": F.col("pos"), "n": F.col("neg")})
 
 
-def roc_curve(spark: SparkSession, base: str) -> DataFrame:
-    """One ROC point per distinct score (threshold, tpr, fpr), plus the origin."""
-    scores = model_scores(spark, base)
+def roc_points(scores: DataFrame, models: list[str]) -> DataFrame:
+    """ROC points per model from ``(model, observed, score)`` rows: one per distinct score, plus the origin."""
+    spark = scores.sparkSession
     out = None
-    for model in ["logistic", "knn"]:
+    for model in models:
         lv = _roc_levels(scores, model)
         tot = scores.where(F.col("model") == model).agg(F.count_if(F.col("observed") == 1).alias("P"),
                                                         F.count_if(F.col("observed") == 0).alias("N")).first()
@@ -295,19 +295,27 @@ def roc_curve(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def roc_auc(spark: SparkSession, base: str) -> DataFrame:
-    """Area under the ROC curve: P(score of a positive > score of a negative), ties counting half."""
-    scores = model_scores(spark, base)
+def auc_table(scores: DataFrame, models: list[str]) -> DataFrame:
+    """P(score of a positive > score of a negative), ties counting half, per model."""
     rows = []
-    for model in ["logistic", "knn"]:
+    for model in models:
         lv = _roc_levels(scores, model)
-        # Negatives strictly below a level are all negatives minus those at or above it.
+        # cum_n counts negatives at or above a level; those strictly above are cum_n - neg.
         agg = lv.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                      F.sum(F.col("pos") * (F.col("cum_n") - F.col("neg") * 0.5)).alias("above")).first()
         P, N = agg["P"] or 0, agg["N"] or 0
-        auc = (P * N - agg["above"]) / (P * N) if P and N else None
-        rows.append((model, auc))
-    return spark.createDataFrame(rows, "model string, auc double")
+        rows.append((model, (P * N - agg["above"]) / (P * N) if P and N else None))
+    return scores.sparkSession.createDataFrame(rows, "model string, auc double")
+
+
+def roc_curve(spark: SparkSession, base: str) -> DataFrame:
+    """ROC points of the logistic probabilities and the out-of-fold neighbour vote shares."""
+    return roc_points(model_scores(spark, base), ["logistic", "knn"])
+
+
+def roc_auc(spark: SparkSession, base: str) -> DataFrame:
+    """Area under the ROC curve of both classifiers."""
+    return auc_table(model_scores(spark, base), ["logistic", "knn"])
 
 
 # ---- stepwise AIC and bootstrap ---------------------------------------------
