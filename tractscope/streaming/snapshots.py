@@ -48,65 +48,133 @@ def _ms(ts) -> int:
     return int(pd.Timestamp(ts).value // 1_000_000)
 
 
+# ---- shared bucketed state ---------------------------------------------------------
+#
+# Keys are spread over ``buckets`` hash buckets, and each bucket's state holds
+# the open keys that hash to it.  One Python call then serves many keys with
+# vectorized pandas work, instead of paying a call per key, while each key's
+# state is still dropped as soon as the watermark passes its final time.
+
+DEFAULT_BUCKETS = 64
+
+
+def _py(v):
+    """Plain Python value for state storage (no NumPy or pandas scalars)."""
+    if v is None:
+        return None
+    if isinstance(v, (list, tuple)):
+        return type(v)(_py(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+def _expired(expiry_ms: int, state: GroupState) -> bool:
+    wm = state.getCurrentWatermarkMs()
+    return wm > 0 and expiry_ms < wm
+
+
+def _set_timeout(state: GroupState, expiries: list[int]) -> None:
+    if expiries:
+        state.setTimeoutTimestamp(max(min(expiries), state.getCurrentWatermarkMs() + 1))
+
+
 # ---- per-outage rollup -----------------------------------------------------------
 
-OUTAGE_STATE = ("first_seen timestamp, last_seen timestamp, scrapes array<timestamp>, min_cust int, max_cust int, "
-                "latitude double, longitude double, regionName string, cause string, version long")
+OUTAGE_REC = ("struct<outage_id:long,first_seen:timestamp,last_seen:timestamp,scrapes:array<timestamp>,"
+              "min_cust:int,max_cust:int,latitude:double,longitude:double,regionName:string,cause:string,"
+              "version:long>")
+OUTAGE_STATE = f"open array<{OUTAGE_REC}>"
 OUTAGE_OUT = ("outage_id long, first_seen timestamp, last_seen timestamp, n_scrapes long, min_cust int, "
               "max_cust int, latitude double, longitude double, regionName string, cause string, "
               "final boolean, version long")
+OUTAGE_COLS = ["outage_id", "first_seen", "last_seen", "n_scrapes", "min_cust", "max_cust", "latitude",
+               "longitude", "regionName", "cause", "final", "version"]
 
 
-def _outage_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (outage_id,) = key
-    if state.hasTimedOut:
-        s = state.get
-        state.remove()
-        yield _outage_row(outage_id, s, True)
-        return
+def _outage_expiry(rec) -> int:
+    return _ms(rec["last_seen"]) + LATE_MS + SLACK_MS
+
+
+def _outage_emit(rec, final: bool) -> tuple:
+    return (rec["outage_id"], rec["first_seen"], rec["last_seen"], len(rec["scrapes"]), rec["min_cust"],
+            rec["max_cust"], rec["latitude"], rec["longitude"], rec["regionName"], rec["cause"], final,
+            int(rec["version"]) + (1 if final else 0))
+
+
+def _outage_bucket(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    open_ = {}
     if state.exists:
-        first, last, scrapes, mn, mx, lat, lon, region, cause, version = state.get
-        seen = {pd.Timestamp(t) for t in scrapes}
+        for r in state.get[0]:
+            d = r.asDict() if hasattr(r, "asDict") else dict(zip(
+                ["outage_id", "first_seen", "last_seen", "scrapes", "min_cust", "max_cust", "latitude", "longitude",
+                 "regionName", "cause", "version"], r))
+            open_[d["outage_id"]] = d
+    out = []
+    touched = set()
+    if not state.hasTimedOut:
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        if len(batch):
+            batch = batch.drop_duplicates(["outage_id", "scraped_at"])
+            for oid, g in batch.groupby("outage_id", sort=False):
+                rec = open_.get(oid)
+                seen = set(pd.Timestamp(t) for t in rec["scrapes"]) if rec else set()
+                new = g[~g["scraped_at"].map(lambda t: pd.Timestamp(t) in seen)]
+                if not len(new):
+                    continue
+                cust = new["est_cust_affected"].dropna()
+                last_row = new.loc[new["scraped_at"].idxmax()]
+                if rec is None:
+                    rec = {"outage_id": int(oid), "first_seen": None, "last_seen": None, "scrapes": [],
+                           "min_cust": None, "max_cust": None, "latitude": None, "longitude": None,
+                           "regionName": None, "cause": None, "version": 0}
+                lo, hi = new["scraped_at"].min(), new["scraped_at"].max()
+                rec["first_seen"] = lo if rec["first_seen"] is None else min(pd.Timestamp(rec["first_seen"]), lo)
+                if rec["last_seen"] is None or hi >= pd.Timestamp(rec["last_seen"]):
+                    rec["last_seen"] = hi
+                    rec["latitude"], rec["longitude"] = last_row["latitude"], last_row["longitude"]
+                    rec["regionName"], rec["cause"] = last_row["regionName"], last_row["cause"]
+                if len(cust):
+                    mn, mx = int(cust.min()), int(cust.max())
+                    rec["min_cust"] = mn if rec["min_cust"] is None else min(rec["min_cust"], mn)
+                    rec["max_cust"] = mx if rec["max_cust"] is None else max(rec["max_cust"], mx)
+                rec["scrapes"] = sorted(seen | set(pd.Timestamp(t) for t in new["scraped_at"]))
+                rec["version"] = int(rec["version"]) + 1
+                open_[oid] = rec
+                touched.add(oid)
+    keep = {}
+    for oid, rec in open_.items():
+        if _expired(_outage_expiry(rec), state):
+            out.append(_outage_emit(rec, True))
+        else:
+            keep[oid] = rec
+            if oid in touched:
+                out.append(_outage_emit(rec, False))
+    if keep:
+        state.update(([tuple(_py(r[c]) for c in ["outage_id", "first_seen", "last_seen", "scrapes", "min_cust",
+                                                "max_cust", "latitude", "longitude", "regionName", "cause",
+                                                "version"])
+                       for r in keep.values()],))
+        _set_timeout(state, [_outage_expiry(r) for r in keep.values()])
     else:
-        first = last = mn = mx = lat = lon = region = cause = None
-        seen, version = set(), 0
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            ts = pd.Timestamp(row.scraped_at)
-            if ts in seen:
-                continue                      # a repeated delivery of the same scrape
-            seen.add(ts)
-            c = row.est_cust_affected
-            if c is not None and not pd.isna(c):
-                c = int(c)
-                mn = c if mn is None else min(mn, c)
-                mx = c if mx is None else max(mx, c)
-            if first is None or ts < pd.Timestamp(first):
-                first = ts
-            if last is None or ts >= pd.Timestamp(last):
-                last = ts
-                lat, lon, region, cause = row.latitude, row.longitude, row.regionName, row.cause
-    version += 1
-    s = (first, last, sorted(seen), mn, mx, lat, lon, region, cause, version)
-    state.update(s)
-    state.setTimeoutTimestamp(_ms(last) + LATE_MS + SLACK_MS)
-    yield _outage_row(outage_id, s, False)
-
-
-def _outage_row(outage_id, s, final: bool) -> pd.DataFrame:
-    first, last, scrapes, mn, mx, lat, lon, region, cause, version = s
-    return pd.DataFrame([{
-        "outage_id": outage_id, "first_seen": first, "last_seen": last, "n_scrapes": len(scrapes),
-        "min_cust": mn, "max_cust": mx, "latitude": lat, "longitude": lon, "regionName": region, "cause": cause,
-        "final": final, "version": int(version) + (1 if final else 0)}])
+        state.remove()
+    if out:
+        yield pd.DataFrame(out, columns=OUTAGE_COLS)
 
 
 def start_outage_rollup(spark: SparkSession, base: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None):
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        buckets: int = DEFAULT_BUCKETS):
     """Start the per-outage streaming rollup; returns the ``StreamingQuery``."""
     feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger).withWatermark("scraped_at", LATE)
-    rolled = feed.groupBy("outage_id").applyInPandasWithState(
-        _outage_update, OUTAGE_OUT, OUTAGE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    feed = feed.select("outage_id", "scraped_at", "est_cust_affected", "latitude", "longitude", "regionName",
+                       "cause", F.pmod(F.xxhash64("outage_id"), F.lit(buckets)).alias("_bucket"))
+    rolled = feed.groupBy("_bucket").applyInPandasWithState(
+        _outage_bucket, OUTAGE_OUT, OUTAGE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
     writer = (rolled.writeStream.outputMode("update").foreachBatch(versioned_writer(table_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -134,52 +202,84 @@ def snapshot_outage_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- hourly load per region --------------------------------------------------------
 
-HOUR_STATE = "scrapes array<struct<outage_id:long,scraped_at:timestamp,cust:int>>, version long"
+HOUR_REC = ("struct<region:string,hour_start:timestamp,scrapes:array<struct<outage_id:long,scraped_at:timestamp,"
+            "cust:int>>,version:long>")
+HOUR_STATE = f"open array<{HOUR_REC}>"
 HOUR_OUT = ("region string, hour_start timestamp, active_outages long, scrapes long, peak_customers long, "
             "final boolean, version long")
+HOUR_COLS = ["region", "hour_start", "active_outages", "scrapes", "peak_customers", "final", "version"]
 
 
-def _hour_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    region, hour_start = key
-    if state.hasTimedOut:
-        rows, version = state.get
-        state.remove()
-        yield _hour_row(region, hour_start, rows, True, version)
-        return
-    rows, version = state.get if state.exists else ([], 0)
-    seen = {(int(r[0]), pd.Timestamp(r[1])): r[2] for r in rows}
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            k = (int(r.outage_id), pd.Timestamp(r.scraped_at))
-            if k not in seen:
-                c = r.est_cust_affected
-                seen[k] = None if c is None or pd.isna(c) else int(c)
-    rows = [(o, t, c) for (o, t), c in sorted(seen.items())]
-    version += 1
-    state.update((rows, version))
-    state.setTimeoutTimestamp(_ms(hour_start) + 3600 * 1000 + LATE_MS + SLACK_MS)
-    yield _hour_row(region, hour_start, rows, False, version)
-
-
-def _hour_row(region, hour_start, rows, final, version) -> pd.DataFrame:
+def _hour_expiry(rec) -> int:
+    return _ms(rec["hour_start"]) + 3600 * 1000 + LATE_MS + SLACK_MS
+
+
+def _hour_emit(rec, final: bool) -> tuple:
+    rows = rec["scrapes"]
     per_scrape: dict = {}
     for o, t, c in rows:
         per_scrape[t] = per_scrape.get(t, 0) + (c or 0)
-    return pd.DataFrame([{
-        "region": region, "hour_start": hour_start, "active_outages": len({o for o, _, _ in rows}),
-        "scrapes": len(rows), "peak_customers": max(per_scrape.values()) if per_scrape else 0,
-        "final": final, "version": int(version) + (1 if final else 0)}])
+    return (rec["region"], rec["hour_start"], len({o for o, _, _ in rows}), len(rows),
+            max(per_scrape.values()) if per_scrape else 0, final, int(rec["version"]) + (1 if final else 0))
+
+
+def _hour_bucket(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    open_ = {}
+    if state.exists:
+        for r in state.get[0]:
+            region, hour, scrapes, version = r[0], r[1], r[2], r[3]
+            open_[(region, pd.Timestamp(hour))] = {
+                "region": region, "hour_start": pd.Timestamp(hour), "version": version,
+                "scrapes": [(int(x[0]), pd.Timestamp(x[1]), None if x[2] is None else int(x[2])) for x in scrapes]}
+    out, touched = [], set()
+    if not state.hasTimedOut:
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        if len(batch):
+            batch = batch.drop_duplicates(["region", "hour_start", "outage_id", "scraped_at"])
+            for (region, hour), g in batch.groupby(["region", "hour_start"], sort=False):
+                k = (region, pd.Timestamp(hour))
+                rec = open_.get(k) or {"region": region, "hour_start": pd.Timestamp(hour), "version": 0, "scrapes": []}
+                seen = {(o, t) for o, t, _ in rec["scrapes"]}
+                added = False
+                for o, t, c in zip(g["outage_id"], g["scraped_at"], g["est_cust_affected"]):
+                    kk = (int(o), pd.Timestamp(t))
+                    if kk not in seen:
+                        seen.add(kk)
+                        rec["scrapes"].append((kk[0], kk[1], None if pd.isna(c) else int(c)))
+                        added = True
+                if added:
+                    rec["version"] = int(rec["version"]) + 1
+                    open_[k] = rec
+                    touched.add(k)
+    keep = {}
+    for k, rec in open_.items():
+        if _expired(_hour_expiry(rec), state):
+            out.append(_hour_emit(rec, True))
+        else:
+            keep[k] = rec
+            if k in touched:
+                out.append(_hour_emit(rec, False))
+    if keep:
+        state.update(([(_py(r["region"]), _py(r["hour_start"]), [_py(tuple(x)) for x in r["scrapes"]],
+                        _py(r["version"])) for r in keep.values()],))
+        _set_timeout(state, [_hour_expiry(r) for r in keep.values()])
+    else:
+        state.remove()
+    if out:
+        yield pd.DataFrame(out, columns=HOUR_COLS)
 
 
 def start_region_hourly(spark: SparkSession, base: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None):
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        buckets: int = DEFAULT_BUCKETS):
     """Start the hourly per-region load stream; returns the ``StreamingQuery``."""
     feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger).withWatermark("scraped_at", LATE)
     keyed = feed.select(F.lower(F.trim("regionName")).alias("region"),
                         F.date_trunc("hour", "scraped_at").alias("hour_start"),
                         "outage_id", "scraped_at", "est_cust_affected")
-    rolled = keyed.groupBy("region", "hour_start").applyInPandasWithState(
-        _hour_update, HOUR_OUT, HOUR_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("region", "hour_start"), F.lit(buckets)))
+    rolled = keyed.groupBy("_bucket").applyInPandasWithState(
+        _hour_bucket, HOUR_OUT, HOUR_STATE, "update", GroupStateTimeout.EventTimeTimeout)
     writer = (rolled.writeStream.outputMode("update").foreachBatch(versioned_writer(table_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
