@@ -79,27 +79,34 @@ def pivot_values(long_df: DataFrame, names: list[str], key: str = "GEOID",
         F.lit(True).alias("has_rows"))
 
 
-def bracket_bounds(catalog: DataFrame, table: str = "B19001") -> list[tuple[str, float | None]]:
-    """``(variable, upper bound)`` for each bracket line of an income table.
+def catalog_lookups(catalog: DataFrame, income: str = "B19001", education: str = "B15003"):
+    """Bracket upper bounds and schooling groups from the label catalog, in one small job.
 
-    The catalog slice is a fixed-size dimension (one row per bracket), so it is
-    resolved on the Spark driver into literal expressions.
+    The catalog slice is a fixed-size dimension (one row per table line), so
+    it is resolved on the Spark driver into literal expressions.
     """
-    rows = (catalog.where(F.col("name").startswith(table + "_") & (F.col("name") != line(table, 1)))
-            .select("name", bracket_upper_bound("label").alias("bound")).orderBy("name").collect())
-    return [(r["name"], r["bound"]) for r in rows]
-
-
-def education_groups(catalog: DataFrame, table: str = "B15003") -> list[tuple[str, str]]:
-    """``(variable, group)`` for each schooling line, recoded from its label."""
     expr = None
     for group, pattern in EDUCATION_RULES:
         cond = F.col("label").rlike(pattern)
         expr = F.when(cond, F.lit(group)) if expr is None else expr.when(cond, F.lit(group))
     expr = expr.otherwise(F.lit("less_than_hs"))
-    rows = (catalog.where(F.col("name").startswith(table + "_") & (F.col("name") != line(table, 1)))
-            .select("name", expr.alias("grp")).orderBy("name").collect())
-    return [(r["name"], r["grp"]) for r in rows]
+    lines = (F.col("name").startswith(income + "_") & (F.col("name") != line(income, 1))) | \
+            (F.col("name").startswith(education + "_") & (F.col("name") != line(education, 1)))
+    rows = (catalog.where(lines).select("name", bracket_upper_bound("label").alias("bound"), expr.alias("grp"))
+            .orderBy("name").collect())
+    bounds = [(r["name"], r["bound"]) for r in rows if r["name"].startswith(income + "_")]
+    groups = [(r["name"], r["grp"]) for r in rows if r["name"].startswith(education + "_")]
+    return bounds, groups
+
+
+def bracket_bounds(catalog: DataFrame, table: str = "B19001") -> list[tuple[str, float | None]]:
+    """``(variable, upper bound)`` for each bracket line of an income table."""
+    return catalog_lookups(catalog, income=table)[0]
+
+
+def education_groups(catalog: DataFrame, table: str = "B15003") -> list[tuple[str, str]]:
+    """``(variable, group)`` for each schooling line, recoded from its label."""
+    return catalog_lookups(catalog, education=table)[1]
 
 
 def county_benchmark(county_long: DataFrame, variable: str = "B06011_001") -> DataFrame:
@@ -117,14 +124,31 @@ def race_columns(land_area: Column) -> dict[str, Column]:
 
 
 def income_columns(bounds: list[tuple[str, float | None]], ami: Column) -> dict[str, Column]:
-    """Five band shares; each bracket goes whole into the band of its upper bound."""
+    """Five band shares; each bracket goes whole into the band of its upper bound.
+
+    Bands are monotone in the bound, so with brackets sorted by bound the sum
+    of a band is a difference of two cumulative bracket sums, indexed by how
+    many bounds lie at or under each threshold ``k * ami``.  This keeps the
+    expression linear in the number of brackets.
+    """
     total = F.col(line("B19001", 1))
-    sums: dict[str, Column] = {}
-    for band in INCOME_BANDS:
-        terms = [F.when(relative_band(F.lit(b), ami) == band, F.coalesce(F.col(v), F.lit(0.0)))
-                 .otherwise(F.lit(0.0)) for v, b in bounds if b is not None]
-        sums[band] = reduce(lambda a, c: a + c, terms) if terms else F.lit(0.0)
-    return {f"prop_{band}": F.coalesce(safe_div(sums[band], total), F.lit(0.0)) for band in INCOME_BANDS}
+    ranked = sorted(((b, v) for v, b in bounds if b is not None))
+    cum = [F.lit(0.0)]
+    for _, v in ranked:
+        cum.append(cum[-1] + F.coalesce(F.col(v), F.lit(0.0)))
+    cums = F.array(*cum)
+
+    def upto(k: float | None) -> Column:
+        if k is None:
+            return cum[-1]
+        count = reduce(lambda a, c: a + c, [F.when(F.lit(b) <= F.lit(k) * ami, 1).otherwise(0) for b, _ in ranked],
+                       F.lit(0))
+        return F.element_at(cums, count + 1)
+
+    s3, s5, s8, s12, top = upto(0.3), upto(0.5), upto(0.8), upto(1.2), upto(None)
+    sums = {"eli": s3, "vli": s5 - s3, "li": s8 - s5, "mi": s12 - s8, "hi": top - s12}
+    known = ami.isNotNull()
+    return {f"prop_{band}": F.coalesce(F.when(known, safe_div(sums[band], total)), F.lit(0.0)) for band in INCOME_BANDS}
 
 
 def education_columns(groups: list[tuple[str, str]]) -> dict[str, Column]:

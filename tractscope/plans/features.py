@@ -63,7 +63,8 @@ def area_profile(spark: SparkSession, base: str, state: str | None = None) -> Da
     catalog = catalog_scan(spark, base)
     urban = S.pivot_values(census_count_scan(spark, base, variables=URBAN_VARIABLES), URBAN_VARIABLES)
     land = S.land_area_table(zone_scan(spark, base))
-    return S.area_profile(wide, county, land, urban, S.bracket_bounds(catalog), S.education_groups(catalog))
+    bounds, groups = S.catalog_lookups(catalog)
+    return S.area_profile(wide, county, land, urban, bounds, groups)
 
 
 def write_area_profile(spark: SparkSession, base: str, out_dir: str, state: str | None = None) -> str:

@@ -101,8 +101,10 @@ def build_flagship(spark: SparkSession, base: str) -> DataFrame:
     geocoded_path = scratch_path(spark, "geocoded")
     outages.geocode_outages(spark, base).write.mode("overwrite").parquet(geocoded_path)
     geocoded = spark.read.parquet(geocoded_path)
-    table = area_event_table(event_rollup(geocoded), features.area_profile(spark, base))
-    return assign_split(table)
+    table_path = scratch_path(spark, "area_event_table")
+    area_event_table(event_rollup(geocoded), features.area_profile(spark, base)).write.mode("overwrite") \
+        .parquet(table_path)
+    return assign_split(spark.read.parquet(table_path))
 
 
 def flagship(spark: SparkSession, base: str) -> DataFrame:
