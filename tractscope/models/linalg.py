@@ -29,11 +29,15 @@ def _r_factor(a: np.ndarray) -> np.ndarray:
     return np.linalg.qr(a, mode="r")
 
 
-def grouped_r(df: DataFrame, block_fn: BlockFn, columns: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def grouped_r(df: DataFrame, block_fn: BlockFn, columns: list[str], expected_doubles: int | None = None,
+              driver_combine_doubles: int = 4_000_000) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Per group: (R factor of all its stacked blocks, element-wise sum of its extra sums).
 
     ``block_fn`` maps a pandas batch (of ``columns``) to ``(group, block, sums)``
-    items; blocks of one group must share their width.
+    items; blocks of one group must share their width.  When the caller bounds
+    the partial factors (``expected_doubles`` per partition) and the bound times
+    the partition count is small, they are stacked on the Spark driver instead of
+    through a second shuffle.
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,10 +65,15 @@ def grouped_r(df: DataFrame, block_fn: BlockFn, columns: list[str]) -> dict[str,
         return pd.DataFrame(out, columns=["g", "k", "p", "r", "s"])
 
     parts = df.select(*columns).mapInPandas(partial, _PARTIAL)
-    # Many small groups (replicates, candidates) share one pandas call per hash bucket.
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (parts.withColumn("_b", F.pmod(F.xxhash64("g"), F.lit(buckets)))
-            .groupBy("_b").applyInPandas(combine, _PARTIAL).collect())
+    if expected_doubles is not None and expected_doubles * df.rdd.getNumPartitions() <= driver_combine_doubles:
+        # Partial factors are model-sized (partitions x groups x p^2 doubles, checked above): stack them here.
+        pdf = parts.toPandas()
+        rows = combine(pdf).to_dict("records") if len(pdf) else []
+    else:
+        # Many small groups (replicates, candidates) share one pandas call per hash bucket.
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = (parts.withColumn("_b", F.pmod(F.xxhash64("g"), F.lit(buckets)))
+                .groupBy("_b").applyInPandas(combine, _PARTIAL).collect())
     return {r["g"]: (np.asarray(r["r"], dtype="float64").reshape(r["k"], r["p"]), np.asarray(r["s"], dtype="float64"))
             for r in rows}
 

@@ -44,7 +44,9 @@ def design_r(df: DataFrame, designs: dict[str, Design], label: str, group: str |
                 yield f"{name}|{g}", np.column_stack([d.matrix(sub), y]), np.array([float(len(sub))])
 
     out: dict[str, dict[str, np.ndarray]] = {n: {} for n in designs}
-    for key, (r, _) in grouped_r(df, blocks, cols).items():
+    width = max(d.width for d in designs.values()) + 1
+    bound = len(designs) * width * width * (16 if group else 1)
+    for key, (r, _) in grouped_r(df, blocks, cols, expected_doubles=bound).items():
         name, g = key.split("|", 1)
         out[name][g] = r
     return out

@@ -86,7 +86,8 @@ def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: lis
             yield key, np.column_stack([x * sw[:, None], z * sw]), np.array([dev, float(np.sum(cw)),
                                                                               float(np.sum(cw * y))])
 
-    return grouped_r(df, blocks, cols)
+    width = max((len(m.cols) + 1 for m in models.values()), default=1)
+    return grouped_r(df, blocks, cols, expected_doubles=len(specs) * width * width)
 
 
 def fit_many(df: DataFrame, models: dict[str, Model], label: str, columns: list[str], max_iter: int = 25,
