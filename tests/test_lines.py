@@ -102,3 +102,13 @@ def test_line_length_brute_force(spark):
     assert set(got) == set(want)
     for g in want:
         assert math.isclose(got[g], want[g], rel_tol=1e-9, abs_tol=1e-9), (g, got[g], want[g])
+
+
+def test_area_event_lines_joins_lengths_to_every_flagship_row(spark):
+    from tractscope.plans.flagship import area_event_table_job
+    base = data_dir("sf0.01")
+    joined = {r.GEOID: r.line_km for r in lines.area_event_lines(spark, base).collect()}
+    table = [r.GEOID for r in area_event_table_job(spark, base).collect()]
+    km = {r.GEOID: r.line_km for r in lines.line_length_by_tract(spark, base).collect()}
+    assert sorted(joined, key=str) == sorted(table, key=str)
+    assert all(joined[g] == km.get(g) for g in joined)

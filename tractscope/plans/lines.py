@@ -57,3 +57,14 @@ def line_length_by_tract(spark: SparkSession, base: str, owner: str = DEFAULT_OW
     pieces = cand.withColumn("_ts", F.expr(ts_sql)).withColumn("_m", F.expr(length_sql))
     per = pieces.groupBy(F.col("zkey").alias("GEOID")).agg((F.sum("_m") / 1000.0).alias("km"))
     return all_tracts.join(per, "GEOID", "left").select("GEOID", F.coalesce(F.col("km"), F.lit(0.0)).alias("line_km"))
+
+
+def area_event_lines(spark: SparkSession, base: str, owner: str = DEFAULT_OWNER) -> DataFrame:
+    """The flagship per-tract event table with the owner's line kilometres inside each tract.
+
+    Joins the clipped line length to the outage rollup, so line exposure can sit
+    beside the demographic covariates; the NULL-tract group gets NULL.
+    """
+    from tractscope.plans.flagship import FLAGSHIP_COLUMNS, flagship
+    km = line_length_by_tract(spark, base, owner)
+    return flagship(spark, base).select(*FLAGSHIP_COLUMNS).join(km, "GEOID", "left")
