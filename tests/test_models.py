@@ -153,3 +153,53 @@ def test_global_rank_is_consecutive_and_stratified_folds_balance(spark):
     rw = rank_within(df, ["label"], [F.col("h")], "r").groupBy("label").agg(F.min("r"), F.max("r"), F.count("*"))
     for row in rw.collect():
         assert row[1] == 1 and row[2] == row[3]
+
+
+def _np_logit(x, y):
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        mu = 1 / (1 + np.exp(-x @ beta))
+        w = mu * (1 - mu)
+        step = np.linalg.solve(x.T @ (w[:, None] * x), x.T @ (y - mu))
+        beta = beta + step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    mu = 1 / (1 + np.exp(-x @ beta))
+    return -2 * np.sum(y * np.log(mu) + (1 - y) * np.log(1 - mu))
+
+
+def _np_stepwise(cols, data, y):
+    def aic(terms):
+        x = np.column_stack([np.ones(len(y))] + [data[t] for t in terms])
+        return _np_logit(x, y) + 2 * x.shape[1]
+    current = list(cols)
+    best_aic = aic(current)
+    while True:
+        moves = []
+        for c in cols:
+            terms = [t for t in current if t != c] if c in current else [t for t in cols if t in current or t == c]
+            moves.append((aic(terms), cols.index(c), terms))
+        a, _, terms = min(moves, key=lambda m: (m[0], m[1]))
+        if not a < best_aic - 1e-9:
+            return current, best_aic
+        current, best_aic = terms, a
+
+
+def test_stepwise_matches_numpy_search(spark):
+    from tractscope.plans.classification import stepwise
+    rng = np.random.default_rng(21)
+    n = 300
+    cols = ["x1", "x2", "x3", "x4", "x5"]
+    data = {c: rng.normal(size=n) for c in cols}
+    split = np.where(np.arange(n) % 3 == 0, "test", "train")
+    eta = 0.3 + 1.0 * data["x1"] - 0.8 * data["x3"] + 0.1 * data["x5"]
+    y = (rng.uniform(size=n) < 1 / (1 + np.exp(-eta))).astype(float)
+    rows = [tuple(float(data[c][i]) for c in cols) + (float(y[i]), str(split[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", label double, split string")
+    got = stepwise(df, cols)
+    for s in ["train", "test"]:
+        m = split == s
+        terms, want_aic = _np_stepwise(cols, {c: v[m] for c, v in data.items()}, y[m])
+        g_terms, g_model = got[s]
+        assert g_terms == terms
+        assert math.isclose(g_model.deviance + 2 * len(g_model.cols), want_aic, rel_tol=1e-7)

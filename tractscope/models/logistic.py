@@ -49,23 +49,30 @@ class Model:
     converged: bool = False
     failed: bool = False
     iterations: int = 0
+    subset: tuple[str, object] | None = None   # (column, value): fit only on these rows
 
 
 def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: list[str],
                replicate_of: dict[str, tuple[int, int]] | None = None, hash_col: str | None = None):
     """One IRLS pass for all active models: R factor of the weighted system and the deviance."""
-    specs = {k: (m.design, m.cols, None if m.beta is None else m.beta.copy()) for k, m in models.items()}
+    specs = {k: (m.design, m.cols, None if m.beta is None else m.beta.copy(), m.subset) for k, m in models.items()}
     reps = dict(replicate_of or {})
-    cols = list(columns) + [label] + ([hash_col] if hash_col else [])
+    subset_cols = sorted({m.subset[0] for m in models.values() if m.subset})
+    cols = list(columns) + [label] + ([hash_col] if hash_col else []) + subset_cols
 
-    def blocks(pdf: pd.DataFrame):
-        y = pdf[label].to_numpy(dtype="float64")
+    def blocks(pdf_all: pd.DataFrame):
         mats: dict = {}
-        rh = pdf[hash_col].to_numpy(dtype="int64").view(np.uint64) if hash_col else None
-        for key, (design, kept, beta) in specs.items():
-            if design not in mats:
-                mats[design] = design.matrix(pdf)
-            x = mats[design][:, kept]
+        for key, (design, kept, beta, subset) in specs.items():
+            if subset is None:
+                pdf, skey = pdf_all, None
+            else:
+                skey = subset
+                pdf = pdf_all[pdf_all[subset[0]] == subset[1]]
+            y = pdf[label].to_numpy(dtype="float64")
+            rh = pdf[hash_col].to_numpy(dtype="int64").view(np.uint64) if hash_col else None
+            if (design, skey) not in mats:
+                mats[(design, skey)] = design.matrix(pdf)
+            x = mats[(design, skey)][:, kept]
             if beta is None:
                 mu = (y + 0.5) / 2.0
                 eta = np.log(mu / (1 - mu))
@@ -133,6 +140,14 @@ def design_factor(df: DataFrame, design: Design, label: str) -> np.ndarray:
     return r
 
 
+def design_factors_by(df: DataFrame, design: Design, label: str, by: str) -> dict[str, np.ndarray]:
+    """R factor of the unweighted design for each value of ``by`` (one pass)."""
+    def blocks(pdf):
+        for g, sub in pdf.groupby(by, sort=False):
+            yield str(g), design.matrix(sub), np.array([0.0])
+    return {g: r for g, (r, _) in grouped_r(df, blocks, list(design.covariates) + [label, by]).items()}
+
+
 def aliasing(df: DataFrame, design: Design, label: str) -> list[int]:
     """Kept design columns (left to right) from the unweighted design."""
     return independent_columns(design_factor(df, design, label), list(range(design.width)), base=0)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,6 @@ from tractscope.plans.memo import session_memo
 from tractscope.plans.regression import FOLD_SEED, assign_folds_frame
 from tractscope.session import scratch_path
 
-import numpy as np
-
 LABEL = "label"
 PCS = 7
 METRICS = ["loss", "sensitivity", "specificity", "precision", "type_i", "type_ii", "false_discovery"]
@@ -324,51 +323,67 @@ def _aic(model: LG.Model) -> float:
     return model.deviance + 2 * len(model.cols)
 
 
-def stepwise(df: DataFrame, covariates: list[str]) -> tuple[list[str], LG.Model]:
-    """Both-direction stepwise AIC from the full model; all candidates of a step share each IRLS pass."""
+def stepwise(df: DataFrame, covariates: list[str], by: str = "split") -> dict[str, tuple[list[str], LG.Model]]:
+    """Both-direction stepwise AIC from the full model, run for every value of ``by`` at once.
+
+    Every IRLS pass serves all candidate moves of all groups (train and test),
+    so a step costs the same number of passes however many candidates it has.
+    """
     full = Design(tuple(covariates))
-    r_full = LG.design_factor(df, full, LABEL)
+    factors = LG.design_factors_by(df, full, LABEL, by)
 
-    def model_for(terms: list[str], warm: LG.Model | None) -> LG.Model:
+    def model_for(group: str, terms: list[str], warm: LG.Model | None) -> LG.Model:
         d = full.subset(terms)
         idx = [full.names.index(n) for n in d.names]
-        kept = set(independent_columns(r_full, idx, base=0))
+        kept = set(independent_columns(factors[group], idx, base=0))
         cols = [i for i, j in enumerate(idx) if j in kept]
-        m = LG.Model(d, cols)
+        m = LG.Model(d, cols, subset=(by, group))
         if warm is not None and warm.beta is not None:
             prev = {warm.design.names[c]: b for c, b in zip(warm.cols, warm.beta)}
             m.beta = np.array([prev.get(d.names[c], 0.0) for c in cols])
         return m
 
-    current = list(covariates)
-    cur = model_for(current, None)
-    LG.fit_many(df, {"c": cur}, LABEL, covariates)
-    while True:
-        cands = {}
-        for c in covariates:
-            terms = [t for t in current if t != c] if c in current else [t for t in covariates if t in current or t == c]
-            cands[c] = model_for(terms, cur)
+    def move(current: list[str], c: str) -> list[str]:
+        return [t for t in current if t != c] if c in current else [t for t in covariates if t in current or t == c]
+
+    groups = sorted(factors)
+    current = {g: list(covariates) for g in groups}
+    cur = {g: model_for(g, current[g], None) for g in groups}
+    LG.fit_many(df, {g: m for g, m in cur.items()}, LABEL, covariates)
+    open_ = [g for g in groups if not cur[g].failed]
+    while open_:
+        cands = {f"{g}|{c}": model_for(g, move(current[g], c), cur[g]) for g in open_ for c in covariates}
         LG.fit_many(df, cands, LABEL, covariates)
-        best = None
-        for c in covariates:
-            m = cands[c]
-            if m.failed:
-                continue
-            a = _aic(m)
-            if best is None or a < best[0] - 1e-9:
-                best = (a, c, m)
-        if best is None or not best[0] < _aic(cur) - 1e-9:
-            return current, cur
-        c = best[1]
-        current = [t for t in current if t != c] if c in current else [t for t in covariates if t in current or t == c]
-        cur = best[2]
+        still = []
+        for g in open_:
+            best = None
+            for c in covariates:
+                m = cands[f"{g}|{c}"]
+                if m.failed:
+                    continue
+                a = _aic(m)
+                if best is None or a < best[0] - 1e-9:
+                    best = (a, c, m)
+            if best is not None and best[0] < _aic(cur[g]) - 1e-9:
+                current[g], cur[g] = move(current[g], best[1]), best[2]
+                still.append(g)
+        open_ = still
+    return {g: (current[g], cur[g]) for g in groups}
 
 
 @session_memo
+def stepwise_results(spark: SparkSession, base: str):
+    df = frame(spark, base, "classification", None)
+    out = {}
+    for split, (terms, model) in stepwise(df, list(COVARIATES)).items():
+        rows = df.where(F.col("split") == split)
+        model.subset = None
+        out[split] = (terms, LG.summarize(rows, model, LABEL, list(COVARIATES)))
+    return out
+
+
 def stepwise_terms(spark: SparkSession, base: str, split: str):
-    df = rows_of(spark, base, split)
-    terms, model = stepwise(df, list(COVARIATES))
-    return terms, LG.summarize(df, model, LABEL, list(COVARIATES))
+    return stepwise_results(spark, base)[split]
 
 
 def stepwise_aic(spark: SparkSession, base: str) -> DataFrame:
