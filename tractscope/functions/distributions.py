@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from tractscope.session import python_tasks_ready
+
 
 def _betacf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 3e-16) -> float:
     tiny = 1e-300
@@ -79,4 +81,5 @@ def t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
 
 
 def t_p_value(t: Column, df: Column) -> Column:
+    python_tasks_ready(SparkSession.active())
     return t_two_sided_udf(t, df)

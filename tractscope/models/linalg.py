@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractscope.session import python_tasks_ready
+
 BlockFn = Callable[[pd.DataFrame], Iterator[tuple[str, np.ndarray, np.ndarray]]]
 
 _PARTIAL = "g string, k int, p int, r array<double>, s array<double>"
@@ -64,6 +66,7 @@ def grouped_r(df: DataFrame, block_fn: BlockFn, columns: list[str], expected_dou
             out.append((g, r.shape[0], p, r.ravel().tolist(), s.tolist()))
         return pd.DataFrame(out, columns=["g", "k", "p", "r", "s"])
 
+    python_tasks_ready(df.sparkSession)
     parts = df.select(*columns).mapInPandas(partial, _PARTIAL)
     if expected_doubles is not None and expected_doubles * df.rdd.getNumPartitions() <= driver_combine_doubles:
         # Partial factors are model-sized (partitions x groups x p^2 doubles, checked above): stack them here.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tractscope.models.design import Design
 from tractscope.models.linalg import grouped_r, independent_columns, inverse_gram, solve_ls, stack_r
+from tractscope.session import python_tasks_ready
 
 ALIAS_TOL = 1e-9
 
@@ -203,6 +204,7 @@ def score_groups(df: DataFrame, design: Design, label: str, group: str, coefs: d
                 yield pd.DataFrame(out, columns=["g", "n", "se", "sae", "sse", "sy", "syy", "sp", "spp", "syp"])
 
     schema = "g string, n double, se double, sae double, sse double, sy double, syy double, sp double, spp double, syp double"
+    python_tasks_ready(df.sparkSession)
     parts = df.select(*cols).mapInPandas(score, schema)
     return parts.groupBy("g").agg(*[F.sum(c).alias(c) for c in ["n", "se", "sae", "sse", "sy", "syy", "sp", "spp", "syp"]])
 

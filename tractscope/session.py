@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,9 +30,26 @@ def build_session(master: str | None = None, app_name: str = "tractscope",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    python_tasks_ready(spark)
     return spark
 
 
+def python_tasks_ready(spark: SparkSession) -> None:
+    """Make this package importable by the Python tasks it launches.
+
+    Pandas functions pickle references to this package's modules.  On a local
+    master the Python workers share this machine, so the package folder joins
+    their ``PYTHONPATH``; on a cluster the package is installed on the
+    executors or shipped with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if PACKAGE_ROOT not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([PACKAGE_ROOT, *paths])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for materialized intermediate tables.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tractscope.session import scratch_path
+from tractscope.session import python_tasks_ready, scratch_path
 from tractscope.sources.tables import SCHEMAS, nan_as_null
 from tractscope.streaming.sinks import current_versions, versioned_writer
 
@@ -170,6 +170,7 @@ def start_outage_rollup(spark: SparkSession, base: str, table_path: str, checkpo
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         buckets: int = DEFAULT_BUCKETS):
     """Start the per-outage streaming rollup; returns the ``StreamingQuery``."""
+    python_tasks_ready(spark)
     feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger).withWatermark("scraped_at", LATE)
     feed = feed.select("outage_id", "scraped_at", "est_cust_affected", "latitude", "longitude", "regionName",
                        "cause", F.pmod(F.xxhash64("outage_id"), F.lit(buckets)).alias("_bucket"))
@@ -273,6 +274,7 @@ def start_region_hourly(spark: SparkSession, base: str, table_path: str, checkpo
                         available_now: bool = True, max_files_per_trigger: int | None = None,
                         buckets: int = DEFAULT_BUCKETS):
     """Start the hourly per-region load stream; returns the ``StreamingQuery``."""
+    python_tasks_ready(spark)
     feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger).withWatermark("scraped_at", LATE)
     keyed = feed.select(F.lower(F.trim("regionName")).alias("region"),
                         F.date_trunc("hour", "scraped_at").alias("hour_start"),
