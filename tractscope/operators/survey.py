@@ -126,29 +126,28 @@ def race_columns(land_area: Column) -> dict[str, Column]:
 def income_columns(bounds: list[tuple[str, float | None]], ami: Column) -> dict[str, Column]:
     """Five band shares; each bracket goes whole into the band of its upper bound.
 
-    Bands are monotone in the bound, so with brackets sorted by bound the sum
-    of a band is a difference of two cumulative bracket sums, indexed by how
-    many bounds lie at or under each threshold ``k * ami``.  This keeps the
-    expression linear in the number of brackets.
+    A band ``(lo * ami, hi * ami]`` sums the brackets whose bound falls in it,
+    so every band is one conditional term per bracket: the expression stays
+    linear in the number of brackets and compiles into one generated method.
     """
     total = F.col(line("B19001", 1))
     ranked = sorted(((b, v) for v, b in bounds if b is not None))
-    cum = [F.lit(0.0)]
-    for _, v in ranked:
-        cum.append(cum[-1] + F.coalesce(F.col(v), F.lit(0.0)))
-    cums = F.array(*cum)
-
-    def upto(k: float | None) -> Column:
-        if k is None:
-            return cum[-1]
-        count = reduce(lambda a, c: a + c, [F.when(F.lit(b) <= F.lit(k) * ami, 1).otherwise(0) for b, _ in ranked],
-                       F.lit(0))
-        return F.element_at(cums, count + 1)
-
-    s3, s5, s8, s12, top = upto(0.3), upto(0.5), upto(0.8), upto(1.2), upto(None)
-    sums = {"eli": s3, "vli": s5 - s3, "li": s8 - s5, "mi": s12 - s8, "hi": top - s12}
+    edges = {"eli": (None, 0.3), "vli": (0.3, 0.5), "li": (0.5, 0.8), "mi": (0.8, 1.2), "hi": (1.2, None)}
+
+    def band_sum(lo: float | None, hi: float | None) -> Column:
+        terms = []
+        for b, v in ranked:
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.lit(b) > F.lit(lo) * ami)
+            if hi is not None:
+                cond = cond & (F.lit(b) <= F.lit(hi) * ami)
+            terms.append(F.when(cond, F.coalesce(F.col(v), F.lit(0.0))).otherwise(F.lit(0.0)))
+        return reduce(lambda a, c: a + c, terms, F.lit(0.0))
+
     known = ami.isNotNull()
-    return {f"prop_{band}": F.coalesce(F.when(known, safe_div(sums[band], total)), F.lit(0.0)) for band in INCOME_BANDS}
+    return {f"prop_{band}": F.coalesce(F.when(known, safe_div(band_sum(*edges[band]), total)), F.lit(0.0))
+            for band in INCOME_BANDS}
 
 
 def education_columns(groups: list[tuple[str, str]]) -> dict[str, Column]:
