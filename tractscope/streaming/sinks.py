@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def versioned_writer(table_path: str):
@@ -23,8 +24,9 @@ def versioned_writer(table_path: str):
 
 def current_versions(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
     """Latest emitted row per key (greatest batch, then the row's own ``version`` column)."""
-    if not os.path.exists(table_path) or not any(p.startswith("batch_id=") for p in os.listdir(table_path)):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(table_path)
+    try:
+        df = spark.read.schema(schema).parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).drop("batch_id")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), F.col("version").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")

@@ -5,7 +5,7 @@ State lives in versioned folders under one store path:
 * ``outages/v<N>``: the latest landing of every outage seen so far, already
   cleaned and geocoded (``geoids`` holds its tracts);
 * ``rollup/v<N>``: one row per tract (NULL tract included);
-* ``_commits/<N>.json``: written last, so a version exists only once both tables
+* ``_commits/version=<N>``: written last, so a version exists only once both tables
   are complete.
 
 Each run takes the landings of the next days after the last committed day,
@@ -23,6 +23,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tractscope.operators.outages import latest_landing, issue_column
 from tractscope.operators.quantiles import grouped_medians, null_safe_join
@@ -34,24 +35,26 @@ from tractscope.sources.tables import read_table, zone_scan
 ROLLUP_COLUMNS = ["GEOID", "n_outages", "median_outage_duration_hr", "median_mean_cust_affected", "last_extracted_at"]
 
 
-def _last_commit(store: str) -> dict | None:
-    d = os.path.join(store, "_commits")
-    if not os.path.isdir(d):
-        return None
-    versions = sorted(int(f.split(".")[0]) for f in os.listdir(d) if f.endswith(".json"))
-    if not versions:
+def _last_commit(spark: SparkSession, store: str) -> dict | None:
+    """The newest committed version and its last applied day, or None before the first commit.
+
+    Commit records are written through Spark like the tables, so the store can
+    live on any file system the cluster shares; a record half written by a
+    stopped run sits in a hidden temporary folder and is not read.
+    """
+    try:
+        head = (spark.read.schema("last_day string, version int").json(f"{store}/_commits")
+                .agg(F.max("version").alias("version"), F.max_by("last_day", "version").alias("last_day")).first())
+    except AnalysisException:
         return None
-    with open(os.path.join(d, f"{versions[-1]}.json")) as fh:
-        return json.load(fh)
+    return None if head is None or head["version"] is None else {"version": head["version"],
+                                                                  "last_day": head["last_day"]}
 
 
-def _commit(store: str, info: dict) -> None:
-    d = os.path.join(store, "_commits")
-    os.makedirs(d, exist_ok=True)
-    tmp = os.path.join(d, f".{info['version']}.tmp")
-    with open(tmp, "w") as fh:
-        json.dump(info, fh)
-    os.replace(tmp, os.path.join(d, f"{info['version']}.json"))
+def _commit(spark: SparkSession, store: str, info: dict) -> None:
+    """Record a version once both of its tables are complete."""
+    (spark.createDataFrame([(info["last_day"],)], "last_day string").coalesce(1)
+     .write.mode("overwrite").json(f"{store}/_commits/version={info['version']}"))
 
 
 def _prepare(landings: DataFrame, index: GridIndex) -> DataFrame:
@@ -92,7 +95,7 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
     index = GridIndex(zone_scan(spark, base))
     runs = 0
     while max_runs is None or runs < max_runs:
-        head = _last_commit(store)
+        head = _last_commit(spark, store)
         last_day = dt.date.fromisoformat(head["last_day"]) if head else None
         pending = records if last_day is None else records.where(F.col("_day") > F.lit(last_day))
         if through is not None:
@@ -136,13 +139,13 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
             redo = null_safe_join(redo, touched, ["GEOID"], "left_semi")
             rollup = keep.unionByName(redo)
         rollup.write.mode("overwrite").parquet(os.path.join(store, "rollup", f"v{version}"))
-        _commit(store, {"version": version, "last_day": upto.isoformat()})
+        _commit(spark, store, {"version": version, "last_day": upto.isoformat()})
         runs += 1
     return runs
 
 
 def current_rollup(spark: SparkSession, store: str) -> DataFrame:
-    head = _last_commit(store)
+    head = _last_commit(spark, store)
     if head is None:
         return spark.createDataFrame([], "GEOID string, n_outages long, median_outage_duration_hr double, "
                                          "median_mean_cust_affected double, last_extracted_at timestamp")
