@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from conftest import assert_same, data_dir, duck_query
@@ -51,3 +52,20 @@ def test_upsert_resumes_and_equals_one_shot(spark):
     got = {r.GEOID: (r.n_outages, r.last_extracted_at, r.median_outage_duration_hr, r.median_mean_cust_affected)
            for r in upsert.current_rollup(spark, store).collect()}
     assert got == _one_shot(spark, b)
+
+
+def test_upsert_ignores_a_half_written_commit(spark):
+    b = data_dir("sf0.001")
+    store = scratch_path(spark, "upsert_store")
+    assert upsert.apply_landings(spark, b, store, days_per_run=90, through=dt.date(2020, 3, 1)) >= 1
+    head = upsert._last_commit(spark, store)
+    # A made-up leftover of a run stopped while writing its commit record.
+    leftover = os.path.join(store, "_commits", f"version={head['version'] + 1}", "_temporary", "0")
+    os.makedirs(leftover)
+    with open(os.path.join(leftover, "part-00000.json"), "w") as fh:
+        fh.write('{"last_day": "2099-01-01"}\n')
+    assert upsert._last_commit(spark, store) == head
+    upsert.apply_landings(spark, b, store, days_per_run=200)
+    got = {r.GEOID: (r.n_outages, r.last_extracted_at, r.median_outage_duration_hr, r.median_mean_cust_affected)
+           for r in upsert.current_rollup(spark, store).collect()}
+    assert got == _one_shot(spark, b)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractscope.functions.columns import bracket_upper_bound, relative_band, safe_div
+from tractscope.functions.columns import bracket_upper_bound, safe_div
 
 # Number of lines of each census table the features read (line 001 is the total).
 TABLE_LINES = {"B03002": 21, "B19001": 17, "B25003": 3, "B15003": 25, "B25004": 8}
