@@ -19,10 +19,14 @@ sketch's error bound makes this rare) are redone with the full range.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+# Most bracketed values one group may send to a single task when its rank is resolved.
+DEFAULT_MAX_WINDOW = 1_000_000
 
 
 def _long(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -47,17 +51,19 @@ def _element(sorted_vals: Column, rank: Column, below: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], values: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, small_group: int = 2048) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, small_group: int = 2048,
+                    max_window: int = DEFAULT_MAX_WINDOW) -> DataFrame:
     """Long result ``keys..., var, q, value`` for each group, value column and probability.
 
     NULL values are skipped; groups with no value for a column have no row.
     """
     targets = [(q, q, lambda m, q=q: F.lit(1.0) + F.lit(q) * (m - F.lit(1))) for q in probs]
-    return order_statistics(_long(df, keys, values), keys + ["var"], targets, accuracy, small_group)
+    return order_statistics(_long(df, keys, values), keys + ["var"], targets, accuracy, small_group, max_window)
 
 
 def order_statistics(long: DataFrame, gk: list[str], targets: list[tuple[float, float, object]],
-                     accuracy: int = DEFAULT_ACCURACY, small_group: int = 2048) -> DataFrame:
+                     accuracy: int = DEFAULT_ACCURACY, small_group: int = 2048,
+                     max_window: int = DEFAULT_MAX_WINDOW) -> DataFrame:
     """Exact order statistics of ``v`` per group ``gk``.
 
     Each target is ``(label, approximate probability, position)`` where
@@ -70,13 +76,18 @@ def order_statistics(long: DataFrame, gk: list[str], targets: list[tuple[float,
     stats = long.groupBy(*gk).agg(
         F.count("v").alias("m"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
         F.percentile_approx("v", lo_p, accuracy).alias("lo_a"),
-        F.percentile_approx("v", hi_p, accuracy).alias("hi_a"))
+        F.percentile_approx("v", hi_p, accuracy).alias("hi_a")).persist()
     small = F.col("m") <= small_group
     brackets = stats.select(*gk, "m", *[
         F.struct(F.when(small, F.col("vmin")).otherwise(F.col("lo_a")[i]).alias("lo"),
                  F.when(small, F.col("vmax")).otherwise(F.col("hi_a")[i]).alias("hi")).alias(f"b{i}")
         for i in range(len(targets))])
-    result = _resolve(long, brackets, gk, targets)
+    # A sketch bracket holds about 4 * margin of its group; only groups large enough for that to pass
+    # ``max_window`` values (a key holding a large share of all rows) need narrower brackets.
+    big = stats.where(F.col("m") * F.lit(4 * margin) > F.lit(max_window)).select(*gk)
+    if not big.isEmpty():
+        brackets = _narrow(long, brackets, big, gk, targets, max_window)
+    result = _resolve(long, brackets, gk, targets).persist()
     missing = result.where(F.col("value").isNull()).select(*gk).distinct()
     full = null_safe_join(stats, missing, gk, "left_semi").select(*gk, "m", *[
         F.struct(F.col("vmin").alias("lo"), F.col("vmax").alias("hi")).alias(f"b{i}") for i in range(len(targets))])
@@ -84,21 +95,97 @@ def order_statistics(long: DataFrame, gk: list[str], targets: list[tuple[float,
     return result.where(F.col("value").isNotNull()).unionByName(redo)
 
 
+def _narrow(long: DataFrame, brackets: DataFrame, big: DataFrame, gk: list[str], targets,
+            max_window: int, levels: int = 64, rounds: int = 4) -> DataFrame:
+    """Shrink the brackets of very large groups until each holds at most ``max_window`` values.
+
+    Each round reads only the large groups' rows: per target it counts the
+    values below and inside the bracket and sketches the bracket's own values
+    at ``levels + 1`` evenly spaced ranks; the new bracket is the pair of
+    sketch points around the target's rank within the old one.  A round
+    shrinks a bracket about ``levels / 3`` times, so a few rounds suffice even
+    for a key holding a third of all rows; values tied across a whole bracket
+    cannot be split further, and they cost one entry each when resolved.
+    """
+    probs = [j / levels for j in range(levels + 1)]
+    n = len(targets)
+    cur = null_safe_join(brackets, big, gk, "left_semi")
+    rest = null_safe_join(brackets, big, gk, "left_anti")
+    rows = null_safe_join(long, big, gk, "left_semi")
+    for _ in range(rounds):
+        j = null_safe_join(rows, cur, gk)
+        aggs = [F.first("m").alias("m")]
+        for i in range(n):
+            b = F.col(f"b{i}")
+            inside = (F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"])
+            aggs += [F.first(b).alias(f"b{i}"), F.count_if(F.col("v") < b["lo"]).alias(f"below{i}"),
+                     F.count_if(inside).alias(f"in{i}"),
+                     F.percentile_approx(F.when(inside, F.col("v")), probs, DEFAULT_ACCURACY).alias(f"sk{i}")]
+        g = j.groupBy(*gk).agg(*aggs).persist()
+        if g.where(reduce(lambda a, c: a | c, [F.col(f"in{i}") > max_window for i in range(n)])).isEmpty():
+            g.unpersist()
+            break
+        cols = []
+        for i, (_, _, position) in enumerate(targets):
+            h = position(F.col("m").cast("double"))
+            within = (h - F.col(f"below{i}")) / F.col(f"in{i}")
+            lo_j = F.greatest(F.floor(within * levels) - 1, F.lit(0)).cast("int")
+            hi_j = F.least(F.ceil(within * levels) + 1, F.lit(levels)).cast("int")
+            sk = F.col(f"sk{i}")
+            keep = (F.col(f"in{i}") <= max_window) | sk.isNull() | (within < 0) | (within > 1)
+            cols.append(F.when(keep, F.col(f"b{i}")).otherwise(F.struct(
+                F.element_at(sk, lo_j + 1).alias("lo"), F.element_at(sk, hi_j + 1).alias("hi"))).alias(f"b{i}"))
+        prev, cur = cur, g.select(*gk, "m", *cols).persist()
+        cur.count()
+        g.unpersist()
+        prev.unpersist()
+    return rest.unionByName(cur)
+
+
+def _rank_lookup(win: Column, idx: Column) -> Column:
+    """Value at 1-based position ``idx`` of a sorted ``array<struct<v, c>>`` of values with their counts."""
+    found = F.aggregate(
+        win, F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("hit")),
+        lambda s, e: F.struct((s["acc"] + e["c"]).alias("acc"),
+                              F.when(s["hit"].isNull() & (s["acc"] + e["c"] >= idx), e["v"])
+                              .otherwise(s["hit"]).alias("hit")))
+    return found["hit"]
+
+
+def _element(win: Column, total: Column, rank: Column, below: Column) -> Column:
+    idx = rank - below
+    return F.when((idx >= 1) & (idx <= total), _rank_lookup(win, idx))
+
+
 def _resolve(long: DataFrame, brackets: DataFrame, gk: list[str], targets) -> DataFrame:
+    """Exact values at the target ranks from the bracketed values of each group.
+
+    Values inside a bracket are first counted per distinct value, and values
+    outside every bracket collapse to one row per group and task, so a group
+    sends only its bracketed distinct values to the final aggregate.
+    """
+    n = len(targets)
     j = null_safe_join(long, brackets, gk)
-    aggs = [F.first("m").alias("m")]
-    for i in range(len(targets)):
-        b = F.col(f"b{i}")
-        aggs.append(F.count_if(F.col("v") < b["lo"]).alias(f"below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"]),
-                                                       F.col("v")))).alias(f"win{i}"))
-    g = j.groupBy(*gk).agg(*aggs)
+    ins = [(F.col("v") >= F.col(f"b{i}")["lo"]) & (F.col("v") <= F.col(f"b{i}")["hi"]) for i in range(n)]
+    wv = F.when(reduce(lambda a, c: a | c, ins), F.col("v")).alias("wv")
+    counted = j.groupBy(*gk, wv).agg(
+        F.first("m").alias("m"), F.count(F.lit(1)).alias("c"),
+        *[F.count_if(F.col("v") < F.col(f"b{i}")["lo"]).alias(f"below{i}") for i in range(n)],
+        *[F.first(F.col(f"b{i}")).alias(f"b{i}") for i in range(n)])
+    g = counted.groupBy(*gk).agg(
+        F.first("m").alias("m"), *[F.sum(f"below{i}").alias(f"below{i}") for i in range(n)],
+        *[F.first(f"b{i}").alias(f"b{i}") for i in range(n)],
+        F.sort_array(F.collect_list(F.when(F.col("wv").isNotNull(),
+                                           F.struct(F.col("wv").alias("v"), F.col("c").alias("c"))))).alias("win"))
     rows = []
     for i, (label, _, position) in enumerate(targets):
         h = position(F.col("m").cast("double"))
         lo_r, hi_r = F.floor(h), F.ceil(h)
-        below, win = F.col(f"below{i}"), F.col(f"win{i}")
-        v_lo, v_hi = _element(win, lo_r, below), _element(win, hi_r, below)
+        b = F.col(f"b{i}")
+        win = F.filter("win", lambda e: (e["v"] >= b["lo"]) & (e["v"] <= b["hi"]))
+        total = F.aggregate(win, F.lit(0).cast("long"), lambda a, e: a + e["c"])
+        below = F.col(f"below{i}")
+        v_lo, v_hi = _element(win, total, lo_r, below), _element(win, total, hi_r, below)
         val = F.when(h == lo_r, v_lo).otherwise(v_lo + (h - lo_r) * (v_hi - v_lo))
         rows.append(F.struct(F.lit(label).alias("q"), val.alias("value")))
     return g.select(*gk, F.explode(F.array(*rows)).alias("_r")).select(*gk, "_r.q", "_r.value")

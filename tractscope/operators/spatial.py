@@ -107,14 +107,29 @@ class GridIndex:
                 .withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / c), F.floor(F.col("xmax") / c))))
                 .withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / c), F.floor(F.col("ymax") / c)))))
 
+    def _cell_table(self, level: int) -> DataFrame:
+        return (self.cells().where(F.col("level") == level)
+                .groupBy("cx", "cy")
+                .agg(F.collect_list(F.struct(F.col(self.key).alias("key"), "xmin", "xmax", "ymin", "ymax",
+                                             "rings")).alias("_zones")))
+
     def level_table(self, level: int) -> DataFrame:
         """Cell key to the array of its zones, for one level (hinted broadcast when small)."""
-        t = (self.cells().where(F.col("level") == level)
-             .groupBy("cx", "cy")
-             .agg(F.collect_list(F.struct(F.col(self.key).alias("key"), "xmin", "xmax", "ymin", "ymax",
-                                          "rings")).alias("_zones")))
+        t = getattr(self, "_kept", {}).get(level)
+        if t is None:
+            t = self._cell_table(level)
         return F.broadcast(t) if self.broadcast else t
 
+    def persist(self) -> "GridIndex":
+        """Keep the per-level cell tables in executor storage for jobs that probe many times."""
+        self._kept = {lv: self._cell_table(lv).persist() for lv in self.levels}
+        return self
+
+    def unpersist(self) -> None:
+        for t in getattr(self, "_kept", {}).values():
+            t.unpersist()
+        self._kept = {}
+
     def candidates(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add ``_cands``: the zones whose cells hold the point, over all levels."""
         df = points

@@ -5,6 +5,8 @@ State lives in versioned folders under one store path:
 * ``outages/v<N>``: the latest landing of every outage seen so far, already
   cleaned and geocoded (``geoids`` holds its tracts);
 * ``rollup/v<N>``: one row per tract (NULL tract included);
+* ``landed/v<N>`` and ``touched/v<N>``: the run's geocoded landings and the
+  tracts whose rollup rows it recomputes;
 * ``_commits/version=<N>``: written last, so a version exists only once both tables
   are complete.
 
@@ -92,7 +94,7 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
     Returns the number of versions committed.  Safe to call again after a stop.
     """
     records = read_table(spark, base, "outage_records").withColumn("_day", F.to_date("extracted_at"))
-    index = GridIndex(zone_scan(spark, base))
+    index = GridIndex(zone_scan(spark, base)).persist()
     runs = 0
     while max_runs is None or runs < max_runs:
         head = _last_commit(spark, store)
@@ -108,7 +110,10 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
             upto = through
         batch = pending.where(F.col("_day") <= F.lit(upto)).drop("_day")
         version = (head["version"] + 1) if head else 1
-        new = _prepare(batch, index)
+        # The batch's geocoded landings feed the merge, the touched tracts and the rollup: write them once.
+        new_path = os.path.join(store, "landed", f"v{version}")
+        _prepare(batch, index).write.mode("overwrite").parquet(new_path)
+        new = spark.read.parquet(new_path)
         if head:
             old = spark.read.parquet(os.path.join(store, "outages", f"v{head['version']}"))
             merged = old.unionByName(new)
@@ -141,6 +146,7 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
         rollup.write.mode("overwrite").parquet(os.path.join(store, "rollup", f"v{version}"))
         _commit(spark, store, {"version": version, "last_day": upto.isoformat()})
         runs += 1
+    index.unpersist()
     return runs
 
 
