@@ -9,6 +9,7 @@ JOBS = {
     "clean_outage_extract": outages.clean_outage_extract,
     "geocode_outages": outages.geocode_outages,
     "outage_quality_report": outages.outage_quality_report,
+    "outage_cause_mix": outages.outage_cause_mix,
     "area_event_table": flagship.area_event_table_job,
     "split_model_tables": flagship.split_model_tables,
     "model_frames": flagship.model_frames,
@@ -51,3 +52,12 @@ def test_split_sizes(spark):
     df = flagship.split_model_tables(spark, data_dir("sf0.01"))
     n = df.count()
     assert df.where(F.col("split") == "test").count() == int(0.2 * n)
+
+
+def test_cause_mix_shares_sum_to_one_per_tract(spark):
+    # Made-up geocoded rows: a NULL tract, a NULL cause and a tract split over two causes.
+    rows = [(1, "a", "wind"), (2, "a", "wind"), (3, "a", None), (4, None, "tree"), (5, "b", "tree")]
+    df = spark.createDataFrame(rows, "outage_id long, GEOID string, cause string")
+    got = {(r.GEOID, r.cause): (r.n_outages, r.tract_outages, r.share) for r in outages.cause_mix(df).collect()}
+    assert got == {("a", "wind"): (2, 3, 2 / 3), ("a", None): (1, 3, 1 / 3), (None, "tree"): (1, 1, 1.0),
+                   ("b", "tree"): (1, 1, 1.0)}

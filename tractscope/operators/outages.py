@@ -32,11 +32,14 @@ def issue_column() -> F.Column:
             .when(lo.isNull() | hi.isNull() | (lo > hi), F.lit("bad_customers")))
 
 
-def clean_extract(records: DataFrame) -> DataFrame:
-    """One row per ended outage (its latest landing), with derived measures and an ``issue`` flag."""
+def clean_extract(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ended outage (its latest landing), with derived measures and an ``issue`` flag.
+
+    ``keep`` names further landing columns to carry along (for example ``cause``).
+    """
     latest = latest_landing(records).where(F.col("probably_ended") == 1)
     return (latest
             .withColumn("outage_duration_hr", F.col("possible_duration_hours"))
             .withColumn("mean_cust_affected", range_midpoint("min_estCustAffected", "max_estCustAffected"))
             .withColumn("issue", issue_column())
-            .select(*CLEAN_COLUMNS))
+            .select(*CLEAN_COLUMNS, *keep))

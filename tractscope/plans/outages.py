@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractscope.operators.outages import clean_extract, latest_landing
@@ -38,11 +38,11 @@ def clean_outage_extract_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(clean_path)
 
 
-def geocode(clean: DataFrame, zones: DataFrame, **grid_args) -> DataFrame:
+def geocode(clean: DataFrame, zones: DataFrame, keep: tuple[str, ...] = (), **grid_args) -> DataFrame:
     """Clean outages joined to the tract(s) covering their point; unmatched keep a NULL GEOID."""
-    pts = clean.select("outage_id", "outage_duration_hr", "mean_cust_affected", "longitude", "latitude")
+    pts = clean.select("outage_id", "outage_duration_hr", "mean_cust_affected", "longitude", "latitude", *keep)
     return point_in_polygon_join(pts, zones, x="longitude", y="latitude", key="GEOID", **grid_args) \
-        .select(*GEOCODED_COLUMNS)
+        .select(*GEOCODED_COLUMNS, *keep)
 
 
 def geocode_outages(spark: SparkSession, base: str, **grid_args) -> DataFrame:
@@ -94,6 +94,25 @@ def outage_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return quality_report(records, clean, geocode(clean, zone_scan(spark, base)))
 
 
+def cause_mix(geocoded: DataFrame) -> DataFrame:
+    """Per tract (NULL tract included) and cause (NULL cause included): outage count and share of the tract.
+
+    The count aggregates map-side, so a tract holding most outages costs one
+    partial row per task; the tract total then runs over at most one row per
+    cause of the tract.
+    """
+    per = geocoded.groupBy("GEOID", "cause").agg(F.count(F.lit(1)).alias("n_outages"))
+    total = F.sum("n_outages").over(Window.partitionBy("GEOID"))
+    return per.select("GEOID", "cause", "n_outages", total.alias("tract_outages"),
+                      (F.col("n_outages") / total).alias("share"))
+
+
+def outage_cause_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each tract's ended outages by the cause on the outage's latest landing."""
+    clean = clean_extract(read_table(spark, base, "outage_records"), keep=("cause",))
+    return cause_mix(geocode(clean, zone_scan(spark, base), keep=("cause",)))
+
+
 def approx_duration_quantiles(geocoded: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 1000) -> DataFrame:
     """Per tract: exact count and sketch quantiles of duration (mergeable, so skew-tolerant)."""
     q = F.percentile_approx("outage_duration_hr", list(probs), accuracy)
@@ -108,4 +127,4 @@ def approx_tract_duration_quantiles(spark: SparkSession, base: str) -> DataFrame
 
 
 __all__ = ["clean_outage_extract", "clean_outage_extract_job", "geocode_outages", "geocode_outages_job",
-           "outage_quality_report", "approx_tract_duration_quantiles", "latest_landing"]
+           "outage_quality_report", "outage_cause_mix", "approx_tract_duration_quantiles", "latest_landing"]

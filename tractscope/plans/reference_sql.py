@@ -26,6 +26,7 @@ PRELUDES = {
     "split_model_tables": ["survey_values", "outage_values"],
     "tracts_without_outages": ["survey_values", "outage_values"],
     "outage_quality_report": ["outage_values"],
+    "outage_cause_mix": ["survey_values", "outage_values"],
     "incomplete_area_rows": ["survey_values", "outage_values"],
     "model_frames": ["survey_values", "outage_values"],
     "summary_stats": ["survey_values", "outage_values", "train_values"],
