@@ -101,8 +101,11 @@ def build_flagship(spark: SparkSession, base: str) -> DataFrame:
     geocoded_path = scratch_path(spark, "geocoded")
     outages.geocode_outages(spark, base).write.mode("overwrite").parquet(geocoded_path)
     geocoded = spark.read.parquet(geocoded_path)
+    # The rollup feeds both the overall median and the table: write it once rather than compute it twice.
+    rollup_path = scratch_path(spark, "event_rollup")
+    event_rollup(geocoded).write.mode("overwrite").parquet(rollup_path)
     table_path = scratch_path(spark, "area_event_table")
-    area_event_table(event_rollup(geocoded), features.area_profile(spark, base)).write.mode("overwrite") \
+    area_event_table(spark.read.parquet(rollup_path), features.area_profile(spark, base)).write.mode("overwrite") \
         .parquet(table_path)
     return assign_split(spark.read.parquet(table_path))
 
