@@ -7,9 +7,14 @@ map-side:
 
 1. a mergeable ``percentile_approx`` sketch, the count and min/max per group
    bracket each target rank to a narrow value range;
-2. per group, the count of values below the bracket and the sorted values
-   inside it (about ``6 / accuracy`` of the group) give the exact order
-   statistics.
+2. per group, the count of values below the bracket, the counts of values
+   equal to its ends and the sorted values strictly inside it (about
+   ``6 / accuracy`` of the group) give the exact order statistics.
+
+A group so large that its bracket could still hold more than ``max_window``
+values first gets its bracket narrowed by sketch rounds over its own rows;
+tied values at the target rank end up at a bracket end, where they are only
+counted.
 
 Linear interpolation follows the usual definition: the q-quantile of m sorted
 values sits at position ``1 + q (m - 1)``; the median of an even count is the
@@ -45,11 +50,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def _element(sorted_vals: Column, rank: Column, below: Column) -> Column:
-    idx = rank - below
-    return F.when((idx >= 1) & (idx <= F.size(sorted_vals)), F.element_at(sorted_vals, idx.cast("int")))
-
-
 def exact_quantiles(df: DataFrame, keys: list[str], values: list[str], probs: list[float],
                     accuracy: int = DEFAULT_ACCURACY, small_group: int = 2048,
                     max_window: int = DEFAULT_MAX_WINDOW) -> DataFrame:
@@ -97,7 +97,7 @@ def order_statistics(long: DataFrame, gk: list[str], targets: list[tuple[float,
 
 def _narrow(long: DataFrame, brackets: DataFrame, big: DataFrame, gk: list[str], targets,
             max_window: int, levels: int = 64, rounds: int = 4) -> DataFrame:
-    """Shrink the brackets of very large groups until each holds at most ``max_window`` values.
+    """Shrink the brackets of very large groups until each holds at most ``max_window`` values inside.
 
     Each round reads only the large groups' rows: per target it counts the
     values below and inside the bracket and sketches the bracket's own values
@@ -105,7 +105,8 @@ def _narrow(long: DataFrame, brackets: DataFrame, big: DataFrame, gk: list[str],
     sketch points around the target's rank within the old one.  A round
     shrinks a bracket about ``levels / 3`` times, so a few rounds suffice even
     for a key holding a third of all rows; values tied across a whole bracket
-    cannot be split further, and they cost one entry each when resolved.
+    cannot be split further, but they sit at the bracket's ends, where they
+    are only counted.
     """
     probs = [j / levels for j in range(levels + 1)]
     n = len(targets)
@@ -118,11 +119,12 @@ def _narrow(long: DataFrame, brackets: DataFrame, big: DataFrame, gk: list[str],
         for i in range(n):
             b = F.col(f"b{i}")
             inside = (F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"])
+            strictly = (F.col("v") > b["lo"]) & (F.col("v") < b["hi"])
             aggs += [F.first(b).alias(f"b{i}"), F.count_if(F.col("v") < b["lo"]).alias(f"below{i}"),
-                     F.count_if(inside).alias(f"in{i}"),
+                     F.count_if(inside).alias(f"in{i}"), F.count_if(strictly).alias(f"open{i}"),
                      F.percentile_approx(F.when(inside, F.col("v")), probs, DEFAULT_ACCURACY).alias(f"sk{i}")]
         g = j.groupBy(*gk).agg(*aggs).persist()
-        if g.where(reduce(lambda a, c: a | c, [F.col(f"in{i}") > max_window for i in range(n)])).isEmpty():
+        if g.where(reduce(lambda a, c: a | c, [F.col(f"open{i}") > max_window for i in range(n)])).isEmpty():
             g.unpersist()
             break
         cols = []
@@ -132,7 +134,7 @@ def _narrow(long: DataFrame, brackets: DataFrame, big: DataFrame, gk: list[str],
             lo_j = F.greatest(F.floor(within * levels) - 1, F.lit(0)).cast("int")
             hi_j = F.least(F.ceil(within * levels) + 1, F.lit(levels)).cast("int")
             sk = F.col(f"sk{i}")
-            keep = (F.col(f"in{i}") <= max_window) | sk.isNull() | (within < 0) | (within > 1)
+            keep = (F.col(f"open{i}") <= max_window) | sk.isNull() | (within < 0) | (within > 1)
             cols.append(F.when(keep, F.col(f"b{i}")).otherwise(F.struct(
                 F.element_at(sk, lo_j + 1).alias("lo"), F.element_at(sk, hi_j + 1).alias("hi"))).alias(f"b{i}"))
         prev, cur = cur, g.select(*gk, "m", *cols).persist()
@@ -142,50 +144,39 @@ def _narrow(long: DataFrame, brackets: DataFrame, big: DataFrame, gk: list[str],
     return rest.unionByName(cur)
 
 
-def _rank_lookup(win: Column, idx: Column) -> Column:
-    """Value at 1-based position ``idx`` of a sorted ``array<struct<v, c>>`` of values with their counts."""
-    found = F.aggregate(
-        win, F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("hit")),
-        lambda s, e: F.struct((s["acc"] + e["c"]).alias("acc"),
-                              F.when(s["hit"].isNull() & (s["acc"] + e["c"] >= idx), e["v"])
-                              .otherwise(s["hit"]).alias("hit")))
-    return found["hit"]
-
-
-def _element(win: Column, total: Column, rank: Column, below: Column) -> Column:
-    idx = rank - below
-    return F.when((idx >= 1) & (idx <= total), _rank_lookup(win, idx))
-
-
 def _resolve(long: DataFrame, brackets: DataFrame, gk: list[str], targets) -> DataFrame:
     """Exact values at the target ranks from the bracketed values of each group.
 
-    Values inside a bracket are first counted per distinct value, and values
-    outside every bracket collapse to one row per group and task, so a group
-    sends only its bracketed distinct values to the final aggregate.
+    Values equal to a bracket end are only counted, and only the values
+    strictly inside the bracket are collected, so a run of tied values at the
+    target rank costs two counters however long it is.
     """
-    n = len(targets)
     j = null_safe_join(long, brackets, gk)
-    ins = [(F.col("v") >= F.col(f"b{i}")["lo"]) & (F.col("v") <= F.col(f"b{i}")["hi"]) for i in range(n)]
-    wv = F.when(reduce(lambda a, c: a | c, ins), F.col("v")).alias("wv")
-    counted = j.groupBy(*gk, wv).agg(
-        F.first("m").alias("m"), F.count(F.lit(1)).alias("c"),
-        *[F.count_if(F.col("v") < F.col(f"b{i}")["lo"]).alias(f"below{i}") for i in range(n)],
-        *[F.first(F.col(f"b{i}")).alias(f"b{i}") for i in range(n)])
-    g = counted.groupBy(*gk).agg(
-        F.first("m").alias("m"), *[F.sum(f"below{i}").alias(f"below{i}") for i in range(n)],
-        *[F.first(f"b{i}").alias(f"b{i}") for i in range(n)],
-        F.sort_array(F.collect_list(F.when(F.col("wv").isNotNull(),
-                                           F.struct(F.col("wv").alias("v"), F.col("c").alias("c"))))).alias("win"))
+    v = F.col("v")
+    aggs = [F.first("m").alias("m")]
+    for i in range(len(targets)):
+        b = F.col(f"b{i}")
+        aggs += [F.first(b["lo"]).alias(f"lo{i}"), F.first(b["hi"]).alias(f"hi{i}"),
+                 F.count_if(v < b["lo"]).alias(f"below{i}"), F.count_if(v == b["lo"]).alias(f"at_lo{i}"),
+                 F.count_if((v == b["hi"]) & (b["hi"] != b["lo"])).alias(f"at_hi{i}"),
+                 F.sort_array(F.collect_list(F.when((v > b["lo"]) & (v < b["hi"]), v))).alias(f"win{i}")]
+    g = j.groupBy(*gk).agg(*aggs)
     rows = []
     for i, (label, _, position) in enumerate(targets):
         h = position(F.col("m").cast("double"))
         lo_r, hi_r = F.floor(h), F.ceil(h)
-        b = F.col(f"b{i}")
-        win = F.filter("win", lambda e: (e["v"] >= b["lo"]) & (e["v"] <= b["hi"]))
-        total = F.aggregate(win, F.lit(0).cast("long"), lambda a, e: a + e["c"])
         below = F.col(f"below{i}")
-        v_lo, v_hi = _element(win, total, lo_r, below), _element(win, total, hi_r, below)
+
+        def element(rank: Column, i: int = i) -> Column:
+            idx = rank - below
+            at_lo, at_hi, win = F.col(f"at_lo{i}"), F.col(f"at_hi{i}"), F.col(f"win{i}")
+            inner = at_lo + F.size(win)
+            return (F.when(idx < 1, F.lit(None).cast("double"))
+                    .when(idx <= at_lo, F.col(f"lo{i}"))
+                    .when(idx <= inner, F.element_at(win, (idx - at_lo).cast("int")))
+                    .when(idx <= inner + at_hi, F.col(f"hi{i}")))
+
+        v_lo, v_hi = element(lo_r), element(hi_r)
         val = F.when(h == lo_r, v_lo).otherwise(v_lo + (h - lo_r) * (v_hi - v_lo))
         rows.append(F.struct(F.lit(label).alias("q"), val.alias("value")))
     return g.select(*gk, F.explode(F.array(*rows)).alias("_r")).select(*gk, "_r.q", "_r.value")
