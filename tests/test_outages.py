@@ -43,9 +43,13 @@ def test_point_in_polygon_edge_cases(spark):
     pts = spark.createDataFrame(
         [(1, 0.5, 0.5), (2, 2.0, 2.0), (3, 9.0, 9.0), (4, 4.0, 2.0), (5, None, None), (6, 4.0, 0.0)],
         "id long, longitude double, latitude double")
-    got = sorted((r.id, r.GEOID) for r in point_in_polygon_join(pts, zones).collect())
+    want = [(1, "A"), (2, "C"), (3, None), (4, "A"), (4, "B"), (5, None), (6, "A"), (6, "B")]
     # inside; in A's hole (so in enclave C); outside; on the shared edge; null point; shared corner
-    assert got == [(1, "A"), (2, "C"), (3, None), (4, "A"), (4, "B"), (5, None), (6, "A"), (6, "B")]
+    assert sorted((r.id, r.GEOID) for r in point_in_polygon_join(pts, zones).collect()) == want
+    # Above the broadcast bound, keyed points probe all grid levels in one join of narrow rows.
+    keyed = point_in_polygon_join(pts, zones, point_key="id", broadcast_bytes=0, base=0.5)
+    assert "_lv" in keyed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.id, r.GEOID) for r in keyed.collect()) == want
 
 
 def test_split_sizes(spark):

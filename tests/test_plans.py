@@ -21,6 +21,8 @@ def test_geocode_fallback_plan_has_no_cartesian_product(spark):
     df = outages.geocode_outages(spark, data_dir("sf0.01"), broadcast_bytes=0)
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # All grid levels are probed by one join on (level, cell) keys.
+    assert "_lv" in plan
 
 
 def test_survey_scan_prunes_columns_and_pushes_filters(spark):

@@ -12,7 +12,8 @@ higher-order functions, all JVM-side.
 The zone index is dimension-sized (tracts, not events).  When its estimated
 size is under ``broadcast_bytes`` it is broadcast, so the event side never
 shuffles and a tract holding a third of all events costs no skew; above that
-the joins fall back to shuffles that AQE's skew-join handling splits.
+keyed points send narrow probe rows through one shuffled join for all grid
+levels, whose skewed partitions AQE's skew-join handling splits.
 """
 
 from __future__ import annotations
@@ -150,20 +151,50 @@ class GridIndex:
                 "rings:array<array<struct<x:double,y:double>>>>>")
 
 
+def _covering_keys(x: str, y: str, cands: str = "_cands") -> Column:
+    test = (f"filter({cands}, z -> {x} BETWEEN z.xmin AND z.xmax AND {y} BETWEEN z.ymin AND z.ymax "
+            f"AND {covers_sql(x, y, 'z.rings')})")
+    return F.array_distinct(F.transform(F.expr(test), lambda z: z["key"]))
+
+
 def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str = "longitude", y: str = "latitude",
-                          key: str = "GEOID", index: GridIndex | None = None, **grid_args) -> DataFrame:
+                          key: str = "GEOID", index: GridIndex | None = None, point_key: str | None = None,
+                          **grid_args) -> DataFrame:
     """Left join points to every zone that covers them (inside or on an edge).
 
     A point on an edge shared by two zones gets both; a point in no zone, or
     with a NULL coordinate, keeps one row with a NULL key.  No shuffle of the
-    point side when the index is broadcast.
+    point side when the index is broadcast.  Above the broadcast bound, a
+    ``point_key`` (one location per key value) lets only narrow probe rows
+    go through the zone join, so the full point rows shuffle once, for the
+    final join, instead of once per grid level.
     """
     idx = index if index is not None else GridIndex(zones, key=key, **grid_args)
+    if not idx.broadcast and point_key is not None and len(idx.levels) > 1:
+        return _keyed_join(points, idx, x, y, key, point_key)
     df = idx.candidates(points, x, y)
-    test = (f"filter(_cands, z -> {x} BETWEEN z.xmin AND z.xmax AND {y} BETWEEN z.ymin AND z.ymax "
-            f"AND {covers_sql(x, y, 'z.rings')})")
-    matched = F.array_distinct(F.transform(F.expr(test), lambda z: z["key"]))
-    return df.withColumn(key, F.explode_outer(matched)).drop("_cands")
+    return df.withColumn(key, F.explode_outer(_covering_keys(x, y))).drop("_cands")
+
+
+def _keyed_join(points: DataFrame, idx: GridIndex, x: str, y: str, key: str, point_key: str) -> DataFrame:
+    """Probe every grid level in one equi-join of narrow rows, then attach the matches by ``point_key``."""
+    cells = F.array(*[F.struct(F.lit(lv).alias("_lv"),
+                               F.floor(F.col("_x") / F.lit(idx.cell_size(lv))).alias("_cx"),
+                               F.floor(F.col("_y") / F.lit(idx.cell_size(lv))).alias("_cy")) for lv in idx.levels])
+    probes = (points.select(F.col(point_key).alias("_pk"), F.col(x).alias("_x"), F.col(y).alias("_y"))
+              .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+              .select("_pk", "_x", "_y", F.explode(cells).alias("_c"))
+              .select("_pk", "_x", "_y", "_c._lv", "_c._cx", "_c._cy"))
+    tables = [idx.level_table(lv).select(F.lit(lv).alias("_lv"), F.col("cx").alias("_cx"),
+                                         F.col("cy").alias("_cy"), F.col("_zones").alias("_cands"))
+              for lv in idx.levels]
+    table = tables[0]
+    for t in tables[1:]:
+        table = table.unionByName(t)
+    matches = (probes.join(table, ["_lv", "_cx", "_cy"])
+               .select("_pk", F.explode(_covering_keys("_x", "_y")).alias(key))
+               .distinct())
+    return points.join(matches, points[point_key].eqNullSafe(matches["_pk"]), "left").drop("_pk")
 
 
 def mercator_to_lonlat(paths: Column) -> Column:

@@ -41,7 +41,8 @@ def clean_outage_extract_job(spark: SparkSession, base: str) -> DataFrame:
 def geocode(clean: DataFrame, zones: DataFrame, keep: tuple[str, ...] = (), **grid_args) -> DataFrame:
     """Clean outages joined to the tract(s) covering their point; unmatched keep a NULL GEOID."""
     pts = clean.select("outage_id", "outage_duration_hr", "mean_cust_affected", "longitude", "latitude", *keep)
-    return point_in_polygon_join(pts, zones, x="longitude", y="latitude", key="GEOID", **grid_args) \
+    return point_in_polygon_join(pts, zones, x="longitude", y="latitude", key="GEOID", point_key="outage_id",
+                                 **grid_args) \
         .select(*GEOCODED_COLUMNS, *keep)
 
 

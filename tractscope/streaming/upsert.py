@@ -67,7 +67,7 @@ def _prepare(landings: DataFrame, index: GridIndex) -> DataFrame:
              .withColumn("issue", issue_column()))
     pts = clean.select("outage_id", "extracted_at", "probably_ended", "outage_duration_hr", "mean_cust_affected",
                        "longitude", "latitude")
-    geo = point_in_polygon_join(pts, None, index=index)
+    geo = point_in_polygon_join(pts, None, index=index, point_key="outage_id")
     return geo.groupBy("outage_id").agg(
         F.first("extracted_at").alias("extracted_at"), F.first("probably_ended").alias("probably_ended"),
         F.first("outage_duration_hr").alias("outage_duration_hr"),
