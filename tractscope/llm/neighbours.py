@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     index = (_blocks(rows(vectors), VECTOR_BLOCK).mapInArrow(_encoded, "dim int, ids binary, vectors binary, codes binary, factor binary, error binary")
              .withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes))))
     asked = rows(queries).groupBy("id").agg(F.min("vec").alias("vec"))
-    asked = _blocks(asked, QUERY_BLOCK).select("dim", "rows", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).cast("long").alias("lane"))
+    asked = _blocks(asked, QUERY_BLOCK).select("dim", "rows", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("lane"))
     found = index.join(asked, ["dim", "lane"]).mapInArrow(run, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

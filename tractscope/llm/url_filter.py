@@ -65,17 +65,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     urls = pages.select(F.col(id_col).alias("_id"), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"))
-    tail = F.substring_index("host", ".", labels) if labels == 0 else F.substring_index("host", ".", -labels)
-    urls = urls.withColumns({"_tail": tail, "_head": F.substring("path", 1, chars)})
+    urls = urls.withColumns({"_tail": F.substring_index("host", ".", -labels), "_head": F.substring("path", 1, chars)})
 
     label_list = F.split("_tail", r"\.", -1)
     suffixes = F.transform(F.sequence(F.lit(1), F.size(label_list)),
-                           lambda n: F.substring_index("_tail", ".", -n))
+                           lambda n: F.array_join(F.slice(label_list, -n, n), "."))
     slashes = F.filter(F.sequence(F.lit(1), F.greatest(F.length("_head"), F.lit(1))),
-                       lambda i: F.substring("_head", i, 1) == "/")
+                       lambda i: F.substring("_head", i, F.lit(1)) == "/")
     fixed = F.filter(F.array(*[F.lit(n) for n in reach["lengths"] or []]).cast("array<int>"),
                      lambda n: n <= F.length("_head"))
-    prefixes = F.transform(F.array_distinct(F.concat(slashes, fixed)), lambda n: F.substring("_head", 1, n))
+    prefixes = F.transform(F.array_distinct(F.concat(slashes, fixed)), lambda n: F.substring("_head", F.lit(1), n))
     expressions = (urls.where("host <> ''").select("_tail", "_head").distinct()
                    .withColumn("_suffix", F.explode(suffixes))
                    .withColumn("_start", F.explode(prefixes))
