@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractscope.llm.text import SPACED_WORD
+from tractscope.llm.text import SPACED_WORD, stored
 
 
 def word_count(text: str = "text"):
@@ -75,7 +75,8 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
     d = d.withColumn("_range", F.shiftright("_order", 51))
     parts = d.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
     sizes = parts.groupBy("source").agg(F.sum("_sum").alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats)
+    # written, so that their known size lets Spark send them to the documents instead of gathering each source
+    targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("source", "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
     starts = starts.withColumnRenamed("source", "_s")
