@@ -63,9 +63,25 @@ def test_upsert_ignores_a_half_written_commit(spark):
     leftover = os.path.join(store, "_commits", f"version={head['version'] + 1}", "_temporary", "0")
     os.makedirs(leftover)
     with open(os.path.join(leftover, "part-00000.json"), "w") as fh:
-        fh.write('{"last_day": "2099-01-01"}\n')
+        fh.write('{"last_landing": 4070908800000000}\n')
     assert upsert._last_commit(spark, store) == head
     upsert.apply_landings(spark, b, store, days_per_run=200)
     got = {r.GEOID: (r.n_outages, r.last_extracted_at, r.median_outage_duration_hr, r.median_mean_cust_affected)
            for r in upsert.current_rollup(spark, store).collect()}
     assert got == _one_shot(spark, b)
+
+
+def test_upsert_takes_later_landings_of_the_same_and_the_next_day(spark, tmp_path):
+    """Landings arrive file by file after runs without an end date."""
+    b, store = data_dir("sf0.001"), scratch_path(spark, "upsert_store")
+    records = spark.read.parquet(f"{b}/outage_records.parquet")
+    cut = F.to_timestamp(F.lit("2020-02-03 11:00:00"))
+    (tmp_path / "tract_shapes.parquet").symlink_to(f"{b}/tract_shapes.parquet")
+    landed = str(tmp_path / "outage_records.parquet")
+    for part in (records.where(F.col("extracted_at") <= cut), records.where((F.col("extracted_at") > cut) & (F.to_date("extracted_at") <= F.to_date(cut))),
+                 records.where(F.to_date("extracted_at") > F.to_date(cut))):
+        part.write.mode("append").parquet(landed)
+        upsert.apply_landings(spark, str(tmp_path), store, days_per_run=400)
+    got = {r.GEOID: (r.n_outages, r.last_extracted_at, r.median_outage_duration_hr, r.median_mean_cust_affected)
+           for r in upsert.current_rollup(spark, store).collect()}
+    assert got == _one_shot(spark, b)

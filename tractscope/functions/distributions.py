@@ -1,7 +1,7 @@
 """Distribution tails for test statistics (no SciPy needed).
 
-Student's t tail uses the regularized incomplete beta function evaluated by
-its continued fraction (modified Lentz method); the normal tail uses ``erfc``.
+Student's t tail sums the power series of its density's integral, from 0 or
+from the far end, whichever keeps the digits; the normal tail uses ``erfc``.
 These run on small result tables (one row per pair or coefficient), either on
 the Spark driver or inside an Arrow-batched pandas UDF.
 """
@@ -18,43 +18,15 @@ from pyspark.sql.types import DoubleType
 from tractscope.session import python_tasks_ready
 
 
-def _betacf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 3e-16) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta ``I_x(a, b)`` for ``0 <= x <= 1``."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(lbeta)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _rising_series(top: float, bottom: float, x: float) -> float:
+    """``1 + top/bottom x + top (top+1) / (bottom (bottom+1)) x^2 + ...`` for ``0 <= x < 1``; every term is positive."""
+    total = term = 1.0
+    k = 0
+    while term > 1e-17 * total:
+        term *= (top + k) / (bottom + k) * x
+        total += term
+        k += 1
+    return total
 
 
 def t_two_sided(t: float | None, df: float | None) -> float | None:
@@ -63,7 +35,13 @@ def t_two_sided(t: float | None, df: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    if t == 0:
+        return 1.0
+    far, near = df / (df + t * t), t * t / (df + t * t)
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - math.lgamma(0.5) + df / 2 * math.log(far) + 0.5 * math.log(near))
+    if t * t <= 6:  # integrate the density from 0 to t, where little is lost by subtracting
+        return 1.0 - 2 * scale * _rising_series((df + 1) / 2, 1.5, near)
+    return 2 / df * scale * _rising_series((df + 1) / 2, df / 2 + 1, far)
 
 
 def normal_two_sided(z: float | None) -> float | None:

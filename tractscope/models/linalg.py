@@ -88,6 +88,20 @@ def stack_r(factors: list[np.ndarray]) -> np.ndarray:
         else np.zeros((0, p))
 
 
+#: A column is constant if its spread around its mean is below this share of its size: rounding noise.
+NO_SPREAD = 1e-12
+
+
+def row_count(r: np.ndarray) -> float:
+    """Number of rows behind an R factor whose first column is the intercept."""
+    return float(round(r[0, 0] ** 2)) if r.shape[0] else 0.0
+
+
+def has_spread(r: np.ndarray, p: int) -> np.ndarray:
+    """Which of the ``p`` columns after the intercept vary, from an R factor of ``[1, X, ...]``."""
+    return np.linalg.norm(r[1:, 1:p + 1], axis=0) > NO_SPREAD * np.linalg.norm(r[:, 1:p + 1], axis=0)
+
+
 def independent_columns(r: np.ndarray, columns: list[int], tol: float = 1e-9, base: int | None = 0) -> list[int]:
     """Columns kept left to right: a column is dropped when, within relative ``tol``,
     it is a linear combination of the kept columns before it.
@@ -113,7 +127,7 @@ def independent_columns(r: np.ndarray, columns: list[int], tol: float = 1e-9, ba
             ref = np.linalg.norm(c - qb * (qb @ c))
         else:
             ref = np.linalg.norm(c)
-        if ref > 0 and nr > tol * ref:
+        if ref > NO_SPREAD * np.linalg.norm(c) and nr > tol * ref:
             kept.append(j)
             q = np.column_stack([q, res / nr])
     return kept

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractscope.models.design import Design
-from tractscope.models.linalg import grouped_r, independent_columns, inverse_gram, solve_ls, stack_r
+from tractscope.models.linalg import grouped_r, has_spread, independent_columns, inverse_gram, row_count, solve_ls, stack_r
 from tractscope.session import python_tasks_ready
 
 ALIAS_TOL = 1e-9
@@ -80,7 +80,7 @@ def fit_ols(r: np.ndarray, names: list[str], tol: float = ALIAS_TOL) -> LinearFi
     p = len(names)
     kept = independent_columns(r, list(range(p)), tol=tol, base=0)
     beta, rss, rxx = solve_ls(r, kept, p)
-    n = float(r[0, 0] ** 2) if r.shape[0] else 0.0
+    n = row_count(r)
     y = r[:, p]
     q0 = r[:, 0] / abs(r[0, 0]) * np.sign(r[0, 0]) if r.shape[0] and r[0, 0] else None
     tss = float(np.sum((y - q0 * (q0 @ y)) ** 2)) if q0 is not None else float(np.sum(y ** 2))
@@ -119,7 +119,7 @@ def held_out_sse(r_fold: np.ndarray, coef: np.ndarray) -> float:
 
 def centred_moments(r: np.ndarray):
     """Means, centred cross-products and n from an R factor whose first column is the intercept."""
-    n = float(r[0, 0] ** 2)
+    n = row_count(r)
     means = r[0, 1:] / r[0, 0]
     rc = r[1:, 1:]
     return n, means, rc.T @ rc
@@ -130,7 +130,7 @@ def _standardized(r: np.ndarray):
     p = len(means) - 1
     sd = np.sqrt(np.maximum(np.diag(s)[:p], 0.0) / n)
     sy = math.sqrt(max(s[p, p], 0.0) / n)
-    live = np.where(sd > 0)[0]
+    live = np.where(has_spread(r, p))[0]
     c = s[np.ix_(live, live)] / (n * np.outer(sd[live], sd[live]))
     cy = s[live, p] / (n * sd[live])
     return n, means, sd, sy, live, c, cy

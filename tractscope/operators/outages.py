@@ -10,17 +10,19 @@ from tractscope.functions.columns import range_midpoint
 CLEAN_COLUMNS = ["outage_id", "outage_duration_hr", "mean_cust_affected", "latitude", "longitude", "issue"]
 
 
-def latest_landing(records: DataFrame, key: str = "outage_id", version: str = "extracted_at") -> DataFrame:
-    """The landing with the greatest ``version`` per ``key``.
+#: What the clean extract needs of a landing.
+MEASURES = ("possible_duration_hours", "min_estCustAffected", "max_estCustAffected", "latitude", "longitude", "probably_ended")
 
-    ``max(struct(version, ...))`` is a plain hash aggregate with map-side partial
-    aggregation, so repeated rows collapse before the shuffle.  Rows equal in
-    key and version are copies, so the choice is deterministic.
+
+def latest_landing(records: DataFrame, columns: tuple[str, ...] = MEASURES, key: str = "outage_id",
+                   version: str = "extracted_at") -> DataFrame:
+    """``columns`` of the landing with the greatest ``version`` per ``key``.
+
+    One ``max_by`` per column keeps numbers in a hash aggregate without sorts
+    and lets the scan skip all other columns.  Rows equal in key and version are
+    copies, so the columns come from equal rows.
     """
-    others = [c for c in records.columns if c not in (key, version)]
-    return (records.groupBy(key)
-            .agg(F.max(F.struct(F.col(version).alias(version), *others)).alias("_r"))
-            .select(key, "_r.*"))
+    return records.groupBy(key).agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in columns])
 
 
 def issue_column() -> F.Column:
@@ -37,7 +39,7 @@ def clean_extract(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names further landing columns to carry along (for example ``cause``).
     """
-    latest = latest_landing(records).where(F.col("probably_ended") == 1)
+    latest = latest_landing(records, (*MEASURES, *[c for c in keep if c not in MEASURES])).where(F.col("probably_ended") == 1)
     return (latest
             .withColumn("outage_duration_hr", F.col("possible_duration_hours"))
             .withColumn("mean_cust_affected", range_midpoint("min_estCustAffected", "max_estCustAffected"))

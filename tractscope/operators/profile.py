@@ -50,6 +50,8 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     qlong = q.select(F.col("_var").alias("variable"),
                      F.element_at(F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))]),
                                   F.col("q")).alias("stat"), "value")
+    grid = basic.select("variable", F.explode(F.array(*[F.lit(n) for n in names.values()])).alias("stat"))
+    qlong = grid.join(qlong, ["variable", "stat"], "left")  # a column of nulls has no quantiles, but keeps its rows
     blong = basic.unpivot(["variable"], ["n_missing", "complete_rate", "mean", "sd"], "stat", "value")
     return blong.unionByName(qlong)
 

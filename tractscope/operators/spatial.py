@@ -206,11 +206,14 @@ def mercator_to_lonlat(paths: Column) -> Column:
 
 
 def line_segments(lines: DataFrame, key: str = "line_id", paths: str = "paths") -> DataFrame:
-    """One row per segment ``(key, ax, ay, bx, by)`` joining consecutive path vertices."""
-    p = lines.select(key, F.explode(paths).alias("_p"))
-    s = p.select(key, F.posexplode(F.expr("filter(sequence(0, greatest(size(_p) - 2, 0)), i -> i < size(_p) - 1)"))
+    """One row per segment ``(key, path, step, ax, ay, bx, by)`` joining consecutive path vertices.
+
+    ``path`` and ``step`` number it, so a stretch that a line runs twice is two segments.
+    """
+    p = lines.select(key, F.posexplode(paths).alias("path", "_p"))
+    s = p.select(key, "path", F.posexplode(F.expr("filter(sequence(0, greatest(size(_p) - 2, 0)), i -> i < size(_p) - 1)"))
                  .alias("_i", "_j"), "_p")
-    return s.select(key, F.col("_p")[F.col("_j")]["x"].alias("ax"), F.col("_p")[F.col("_j")]["y"].alias("ay"),
+    return s.select(key, "path", F.col("_j").alias("step"), F.col("_p")[F.col("_j")]["x"].alias("ax"), F.col("_p")[F.col("_j")]["y"].alias("ay"),
                     F.col("_p")[F.col("_j") + 1]["x"].alias("bx"), F.col("_p")[F.col("_j") + 1]["y"].alias("by"))
 
 
@@ -220,7 +223,7 @@ def segment_candidates(segments: DataFrame, index: GridIndex) -> DataFrame:
     A segment spans several cells per level, so it is exploded over the cells
     of its box; the pairs are de-duplicated before any exact test.
     """
-    segs = segments.withColumn("_sid", F.xxhash64(*segments.columns))
+    segs = segments
     out = []
     for lv in index.levels:
         s = F.lit(index.cell_size(lv))
@@ -235,7 +238,7 @@ def segment_candidates(segments: DataFrame, index: GridIndex) -> DataFrame:
         df = df.unionByName(o)
     df = df.where("least(ax, bx) <= z.xmax AND greatest(ax, bx) >= z.xmin AND "
                   "least(ay, by) <= z.ymax AND greatest(ay, by) >= z.ymin")
-    return df.withColumn("zkey", F.col("z.key")).dropDuplicates(["_sid", "zkey"])
+    return df.withColumn("zkey", F.col("z.key")).dropDuplicates([*segments.columns, "zkey"])
 
 
 def segment_touches_sql(rings: str) -> str:

@@ -427,5 +427,6 @@ def bootstrap_intervals(spark: SparkSession, base: str, replicates: int = 2000,
         else:
             lo = hi = None
         rows.append((design.names[c], v, conf, lo, hi, failed))
+    rows += [(name, None, conf, None, None, failed) for i, name in enumerate(design.names) if i not in cols]  # aliased
     return spark.createDataFrame(rows, "coefficient string, value double, conf double, lower_ci double, "
                                        "upper_ci double, failed long")

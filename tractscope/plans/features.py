@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractscope.operators import survey as S
+from tractscope.session import scratch_path
 from tractscope.sources.files import csv_sink
 from tractscope.sources.tables import catalog_scan, census_count_scan, survey_scan, zone_scan
 
+#: FIPS code of the state under study.
+DEFAULT_STATE = "06"
 URBAN_VARIABLES = ["P002001", "P002002", "P002005"]
 
 
@@ -51,7 +54,7 @@ def vacancy_features(spark: SparkSession, base: str) -> DataFrame:
 
 def urban_features(spark: SparkSession, base: str) -> DataFrame:
     """Urban and rural population shares per tract from decennial counts."""
-    wide = S.pivot_values(census_count_scan(spark, base, variables=URBAN_VARIABLES), URBAN_VARIABLES)
+    wide = S.pivot_values(census_count_scan(spark, base), URBAN_VARIABLES)
     return wide.select("GEOID", *[c.alias(n) for n, c in S.urban_columns().items()])
 
 
@@ -67,6 +70,8 @@ def area_profile(spark: SparkSession, base: str, state: str | None = None) -> Da
     return S.area_profile(wide, county, land, urban, bounds, groups)
 
 
-def write_area_profile(spark: SparkSession, base: str, out_dir: str, state: str | None = None) -> str:
-    """Build the profile and write it as CSV (header, ``NA`` for NULL) under ``out_dir``."""
-    return csv_sink(area_profile(spark, base, state=state), f"{out_dir}/area_profile_csv")
+def write_area_profile(spark: SparkSession, base: str, out_dir: str | None = None, state: str | None = DEFAULT_STATE) -> DataFrame:
+    """Build one state's profile, write it as CSV (header, ``NA`` for NULL) under ``out_dir`` and return the table."""
+    profile = area_profile(spark, base, state=state)
+    csv_sink(profile, f"{out_dir or scratch_path(spark, 'area_profile')}/area_profile_csv")
+    return profile

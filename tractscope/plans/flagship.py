@@ -1,17 +1,14 @@
 """The flagship per-tract event table, its train/test split and the model frames.
 
 The flagship table is small (one row per tract with events) but sits on top of
-the geocoding of every outage.  ``FlagshipStore`` materializes it, with its
-split, once per session and data folder under the shared checkpoint folder,
+the geocoding of every outage.  :func:`flagship` writes it, with its
+split, once per session and state of the landed files, under the shared checkpoint folder,
 so the dozens of profiling and modelling jobs that read it do not redo the
 spatial join and lineage stays short.
 """
 
 from __future__ import annotations
 
-import os
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from tractscope.operators.ordering import global_rank
 from tractscope.operators.quantiles import grouped_medians
 from tractscope.operators.survey import PROFILE_COLUMNS
 from tractscope.plans import features, outages
+from tractscope.plans.memo import kept, landed_files
 from tractscope.session import scratch_path
 from tractscope.sources.files import csv_sink
 
@@ -79,24 +77,6 @@ def frame_rows(table: DataFrame, frame: str) -> DataFrame:
                                     F.col(label).cast("double").alias("label"), *covs)
 
 
-class FlagshipStore:
-    """Materialized flagship table (with split) per (session, data folder)."""
-
-    _lock = threading.Lock()
-    _paths: dict[tuple[str, str], str] = {}
-
-    @classmethod
-    def table(cls, spark: SparkSession, base: str) -> DataFrame:
-        key = (spark.sparkContext.applicationId, os.path.abspath(base))
-        with cls._lock:
-            path = cls._paths.get(key)
-            if path is None:
-                path = scratch_path(spark, "flagship")
-                build_flagship(spark, base).write.mode("overwrite").parquet(path)
-                cls._paths[key] = path
-        return spark.read.parquet(path)
-
-
 def build_flagship(spark: SparkSession, base: str) -> DataFrame:
     geocoded_path = scratch_path(spark, "geocoded")
     outages.geocode_outages(spark, base).write.mode("overwrite").parquet(geocoded_path)
@@ -111,8 +91,13 @@ def build_flagship(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flagship(spark: SparkSession, base: str) -> DataFrame:
-    """Flagship table with its ``split`` column (materialized once per session and folder)."""
-    return FlagshipStore.table(spark, base)
+    """Flagship table with its ``split`` column, written once per session and state of the landed files."""
+    def build() -> str:
+        path = scratch_path(spark, "flagship")
+        build_flagship(spark, base).write.parquet(path)
+        return path
+
+    return spark.read.parquet(kept(("flagship", spark.sparkContext.applicationId, landed_files(spark, base)), build))
 
 
 def train_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tractscope.functions.columns import log10_plus_one, md5_rank_key
 from tractscope.models import linear as L
 from tractscope.models.design import INTERCEPT, Design, all_pairs
+from tractscope.models.linalg import row_count
 from tractscope.operators.ordering import global_rank, rank_within
 from tractscope.plans.flagship import FRAMES, REGRESSION_COVARIATES, frame
 from tractscope.plans.memo import session_memo
@@ -179,7 +180,7 @@ def lambda_cv(spark: SparkSession, base: str, k: int = 10) -> dict:
     grid = L.penalty_grid()
     folds = fold_factors(spark, base, k, ("logged",))["logged"]
     train = L.fold_training(folds)
-    n = sum(float(r[0, 0] ** 2) for r in folds.values())
+    n = sum(row_count(r) for r in folds.values())
     out = {}
     for pen, path_fn in [("ridge", L.ridge_path), ("lasso", L.lasso_path)]:
         sse = np.zeros((len(grid), len(folds)))

@@ -8,6 +8,8 @@ the scan so Parquet row-group pruning and column pruning reach the files.
 
 from __future__ import annotations
 
+import functools
+import operator
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,7 +131,7 @@ def survey_scan(spark: SparkSession, base: str, year: int = 2018, dataset: str =
     if state is not None:
         cond = cond & (F.col("state") == state)
     if tables:
-        cond = cond & F.substring("variable", 1, 6).isin(list(tables))
+        cond = cond & functools.reduce(operator.or_, [F.col("variable").startswith(t) for t in tables])
     return df.where(cond).select("GEOID", "variable", "estimate")
 
 

@@ -10,7 +10,7 @@ State lives in versioned folders under one store path:
 * ``_commits/version=<N>``: written last, so a version exists only once both tables
   are complete.
 
-Each run takes the landings of the next days after the last committed day,
+Each run takes the landings of the next days that came after the last one applied,
 keeps the latest landing per outage (a later landing replaces an earlier one),
 geocodes only the new landings, and recomputes the rollup only for tracts that
 gained or lost an outage.  A run stopped half way leaves no commit and is
@@ -38,24 +38,24 @@ ROLLUP_COLUMNS = ["GEOID", "n_outages", "median_outage_duration_hr", "median_mea
 
 
 def _last_commit(spark: SparkSession, store: str) -> dict | None:
-    """The newest committed version and its last applied day, or None before the first commit.
+    """The newest committed version and its last applied landing (UTC microseconds), or None before the first commit.
 
     Commit records are written through Spark like the tables, so the store can
     live on any file system the cluster shares; a record half written by a
     stopped run sits in a hidden temporary folder and is not read.
     """
     try:
-        head = (spark.read.schema("last_day string, version int").json(f"{store}/_commits")
-                .agg(F.max("version").alias("version"), F.max_by("last_day", "version").alias("last_day")).first())
+        head = (spark.read.schema("last_landing long, version int").json(f"{store}/_commits")
+                .agg(F.max("version").alias("version"), F.max_by("last_landing", "version").alias("last_landing")).first())
     except AnalysisException:
         return None
     return None if head is None or head["version"] is None else {"version": head["version"],
-                                                                  "last_day": head["last_day"]}
+                                                                  "last_landing": head["last_landing"]}
 
 
 def _commit(spark: SparkSession, store: str, info: dict) -> None:
     """Record a version once both of its tables are complete."""
-    (spark.createDataFrame([(info["last_day"],)], "last_day string").coalesce(1)
+    (spark.createDataFrame([(info["last_landing"],)], "last_landing long").coalesce(1)
      .write.mode("overwrite").json(f"{store}/_commits/version={info['version']}"))
 
 
@@ -93,27 +93,28 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
 
     Returns the number of versions committed.  Safe to call again after a stop.
     """
-    records = read_table(spark, base, "outage_records").withColumn("_day", F.to_date("extracted_at"))
+    records = read_table(spark, base, "outage_records")
+    day = F.to_date("extracted_at")
     index = GridIndex(zone_scan(spark, base)).persist()
     runs = 0
     while max_runs is None or runs < max_runs:
         head = _last_commit(spark, store)
-        last_day = dt.date.fromisoformat(head["last_day"]) if head else None
-        pending = records if last_day is None else records.where(F.col("_day") > F.lit(last_day))
+        pending = records if head is None else records.where(F.col("extracted_at") > F.timestamp_micros(F.lit(head["last_landing"])))
         if through is not None:
-            pending = pending.where(F.col("_day") <= F.lit(through))
-        first = pending.select(F.min("_day")).first()[0]
+            pending = pending.where(day <= F.lit(through))
+        first = pending.select(F.min(day)).first()[0]
         if first is None:
             break
         upto = first + dt.timedelta(days=days_per_run - 1)
         if through is not None and upto > through:
             upto = through
-        batch = pending.where(F.col("_day") <= F.lit(upto)).drop("_day")
+        batch = pending.where(day <= F.lit(upto))
         version = (head["version"] + 1) if head else 1
         # The batch's geocoded landings feed the merge, the touched tracts and the rollup: write them once.
         new_path = os.path.join(store, "landed", f"v{version}")
         _prepare(batch, index).write.mode("overwrite").parquet(new_path)
         new = spark.read.parquet(new_path)
+        last = new.select(F.unix_micros(F.max("extracted_at"))).first()[0]
         if head:
             old = spark.read.parquet(os.path.join(store, "outages", f"v{head['version']}"))
             merged = old.unionByName(new)
@@ -144,7 +145,7 @@ def apply_landings(spark: SparkSession, base: str, store: str, days_per_run: int
             redo = null_safe_join(redo, touched, ["GEOID"], "left_semi")
             rollup = keep.unionByName(redo)
         rollup.write.mode("overwrite").parquet(os.path.join(store, "rollup", f"v{version}"))
-        _commit(spark, store, {"version": version, "last_day": upto.isoformat()})
+        _commit(spark, store, {"version": version, "last_landing": last})
         runs += 1
     index.unpersist()
     return runs
