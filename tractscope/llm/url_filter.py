@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractscope.llm.text import UPPER
+from tractscope.llm.text import UPPER, stored
 
 
 def url_host(url: Column) -> Column:
@@ -87,6 +87,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
               .agg(F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "verdict"),
                             F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host")))
                    .alias("_best")))
+    # written, so that the join with the pages stands alone: Spark can then split a host that holds many pages
+    judged = stored(judged, "judged-expressions")
     return urls.join(judged, ["_tail", "_head"], "left").select(
         F.col("_id").alias(id_col), "host", "path", F.col("_best.rule").alias("rule"),
         F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
