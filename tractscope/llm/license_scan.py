@@ -89,6 +89,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.max(F.when(base, F.col("begin"))).cast("long").alias("last_word"),
         F.array_join(F.sort_array(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"), F.max("share").alias("score"))
+    # written, so that the join with the rows stands alone: Spark can then split a text that many rows share
+    found = stored(found, "license-findings")
     # letters count in either case here, which spares lower-casing the text again
     count = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     rows = docs.select(id_col, text_key(F.col(text_col)).alias("text_key"), count.cast("long").alias("n_words"))
