@@ -172,7 +172,9 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     owners = rarest.select("key", "window").distinct().join(items.select("key", "item"), "key").select("window", "item").distinct()
     named = (found.select("_key", "window").distinct().join(owners, "window")
              .groupBy("_key").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    return (rows.select("_id", "_key", "n_words").join(hit, "_key", "left").join(named, "_key", "left")
+    # written, so that the join with the rows stands alone: Spark can then split a text that many rows share
+    found = stored(hit.join(named, "_key"), "hit-texts")
+    return (rows.select("_id", "_key", "n_words").join(found, "_key", "left")
             .select(F.col("_id").alias(id_col), F.col("_key").alias("text_key"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(F.coalesce("items", F.array().cast("array<string>"))).cast("long").alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
@@ -187,4 +189,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows whose text is not contaminated; the verdict depends on the text alone."""
     bad = contaminated_words(docs, benchmark, window, id_col, text_col).where(is_contaminated(share)).select(F.col("text_key").alias("_bad")).distinct()
+    bad = stored(bad, "contaminated-texts")
     return docs.join(bad, text_key(F.col(text_col)) == F.col("_bad"), "left_anti")
