@@ -72,7 +72,7 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
     d = docs.select(*[F.col(c).alias(f"_keep_{c}") for c in keep], F.col(source_col).alias("source"),
                     word_count(text_col).alias("size"),
                     shuffled(text_col, keep, seed).alias("_order"))
-    d = d.withColumn("_range", F.shiftright("_order", 51))
+    d = stored(d.withColumn("_range", F.shiftright("_order", 51)), "document-sizes")
     parts = d.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
     sizes = parts.groupBy("source").agg(F.sum("_sum").alias("source_size"))
     # written, so that their known size lets Spark send them to the documents instead of gathering each source
@@ -107,7 +107,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
     queue = fair_queue(docs, weights, max_repeats, seed, keep=(id_col,))
     cuts = queue.groupBy("source").agg(F.max(F.struct("repeats", "order")).alias("_most"),
                                        F.min("repeats").alias("_least"))
-    cuts = cuts.select(F.col("source").alias("_source"), "_most", "_least")
+    cuts = stored(cuts.select(F.col("source").alias("_source"), "_most", "_least"), "source-cuts")
     order = shuffled("text", (id_col,), seed)
     times = F.when(order <= F.col("_most.order"), F.col("_most.repeats")).otherwise(F.col("_least"))
     return (docs.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
