@@ -9,7 +9,7 @@ from tractscope.operators.quantiles import grouped_medians
 from tractscope.plans import outages
 from tractscope.plans.reference_sql import reference_sql
 from tractscope.session import scratch_path
-from tractscope.sources.tables import read_table
+from tractscope.sources.tables import SCHEMAS, read_table
 from tractscope.streaming import snapshots, upsert
 
 
@@ -20,17 +20,47 @@ def test_streams_match_reference_sql(spark, name):
     assert_same(df, duck_query(b, reference_sql(name)), df.columns)
 
 
-def test_outage_stream_restart_does_not_double_count(spark, tmp_path):
-    b = data_dir("sf0.001")
-    out = scratch_path(spark, "restart")
-    q = snapshots.start_outage_rollup(spark, b, f"{out}/table", f"{out}/ckpt")
-    q.awaitTermination()
-    first = {r.outage_id: r.n_scrapes for r in snapshots.outage_table(spark, f"{out}/table").collect()}
-    # A second start from the same checkpoint finds no new files and must not change anything.
-    q = snapshots.start_outage_rollup(spark, b, f"{out}/table", f"{out}/ckpt")
-    q.awaitTermination()
-    again = {r.outage_id: r.n_scrapes for r in snapshots.outage_table(spark, f"{out}/table").collect()}
-    assert first == again and len(first) > 0
+def _land(spark, tmp_path):
+    """A made-up feed in four files: an outage that returns after nine days, a late row and a repeated delivery."""
+    at = lambda day, hour, minute=0: dt.datetime(2020, 1, day, hour, minute)
+    row = lambda t, oid, cust, region="North", cause="Storm": (t, oid, cust, 38.0, -122.0, region, cause, None, None, t)
+    files = [
+        [row(at(1, 0), 1, 5), row(at(1, 0, 10), 1, 9), row(at(1, 0, 10), 2, 4, "north ")],
+        [row(at(2, 0), 3, None), row(at(1, 0, 20), 1, 7), row(at(1, 0, 10), 1, 9)],
+        [row(at(6, 0), 5, 1)],
+        [row(at(10, 0), 1, 2, cause="Repair"), row(at(10, 0, 20), 4, 3)],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMAS["outage_snapshots"]).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "outage_snapshots"))
+        yield str(tmp_path)
+
+
+def test_returning_outage_keeps_its_history_over_restarts(spark, tmp_path):
+    out = scratch_path(spark, "rollup")
+    for base in _land(spark, tmp_path):
+        table = snapshots.snapshot_outage_rollup(spark, base, out)
+        again = snapshots.snapshot_outage_rollup(spark, base, out)  # nothing new has landed
+        assert sorted(table.collect()) == sorted(again.collect())
+    got = {r.outage_id: r for r in table.collect()}
+    assert (got[1].n_scrapes, got[1].min_cust, got[1].max_cust, got[1].cause) == (4, 2, 9, "Repair")
+    assert (got[1].first_seen, got[1].last_seen) == (dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 10))
+    assert [got[i].probably_ended for i in (1, 2, 3, 4, 5)] == [1, 1, 1, 0, 1]
+    assert_same(table, snapshots.snapshot_outage_rollup(spark, base).toPandas().astype(object).where(
+        lambda d: d.notna(), None).to_dict("records"))
+    ended = spark.read.parquet(f"{out}/table/ended")
+    assert sorted((r.outage_id, r.n_scrapes) for r in ended.collect()) == [(1, 3), (2, 1), (3, 1), (5, 1)]
+
+
+def test_closed_hours_are_appended_once(spark, tmp_path):
+    out = scratch_path(spark, "hours")
+    for base in _land(spark, tmp_path):
+        table = snapshots.snapshot_region_hourly_load(spark, base, out)
+        snapshots.snapshot_region_hourly_load(spark, base, out)
+    hours = {r.hour_start.day: (r.region, r.active_outages, r.scrapes, r.peak_customers) for r in table.collect()}
+    assert hours == {1: ("north", 2, 4, 13), 2: ("north", 1, 1, 0), 6: ("north", 1, 1, 1), 10: ("north", 2, 2, 3)}
+    closed = spark.read.parquet(f"{out}/table/closed")
+    assert sorted(r.hour_start.day for r in closed.collect()) == [1, 2, 6]
 
 
 def _one_shot(spark, b):

@@ -49,6 +49,7 @@ class Model:
     converged: bool = False
     failed: bool = False
     iterations: int = 0
+    step: np.ndarray | None = None       # last change of beta
     subset: tuple[str, object] | None = None   # (column, value): fit only on these rows
 
 
@@ -120,7 +121,7 @@ def fit_many(df: DataFrame, models: dict[str, Model], label: str, columns: list[
             if m.beta is not None and abs(dev - m.deviance) / (abs(dev) + 0.1) < tol:
                 m.converged, m.deviance = True, dev
                 if np.all(np.isfinite(beta)):
-                    m.beta = beta
+                    m.step, m.beta = beta - m.beta, beta
                 active.pop(k)
                 continue
             if not np.all(np.isfinite(beta)) or m.iterations >= max_iter:
@@ -153,6 +154,19 @@ def aliasing(df: DataFrame, design: Design, label: str) -> list[int]:
     return independent_columns(design_factor(df, design, label), list(range(design.width)), base=0)
 
 
+#: Largest total change of the linear predictor in the last step of a fit that has reached its maximum.
+SETTLED = 0.01
+
+
+def has_maximum(model: Model, r: np.ndarray) -> bool:
+    """Whether the fit settled at finite estimates; ``r`` is the R factor of its design.
+
+    When covariates separate the classes, the deviance settles while every step still moves
+    the separated rows' linear predictor by about one, without end.
+    """
+    return bool(model.converged and model.step is not None and np.linalg.norm(r[:, model.cols] @ model.step) < SETTLED)
+
+
 @dataclass
 class LogisticSummary:
     names: list[str]
@@ -162,6 +176,7 @@ class LogisticSummary:
     null_deviance: float
     n: float
     kept: int
+    settled: bool = True                 # False when the likelihood has no finite maximum
 
     @property
     def aic(self) -> float:

@@ -33,6 +33,8 @@ RACE_LINES = [
 ]
 
 INCOME_BANDS = ["eli", "hi", "li", "mi", "vli"]
+# Edges of the income bands as multiples of the county's median income; the lower edge is excluded.
+BAND_EDGES = {"eli": (None, 0.3), "vli": (0.3, 0.5), "li": (0.5, 0.8), "mi": (0.8, 1.2), "hi": (1.2, None)}
 EDUCATION_GROUPS = ["college", "high_school", "less_than_hs"]
 
 # Education recode, first match wins; any other line is 'less_than_hs'.
@@ -123,6 +125,17 @@ def race_columns(land_area: Column) -> dict[str, Column]:
     return cols
 
 
+def in_band(bound: float | Column, band: str, ami: Column) -> Column:
+    """Whether an income bracket with this upper bound belongs to the band."""
+    lo, hi = BAND_EDGES[band]
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.lit(bound) > F.lit(lo) * ami)
+    if hi is not None:
+        cond = cond & (F.lit(bound) <= F.lit(hi) * ami)
+    return cond
+
+
 def income_columns(bounds: list[tuple[str, float | None]], ami: Column) -> dict[str, Column]:
     """Five band shares; each bracket goes whole into the band of its upper bound.
 
@@ -132,21 +145,13 @@ def income_columns(bounds: list[tuple[str, float | None]], ami: Column) -> dict[
     """
     total = F.col(line("B19001", 1))
     ranked = sorted(((b, v) for v, b in bounds if b is not None))
-    edges = {"eli": (None, 0.3), "vli": (0.3, 0.5), "li": (0.5, 0.8), "mi": (0.8, 1.2), "hi": (1.2, None)}
-
-    def band_sum(lo: float | None, hi: float | None) -> Column:
-        terms = []
-        for b, v in ranked:
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.lit(b) > F.lit(lo) * ami)
-            if hi is not None:
-                cond = cond & (F.lit(b) <= F.lit(hi) * ami)
-            terms.append(F.when(cond, F.coalesce(F.col(v), F.lit(0.0))).otherwise(F.lit(0.0)))
+
+    def band_sum(band: str) -> Column:
+        terms = [F.when(in_band(b, band, ami), F.coalesce(F.col(v), F.lit(0.0))).otherwise(F.lit(0.0)) for b, v in ranked]
         return reduce(lambda a, c: a + c, terms, F.lit(0.0))
 
     known = ami.isNotNull()
-    return {f"prop_{band}": F.coalesce(F.when(known, safe_div(band_sum(*edges[band]), total)), F.lit(0.0))
+    return {f"prop_{band}": F.coalesce(F.when(known, safe_div(band_sum(band), total)), F.lit(0.0))
             for band in INCOME_BANDS}
 
 

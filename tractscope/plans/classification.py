@@ -8,6 +8,8 @@ the Spark driver only holds coefficients, p x p factors and small metric tables.
 from __future__ import annotations
 
 import math
+import warnings
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +38,22 @@ def rows_of(spark: SparkSession, base: str, split: str) -> DataFrame:
 
 # ---- logistic ----------------------------------------------------------------
 
-def fit_logistic(df: DataFrame, covariates: list[str]) -> LG.Model:
+def fit_logistic(df: DataFrame, covariates: list[str]) -> tuple[LG.Model, bool]:
+    """The fitted model, and whether its likelihood has a finite maximum."""
     design = Design(tuple(covariates))
-    model = LG.Model(design, LG.aliasing(df, design, LABEL))
+    r = LG.design_factor(df, design, LABEL)
+    model = LG.Model(design, independent_columns(r, list(range(design.width)), base=0))
     LG.fit_many(df, {"m": model}, LABEL, covariates)
-    return model
+    return model, LG.has_maximum(model, r)
 
 
 @session_memo
 def logistic_model(spark: SparkSession, base: str) -> LG.LogisticSummary:
     df = rows_of(spark, base, "train")
-    model = fit_logistic(df, COVARIATES)
-    return LG.summarize(df, model, LABEL, COVARIATES)
+    model, settled = fit_logistic(df, COVARIATES)
+    if not settled:
+        warnings.warn("the covariates separate the classes: the logistic estimates have no finite maximum", stacklevel=2)
+    return replace(LG.summarize(df, model, LABEL, COVARIATES), settled=settled)
 
 
 def logistic_fit(spark: SparkSession, base: str) -> DataFrame:

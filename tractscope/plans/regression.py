@@ -17,6 +17,7 @@ from tractscope.functions.columns import log10_plus_one, md5_rank_key
 from tractscope.models import linear as L
 from tractscope.models.design import INTERCEPT, Design, all_pairs
 from tractscope.models.linalg import row_count
+from tractscope.models.pca import components_from_r, score_columns
 from tractscope.operators.ordering import global_rank, rank_within
 from tractscope.plans.flagship import FRAMES, REGRESSION_COVARIATES, frame
 from tractscope.plans.memo import session_memo
@@ -267,7 +268,7 @@ def regression_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return result_store(df, scratch_path(spark, "regression_leaderboard"))
 
 
-def _linear_predictor(names: list[str], est: list, logged: tuple) -> F.Column:
+def linear_predictor(names: list[str], est: list, logged: tuple) -> F.Column:
     expr = F.lit(0.0)
     for name, b in zip(names, est):
         if b is None:
@@ -285,7 +286,7 @@ def score_test_rows(spark: SparkSession, base: str) -> DataFrame:
     fit = fits(spark, base)["logged"]
     test = frame(spark, base, "regression", "test")
     return test.select("GEOID", F.col("label").alias("observed"),
-                       _linear_predictor(fit.names, fit.estimates(), LOGGED).alias("predicted"))
+                       linear_predictor(fit.names, fit.estimates(), LOGGED).alias("predicted"))
 
 
 def holdout_regression(spark: SparkSession, base: str) -> DataFrame:
@@ -323,7 +324,6 @@ def cv_ridge_interactions(spark: SparkSession, base: str, k: int = 5) -> DataFra
 
 def pca_regression(spark: SparkSession, base: str, components: int = 17, k: int = 10) -> DataFrame:
     """Ten-fold CV of least squares with all pairwise products of the first 17 principal components."""
-    from tractscope.models.pca import components_from_r, score_columns
     cov = list(REGRESSION_COVARIATES)
     raw = {"raw": Design(tuple(cov))}
     r = L.design_r(frame(spark, base, "regression", "train"), raw, LABEL)["raw"]["all"]
@@ -339,7 +339,27 @@ def pca_regression(spark: SparkSession, base: str, components: int = 17, k: int
     return _rows(spark, L.fold_metric_rows(sums), "fold int, n long, rmse double, mae double, rsquared double")
 
 
+def regression_components(spark: SparkSession, base: str, components: int = 17, out_dir: str | None = None) -> DataFrame:
+    """Principal components of the logged regression covariates: loadings, spread and variance shares.
+
+    The train rows' scores on the first ``components`` are written, with the label, under ``out_dir``.
+    """
+    cov = list(REGRESSION_COVARIATES)
+    train = frame(spark, base, "regression", "train")
+    pca = components_from_r(train_factors(spark, base)["logged"], cov)
+    kept = [j for j, v in enumerate(pca.eigenvalues) if v >= 1e-9 * pca.eigenvalues[0]]
+    shares = pca.eigenvalues / pca.eigenvalues.sum()
+    logged = train.withColumns({c: log10_plus_one(c) for c in LOGGED})
+    scores = logged.select("GEOID", F.col(LABEL).alias("median_outage_duration_hr"),
+                           *score_columns(pca, [f"pc{j + 1}" for j in kept[:components]]))
+    result_store(scores, f"{out_dir or scratch_path(spark, 'regression_components')}/scores")
+    rows = [(j + 1, v, float(pca.loadings[i, j]), math.sqrt(pca.eigenvalues[j]), float(shares[j]),
+             float(shares[:j + 1].sum()), float(pca.sds[i] ** 2)) for j in kept for i, v in enumerate(pca.variables)]
+    return _rows(spark, rows, "component int, variable string, loading double, sdev double, variance_share double, "
+                              "cumulative_share double, variance double")
+
+
 __all__ = ["assign_folds", "ols_fit", "ols_summary", "ols_all_interactions", "ols_selected_interactions",
            "ridge_path", "lasso_path", "regression_metrics", "score_test_rows", "holdout_regression",
            "regression_leaderboard", "cv_pooled_error", "cv_fold_metrics", "cv_select_lambda",
-           "cv_ridge_interactions", "pca_regression"]
+           "cv_ridge_interactions", "pca_regression", "regression_components"]

@@ -120,8 +120,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def survey_scan(spark: SparkSession, base: str, year: int = 2018, dataset: str = "acs5",
                 geography: str = "tract", state: str | None = None,
-                tables: list[str] | None = None) -> DataFrame:
-    """Long survey estimates ``(GEOID, variable, estimate)`` for one request.
+                tables: list[str] | None = None, measures: tuple[str, ...] = ("estimate",)) -> DataFrame:
+    """Long survey rows ``(GEOID, variable, measures...)`` for one request.
 
     The request arguments (year, dataset, geography, state and table prefixes)
     are pushed to the scan, the way a census download would be parameterized.
@@ -132,7 +132,7 @@ def survey_scan(spark: SparkSession, base: str, year: int = 2018, dataset: str =
         cond = cond & (F.col("state") == state)
     if tables:
         cond = cond & functools.reduce(operator.or_, [F.col("variable").startswith(t) for t in tables])
-    return df.where(cond).select("GEOID", "variable", "estimate")
+    return df.where(cond).select("GEOID", "variable", *measures)
 
 
 def census_count_scan(spark: SparkSession, base: str, year: int = 2010, sumfile: str = "sf1",

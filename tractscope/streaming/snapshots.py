@@ -1,297 +1,198 @@
 """Streaming rollups of the raw 10-minute outage feed.
 
-Both jobs read the feed as a file stream, keep per-key state with
-``applyInPandasWithState`` and an event-time timeout, and emit the key's
-current figures whenever it changes (update mode) to an idempotent versioned
-table.  Rows may arrive up to ``late`` behind the newest scrape seen; the
-watermark on ``scraped_at`` keeps them, and a key's state is dropped only once
-the watermark has passed its last scrape plus that allowance, when its row is
-final.  The checkpoint holds the file offsets and the state store, so a
-restart neither loses nor double counts rows; duplicated deliveries are
-recognised inside the state by their scrape time.
+Both jobs read the feed as a file stream.  Spark drops repeated deliveries with
+``dropDuplicates`` under a watermark on ``scraped_at``, so its state holds the
+scrapes of the allowed lateness only.  Each micro-batch is then folded into
+tables with plain DataFrame aggregates:
+
+* figures that can still change stay in an *open* table, one version per batch;
+* an outage not seen for longer than the allowed lateness, or an hour that ended
+  longer ago, is appended once to a *closed* table.
+
+An outage that comes back later starts a new episode; readers combine the
+episodes of an outage, so none of its history is lost.  A batch's output lies in
+a folder named after the batch, so a batch that runs again after a stop replaces
+its own rows.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tractscope.session import python_tasks_ready, scratch_path
+from tractscope.session import scratch_path
 from tractscope.sources.tables import SCHEMAS, nan_as_null
-from tractscope.streaming.sinks import current_versions, versioned_writer
 
+#: How far behind the newest scrape a row may arrive.
 LATE = "48 hours"
-LATE_MS = 48 * 3600 * 1000
-SLACK_MS = 10 * 60 * 1000
+#: An outage missing from the newest scrapes for longer than this has ended.
+ENDED_AFTER = "10 minutes"
 
 
 def feed_stream(spark: SparkSession, base: str, name: str = "outage_snapshots",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed feed as a stream: a folder of files, or one ``<name>.parquet`` file in ``base``."""
+    """The landed feed as a stream without repeated deliveries: ``<name>.parquet`` or a folder ``<name>`` in ``base``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = os.path.join(base, f"{name}.parquet")
-    if os.path.isfile(single):
-        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-    else:
-        df = reader.parquet(os.path.join(base, name))
-    return df.withColumns({c: nan_as_null(F.col(c)) for c in ("latitude", "longitude")})
+    feed = reader.parquet(f"{base}/{name}{{,.parquet}}")
+    feed = feed.withColumns({c: nan_as_null(F.col(c)) for c in ("latitude", "longitude")})
+    return feed.withWatermark("scraped_at", LATE)
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a table written batch by batch; empty before the first."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    except AnalysisException:  # no batch has been written yet
+        return empty
 
 
-# ---- shared bucketed state ---------------------------------------------------------
-#
-# Keys are spread over ``buckets`` hash buckets, and each bucket's state holds
-# the open keys that hash to it.  One Python call then serves many keys with
-# vectorized pandas work, instead of paying a call per key, while each key's
-# state is still dropped as soon as the watermark passes its final time.
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one batch's rows, replacing those of an earlier try, and read them back."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch_id={batch_id}")
 
-DEFAULT_BUCKETS = 64
 
+def _start(stream: DataFrame, fold, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-def _py(v):
-    """Plain Python value for state storage (no NumPy or pandas scalars)."""
-    if v is None:
-        return None
-    if isinstance(v, (list, tuple)):
-        return type(v)(_py(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        v = v.item()
-    if isinstance(v, float) and v != v:
-        return None
-    return v
 
+# ---- per-outage rollup -----------------------------------------------------------
 
-def _expired(expiry_ms: int, state: GroupState) -> bool:
-    wm = state.getCurrentWatermarkMs()
-    return wm > 0 and expiry_ms < wm
+LATEST = ["latitude", "longitude", "regionName", "cause"]
+EPISODE = ("outage_id long, first_seen timestamp, last_seen timestamp, n_scrapes long, min_cust int, max_cust int, "
+           "latitude double, longitude double, regionName string, cause string")
 
 
-def _set_timeout(state: GroupState, expiries: list[int]) -> None:
-    if expiries:
-        state.setTimeoutTimestamp(max(min(expiries), state.getCurrentWatermarkMs() + 1))
+def as_episodes(scrapes: DataFrame) -> DataFrame:
+    """Every scrape as an episode of its own, the starting point of :func:`combine_episodes`."""
+    return scrapes.select("outage_id", F.col("scraped_at").alias("first_seen"), F.col("scraped_at").alias("last_seen"),
+                          F.lit(1).cast("long").alias("n_scrapes"), F.col("est_cust_affected").alias("min_cust"),
+                          F.col("est_cust_affected").alias("max_cust"), *LATEST)
 
 
-# ---- per-outage rollup -----------------------------------------------------------
+def combine_episodes(episodes: DataFrame) -> DataFrame:
+    """One row per outage from any number of its episodes; place, region and cause are the latest ones."""
+    latest = F.max_by(F.struct(*LATEST), "last_seen")
+    return episodes.groupBy("outage_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("n_scrapes").alias("n_scrapes"), F.min("min_cust").alias("min_cust"), F.max("max_cust").alias("max_cust"),
+        latest.alias("_latest")).select("outage_id", "first_seen", "last_seen", "n_scrapes", "min_cust", "max_cust",
+                                        *[F.col(f"_latest.{c}").alias(c) for c in LATEST])
 
-OUTAGE_REC = ("struct<outage_id:long,first_seen:timestamp,last_seen:timestamp,scrapes:array<timestamp>,"
-              "min_cust:int,max_cust:int,latitude:double,longitude:double,regionName:string,cause:string,"
-              "version:long>")
-OUTAGE_STATE = f"open array<{OUTAGE_REC}>"
-OUTAGE_OUT = ("outage_id long, first_seen timestamp, last_seen timestamp, n_scrapes long, min_cust int, "
-              "max_cust int, latitude double, longitude double, regionName string, cause string, "
-              "final boolean, version long")
-OUTAGE_COLS = ["outage_id", "first_seen", "last_seen", "n_scrapes", "min_cust", "max_cust", "latitude",
-               "longitude", "regionName", "cause", "final", "version"]
-
-
-def _outage_expiry(rec) -> int:
-    return _ms(rec["last_seen"]) + LATE_MS + SLACK_MS
-
-
-def _outage_emit(rec, final: bool) -> tuple:
-    return (rec["outage_id"], rec["first_seen"], rec["last_seen"], len(rec["scrapes"]), rec["min_cust"],
-            rec["max_cust"], rec["latitude"], rec["longitude"], rec["regionName"], rec["cause"], final,
-            int(rec["version"]) + (1 if final else 0))
-
-
-def _outage_bucket(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    open_ = {}
-    if state.exists:
-        for r in state.get[0]:
-            d = r.asDict() if hasattr(r, "asDict") else dict(zip(
-                ["outage_id", "first_seen", "last_seen", "scrapes", "min_cust", "max_cust", "latitude", "longitude",
-                 "regionName", "cause", "version"], r))
-            open_[d["outage_id"]] = d
-    out = []
-    touched = set()
-    if not state.hasTimedOut:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        if len(batch):
-            batch = batch.drop_duplicates(["outage_id", "scraped_at"])
-            for oid, g in batch.groupby("outage_id", sort=False):
-                rec = open_.get(oid)
-                seen = set(pd.Timestamp(t) for t in rec["scrapes"]) if rec else set()
-                new = g[~g["scraped_at"].map(lambda t: pd.Timestamp(t) in seen)]
-                if not len(new):
-                    continue
-                cust = new["est_cust_affected"].dropna()
-                last_row = new.loc[new["scraped_at"].idxmax()]
-                if rec is None:
-                    rec = {"outage_id": int(oid), "first_seen": None, "last_seen": None, "scrapes": [],
-                           "min_cust": None, "max_cust": None, "latitude": None, "longitude": None,
-                           "regionName": None, "cause": None, "version": 0}
-                lo, hi = new["scraped_at"].min(), new["scraped_at"].max()
-                rec["first_seen"] = lo if rec["first_seen"] is None else min(pd.Timestamp(rec["first_seen"]), lo)
-                if rec["last_seen"] is None or hi >= pd.Timestamp(rec["last_seen"]):
-                    rec["last_seen"] = hi
-                    rec["latitude"], rec["longitude"] = last_row["latitude"], last_row["longitude"]
-                    rec["regionName"], rec["cause"] = last_row["regionName"], last_row["cause"]
-                if len(cust):
-                    mn, mx = int(cust.min()), int(cust.max())
-                    rec["min_cust"] = mn if rec["min_cust"] is None else min(rec["min_cust"], mn)
-                    rec["max_cust"] = mx if rec["max_cust"] is None else max(rec["max_cust"], mx)
-                rec["scrapes"] = sorted(seen | set(pd.Timestamp(t) for t in new["scraped_at"]))
-                rec["version"] = int(rec["version"]) + 1
-                open_[oid] = rec
-                touched.add(oid)
-    keep = {}
-    for oid, rec in open_.items():
-        if _expired(_outage_expiry(rec), state):
-            out.append(_outage_emit(rec, True))
-        else:
-            keep[oid] = rec
-            if oid in touched:
-                out.append(_outage_emit(rec, False))
-    if keep:
-        state.update(([tuple(_py(r[c]) for c in ["outage_id", "first_seen", "last_seen", "scrapes", "min_cust",
-                                                "max_cust", "latitude", "longitude", "regionName", "cause",
-                                                "version"])
-                       for r in keep.values()],))
-        _set_timeout(state, [_outage_expiry(r) for r in keep.values()])
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=OUTAGE_COLS)
+
+def _still_open(episodes: DataFrame) -> Column:
+    """Whether a scrape that is not too late could still extend the episode.
+
+    The newest scrape belongs to an open episode, so the open table itself tells it.
+    """
+    newest = episodes.agg(F.max("last_seen")).scalar()
+    return F.col("last_seen") >= newest - F.expr(f"interval {LATE}")
 
 
 def start_outage_rollup(spark: SparkSession, base: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                        buckets: int = DEFAULT_BUCKETS):
-    """Start the per-outage streaming rollup; returns the ``StreamingQuery``."""
-    python_tasks_ready(spark)
-    feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger).withWatermark("scraped_at", LATE)
-    feed = feed.select("outage_id", "scraped_at", "est_cust_affected", "latitude", "longitude", "regionName",
-                       "cause", F.pmod(F.xxhash64("outage_id"), F.lit(buckets)).alias("_bucket"))
-    rolled = feed.groupBy("_bucket").applyInPandasWithState(
-        _outage_bucket, OUTAGE_OUT, OUTAGE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    writer = (rolled.writeStream.outputMode("update").foreachBatch(versioned_writer(table_path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+                        available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the per-outage rollup into ``table_path``; returns the ``StreamingQuery``.
+
+    ``table_path/ended`` gets every episode once, when it has ended for good.
+    """
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = _batches(session, f"{table_path}/open/batch_id={batch_id - 1}", EPISODE)
+        carried = before.where(_still_open(before))
+        episodes = _write_batch(combine_episodes(as_episodes(batch).unionByName(carried)), f"{table_path}/open", batch_id)
+        _write_batch(episodes.where(~_still_open(episodes)), f"{table_path}/ended", batch_id)
+
+    feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
+    scrapes = feed.select("outage_id", "scraped_at", "est_cust_affected", *LATEST).dropDuplicates(["outage_id", "scraped_at"])
+    return _start(scrapes, fold, checkpoint, available_now)
 
 
 def outage_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current per-outage rows with duration and the ended flag against the newest scrape."""
-    cur = current_versions(spark, table_path, ["outage_id"], OUTAGE_OUT + ", batch_id long")
-    newest = cur.select(F.max("last_seen")).scalar()
+    """Current row per outage, with its duration and whether it has ended by the newest scrape."""
+    schema = f"{EPISODE}, batch_id long"
+    episodes = _batches(spark, f"{table_path}/open", schema)
+    last = F.lit(episodes.agg(F.max("batch_id")).scalar())
+    # The last batch's open table still holds what that batch closed.
+    ended = _batches(spark, f"{table_path}/ended", schema).where(F.col("batch_id") < last)
+    current = combine_episodes(episodes.where(F.col("batch_id") == last).unionByName(ended))
+    newest = current.agg(F.max("last_seen")).scalar()
     hours = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(3.6e9)
-    ended = (F.unix_micros("last_seen") < F.unix_micros(newest) - F.lit(SLACK_MS * 1000)).cast("int")
-    return cur.select("outage_id", "first_seen", "last_seen", "n_scrapes", hours.alias("possible_duration_hours"),
-                      "min_cust", "max_cust", "latitude", "longitude", "regionName", "cause",
-                      ended.alias("probably_ended"))
+    return current.select("outage_id", "first_seen", "last_seen", "n_scrapes", hours.alias("possible_duration_hours"),
+                          "min_cust", "max_cust", *LATEST,
+                          (F.col("last_seen") < newest - F.expr(f"interval {ENDED_AFTER}")).cast("int").alias("probably_ended"))
+
 
+def snapshot_outage_rollup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the per-outage rollup over what has landed and return the outage table.
 
-def snapshot_outage_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Run the streaming per-outage rollup over the landed feed and return the final outage table."""
-    out = scratch_path(spark, "snapshot_outage_rollup")
-    q = start_outage_rollup(spark, base, f"{out}/table", f"{out}/checkpoint")
-    q.awaitTermination()
+    With ``out_dir`` the tables and the checkpoint stay there, and the next run goes on from them.
+    """
+    out = out_dir or scratch_path(spark, "snapshot_outage_rollup")
+    start_outage_rollup(spark, base, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return outage_table(spark, f"{out}/table")
 
 
 # ---- hourly load per region --------------------------------------------------------
 
-HOUR_REC = ("struct<region:string,hour_start:timestamp,scrapes:array<struct<outage_id:long,scraped_at:timestamp,"
-            "cust:int>>,version:long>")
-HOUR_STATE = f"open array<{HOUR_REC}>"
-HOUR_OUT = ("region string, hour_start timestamp, active_outages long, scrapes long, peak_customers long, "
-            "final boolean, version long")
-HOUR_COLS = ["region", "hour_start", "active_outages", "scrapes", "peak_customers", "final", "version"]
-
-
-def _hour_expiry(rec) -> int:
-    return _ms(rec["hour_start"]) + 3600 * 1000 + LATE_MS + SLACK_MS
-
-
-def _hour_emit(rec, final: bool) -> tuple:
-    rows = rec["scrapes"]
-    per_scrape: dict = {}
-    for o, t, c in rows:
-        per_scrape[t] = per_scrape.get(t, 0) + (c or 0)
-    return (rec["region"], rec["hour_start"], len({o for o, _, _ in rows}), len(rows),
-            max(per_scrape.values()) if per_scrape else 0, final, int(rec["version"]) + (1 if final else 0))
-
-
-def _hour_bucket(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    open_ = {}
-    if state.exists:
-        for r in state.get[0]:
-            region, hour, scrapes, version = r[0], r[1], r[2], r[3]
-            open_[(region, pd.Timestamp(hour))] = {
-                "region": region, "hour_start": pd.Timestamp(hour), "version": version,
-                "scrapes": [(int(x[0]), pd.Timestamp(x[1]), None if x[2] is None else int(x[2])) for x in scrapes]}
-    out, touched = [], set()
-    if not state.hasTimedOut:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        if len(batch):
-            batch = batch.drop_duplicates(["region", "hour_start", "outage_id", "scraped_at"])
-            for (region, hour), g in batch.groupby(["region", "hour_start"], sort=False):
-                k = (region, pd.Timestamp(hour))
-                rec = open_.get(k) or {"region": region, "hour_start": pd.Timestamp(hour), "version": 0, "scrapes": []}
-                seen = {(o, t) for o, t, _ in rec["scrapes"]}
-                added = False
-                for o, t, c in zip(g["outage_id"], g["scraped_at"], g["est_cust_affected"]):
-                    kk = (int(o), pd.Timestamp(t))
-                    if kk not in seen:
-                        seen.add(kk)
-                        rec["scrapes"].append((kk[0], kk[1], None if pd.isna(c) else int(c)))
-                        added = True
-                if added:
-                    rec["version"] = int(rec["version"]) + 1
-                    open_[k] = rec
-                    touched.add(k)
-    keep = {}
-    for k, rec in open_.items():
-        if _expired(_hour_expiry(rec), state):
-            out.append(_hour_emit(rec, True))
-        else:
-            keep[k] = rec
-            if k in touched:
-                out.append(_hour_emit(rec, False))
-    if keep:
-        state.update(([(_py(r["region"]), _py(r["hour_start"]), [_py(tuple(x)) for x in r["scrapes"]],
-                        _py(r["version"])) for r in keep.values()],))
-        _set_timeout(state, [_hour_expiry(r) for r in keep.values()])
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=HOUR_COLS)
+SCRAPE = "region string, hour_start timestamp, scraped_at timestamp, outage_id long, est_cust_affected int"
+HOUR = "region string, hour_start timestamp, active_outages long, scrapes long, peak_customers long"
 
 
-def start_region_hourly(spark: SparkSession, base: str, table_path: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                        buckets: int = DEFAULT_BUCKETS):
-    """Start the hourly per-region load stream; returns the ``StreamingQuery``."""
-    python_tasks_ready(spark)
-    feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger).withWatermark("scraped_at", LATE)
-    keyed = feed.select(F.lower(F.trim("regionName")).alias("region"),
-                        F.date_trunc("hour", "scraped_at").alias("hour_start"),
-                        "outage_id", "scraped_at", "est_cust_affected")
-    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("region", "hour_start"), F.lit(buckets)))
-    rolled = keyed.groupBy("_bucket").applyInPandasWithState(
-        _hour_bucket, HOUR_OUT, HOUR_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    writer = (rolled.writeStream.outputMode("update").foreachBatch(versioned_writer(table_path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def hourly_load(scrapes: DataFrame) -> DataFrame:
+    """Active outages, scrapes and the peak of customers out per region and hour, from distinct scrapes."""
+    hour = ["region", "hour_start"]
+    load = (scrapes.groupBy(*hour, "scraped_at")
+            .agg(F.count("*").alias("n"), F.sum(F.coalesce("est_cust_affected", F.lit(0))).alias("customers"))
+            .groupBy(*hour).agg(F.sum("n").alias("scrapes"), F.max("customers").alias("peak_customers")))
+    active = scrapes.select(*hour, "outage_id").distinct().groupBy(*hour).agg(F.count("*").alias("active_outages"))
+    return load.join(active, hour).select(*hour, "active_outages", "scrapes", "peak_customers")
+
 
+def _after_closed(scrapes: DataFrame, closed: DataFrame) -> DataFrame:
+    """Scrapes of the hours after the last closed one; all regions close an hour together."""
+    last = closed.agg(F.max("hour_start")).scalar()
+    return scrapes.where(last.isNull() | (F.col("hour_start") > last))
 
-def snapshot_region_hourly_load(spark: SparkSession, base: str) -> DataFrame:
-    """Run the hourly regional load stream over the landed feed and return every region-hour."""
-    out = scratch_path(spark, "snapshot_region_hourly_load")
-    q = start_region_hourly(spark, base, f"{out}/table", f"{out}/checkpoint")
-    q.awaitTermination()
-    cur = current_versions(spark, f"{out}/table", ["region", "hour_start"], HOUR_OUT + ", batch_id long")
-    return cur.select("region", "hour_start", "active_outages", "scrapes", "peak_customers")
+
+def start_region_hourly(spark: SparkSession, base: str, table_path: str, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the hourly load per region into ``table_path``; returns the ``StreamingQuery``.
+
+    ``table_path/closed`` gets every region-hour once, when no row for it can arrive any more.
+    """
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        newest = _write_batch(batch, f"{table_path}/scrapes", batch_id).agg(F.max("scraped_at")).scalar()
+        known = _batches(session, f"{table_path}/scrapes", f"{SCRAPE}, batch_id long").where(F.col("batch_id") <= batch_id)
+        closed = _batches(session, f"{table_path}/closed", f"{HOUR}, batch_id long").where(F.col("batch_id") < batch_id)
+        over = F.col("hour_start") + F.expr("interval 1 hour") <= newest - F.expr(f"interval {LATE}")
+        _write_batch(hourly_load(_after_closed(known, closed).where(over)), f"{table_path}/closed", batch_id)
+
+    feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
+    scrapes = feed.dropDuplicates(["outage_id", "scraped_at"]).select(
+        F.lower(F.trim("regionName")).alias("region"), F.date_trunc("hour", "scraped_at").alias("hour_start"),
+        "scraped_at", "outage_id", "est_cust_affected")
+    return _start(scrapes, fold, checkpoint, available_now)
+
+
+def region_hours(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current load of every region-hour: closed hours as stored, later ones from their scrapes so far."""
+    closed = _batches(spark, f"{table_path}/closed", HOUR)
+    scrapes = _batches(spark, f"{table_path}/scrapes", SCRAPE)
+    return closed.unionByName(hourly_load(_after_closed(scrapes, closed)))
+
+
+def snapshot_region_hourly_load(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the hourly load over what has landed and return every region-hour.
+
+    With ``out_dir`` the tables and the checkpoint stay there, and the next run goes on from them.
+    """
+    out = out_dir or scratch_path(spark, "snapshot_region_hourly_load")
+    start_region_hourly(spark, base, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return region_hours(spark, f"{out}/table")
