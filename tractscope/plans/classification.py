@@ -229,7 +229,7 @@ def knn_classify(spark: SparkSession, base: str, exact: bool = True) -> DataFram
     if votes is None:
         return test.select("GEOID", F.lit(None).cast("double").alias("vote_share"), F.lit(0).alias("predicted"))
     v = votes.where(F.col("k") == k).select(F.col("qid").alias("GEOID"), "vote_share", "predicted")
-    # A query that found no points in the probed cells (approximate mode) still gets a row.
+    # With fewer than k train points there is no vote, but still a row.
     return test.select("GEOID").join(v, "GEOID", "left").select(
         "GEOID", "vote_share", F.coalesce(F.col("predicted"), F.lit(0)).cast("int").alias("predicted"))
 
