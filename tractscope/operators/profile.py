@@ -2,8 +2,9 @@
 
 Wide tables are unpivoted to ``(variable, value)`` and aggregated by variable,
 so one job covers every column with map-side partial aggregation.  Quantiles
-use the skew-safe exact order statistics; pairwise correlations aggregate
-``regr_*`` moments per column pair.
+use Spark's exact ``percentile``, which keeps a column's distinct values in one
+task: profile tables with one row per tract this way, and the values of single events with
+``quantiles.exact_quantiles``.  Pairwise correlations aggregate ``regr_*`` moments per column pair.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractscope.functions.distributions import t_p_value
-from tractscope.operators.quantiles import exact_quantiles, order_statistics
 
 
 def to_long(df: DataFrame, columns: list[str], ids: list[str] | None = None) -> DataFrame:
@@ -27,33 +27,23 @@ def to_long(df: DataFrame, columns: list[str], ids: list[str] | None = None) ->
 
 def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """min, q1, median, mean, q3, max and NULL count per column (linear-interpolation quartiles)."""
-    long = to_long(df, columns)
-    basic = long.groupBy("variable").agg(
+    stats = to_long(df, columns).groupBy("variable").agg(
         F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"),
-        F.count_if(F.col("value").isNull()).alias("n_null"))
-    q = exact_quantiles(long.withColumnRenamed("variable", "_var"), ["_var"], ["value"], [0.25, 0.5, 0.75])
-    qw = q.groupBy(F.col("_var").alias("variable")).agg(
-        *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(n) for p, n in
-          [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]])
-    return basic.join(qw, "variable", "left").select("variable", "min", "q1", "median", "mean", "q3", "max", "n_null")
+        F.count_if(F.col("value").isNull()).alias("n_null"), F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
+    return stats.select("variable", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean",
+                        F.col("q")[2].alias("q3"), "max", "n_null")
 
 
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long ``(variable, stat, value)``: completeness, mean, sd and p0..p100 per numeric column."""
-    long = to_long(df, columns)
-    basic = long.groupBy("variable").agg(
+    percents = [0, 25, 50, 75, 100]
+    stats = to_long(df, columns).groupBy("variable").agg(
         F.count_if(F.col("value").isNull()).cast("double").alias("n_missing"),
         (F.count("value") / F.count(F.lit(1))).alias("complete_rate"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    q = exact_quantiles(long.withColumnRenamed("variable", "_var"), ["_var"], ["value"], [0.0, 0.25, 0.5, 0.75, 1.0])
-    names = {0.0: "p0", 0.25: "p25", 0.5: "p50", 0.75: "p75", 1.0: "p100"}
-    qlong = q.select(F.col("_var").alias("variable"),
-                     F.element_at(F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))]),
-                                  F.col("q")).alias("stat"), "value")
-    grid = basic.select("variable", F.explode(F.array(*[F.lit(n) for n in names.values()])).alias("stat"))
-    qlong = grid.join(qlong, ["variable", "stat"], "left")  # a column of nulls has no quantiles, but keeps its rows
-    blong = basic.unpivot(["variable"], ["n_missing", "complete_rate", "mean", "sd"], "stat", "value")
-    return blong.unionByName(qlong)
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.percentile("value", [p / 100 for p in percents]).alias("q"))
+    stats = stats.withColumns({f"p{p}": F.col("q")[i] for i, p in enumerate(percents)})
+    return stats.unpivot(["variable"], ["n_missing", "complete_rate", "mean", "sd", *[f"p{p}" for p in percents]], "stat", "value")
 
 
 def text_profile(df: DataFrame, column: str) -> DataFrame:
@@ -139,16 +129,13 @@ def kernel_density(df: DataFrame, columns: list[str], points: int = 512) -> Data
     long = to_long(df, columns).where(F.col("value").isNotNull())
     basic = long.groupBy("variable").agg(
         F.count("value").alias("n"), F.stddev_samp("value").alias("s"), F.min("value").alias("lo"),
-        F.max("value").alias("hi"), F.max(F.abs("value")).alias("absv"))
-    q = exact_quantiles(long.withColumnRenamed("variable", "_var"), ["_var"], ["value"], [0.25, 0.75])
-    iqr = q.groupBy(F.col("_var").alias("variable")).agg(
-        (F.max(F.when(F.col("q") == 0.75, F.col("value"))) - F.max(F.when(F.col("q") == 0.25, F.col("value"))))
-        .alias("iqr"))
+        F.max("value").alias("hi"), F.max(F.abs("value")).alias("absv"),
+        (F.percentile("value", 0.75) - F.percentile("value", 0.25)).alias("iqr"))
     lo = F.least(F.col("s"), F.col("iqr") / F.lit(1.34))
     # A constant column has s = 0 and every value equal, so |first value| is |any value|.
     bw = (F.when(lo > 0, lo).when(F.col("s") > 0, F.col("s")).when(F.col("absv") > 0, F.col("absv"))
           .otherwise(F.lit(1.0)))
-    params = (basic.join(iqr, "variable").where(F.col("n") >= 2)
+    params = (basic.where(F.col("n") >= 2)
               .withColumn("h", F.lit(0.9) * bw * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
               .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(points - 1))
               .select("variable", "n", "h", "lo", "step"))
@@ -173,39 +160,42 @@ def kernel_density(df: DataFrame, columns: list[str], points: int = 512) -> Data
 def loess(df: DataFrame, y: str, columns: list[str], points: int = 80, span: float = 0.75) -> DataFrame:
     """Local quadratic fit of ``y`` on each column at ``points`` grid values (tricube weights).
 
-    The neighbourhood radius at each grid value is the exact ``floor(span n)``-th
-    smallest distance, found by the skew-safe order statistic; the weighted
-    moments are then summed per (column, grid point) and the 3 x 3 normal
-    equations solved in column expressions.
+    The neighbourhood radius at a grid value is the ``floor(span n)``-th smallest distance.  Among
+    sorted values the nearest ones form a run, so the radius is the least reach of any run of that length.
+    Each distinct value then adds its weighted moments to every grid point, summed map-side,
+    and the 3 x 3 normal equations are solved in column expressions.  A column's sorted values sit in one row,
+    so the table should have one row per tract, not per event.
     """
     base = to_long(df.withColumn("_y", F.col(y).cast("double")), columns, ["_y"]) \
         .where(F.col("value").isNotNull() & F.col("_y").isNotNull())
-    st = base.groupBy("variable").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"),
-                                      F.max("value").alias("hi"))
-    st = st.where((F.col("n") >= 4) & (F.col("hi") > F.col("lo"))).withColumn(
-        "step", (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    pts = base.join(F.broadcast(st), "variable").withColumn("i", grid) \
-        .withColumn("g", F.col("lo") + F.col("i") * F.col("step")).withColumn("u", F.col("value") - F.col("g"))
-    dist = pts.select("variable", "i", F.abs("u").alias("v"))
-    d = order_statistics(dist, ["variable", "i"], [("d", span, lambda m: F.floor(F.lit(span) * m))])
-    d = d.select("variable", "i", F.col("value").alias("d"))
+    values = base.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("c"), F.sum("_y").alias("sy"))
+    st = (base.groupBy("variable").agg(F.sort_array(F.collect_list("value")).alias("v"))
+          .select("variable", "v", F.size("v").alias("n"), F.array_min("v").alias("lo"), F.array_max("v").alias("hi"))
+          .where((F.col("n") >= 4) & (F.col("hi") > F.col("lo"))).withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(points - 1)))
+    near = F.floor(F.lit(span) * F.col("n")).cast("int")
+    st = st.withColumn("runs", F.arrays_zip(F.slice("v", F.lit(1), F.col("n") - near + 1).alias("first"),
+                                            F.slice("v", near, F.col("n") - near + 1).alias("last")))
+
+    def radius(i: Column) -> Column:
+        g = F.col("lo") + i * F.col("step")
+        return F.struct(i.alias("i"), g.alias("g"), F.array_min(F.transform(
+            "runs", lambda r: F.greatest(g - r["first"], r["last"] - g))).alias("d"))
+
+    grid = st.select("variable", F.inline(F.transform(F.sequence(F.lit(0), F.lit(points - 1)), radius)))
+    u = F.col("value") - F.col("g")
     w = F.when(F.abs("u") < F.col("d"), F.pow(F.lit(1.0) - F.pow(F.abs("u") / F.col("d"), 3), 3)).otherwise(F.lit(0.0))
-    wt = pts.join(d, ["variable", "i"]).withColumn("w", w)
-    mom = wt.groupBy("variable", "i").agg(
-        *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("_y") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)],
-        F.first("d").alias("d"), F.count_distinct(F.when(F.col("w") > 0, F.col("u"))).alias("nw"))
+    mom = (values.join(F.broadcast(grid), "variable").withColumn("u", u).withColumn("w", w)  # columns x points rows
+           .groupBy("variable", "i").agg(
+               *[F.sum(F.col("w") * F.col("c") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],
+               *[F.sum(F.col("w") * F.col("sy") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)],
+               F.count_if(F.col("w") > 0).alias("nw"), F.first("g").alias("x"), F.first("d").alias("d")))
     s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
     t0, t1, t2 = (F.col(f"t{k}") for k in range(3))
     det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
     num = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
     # Three distinct abscissae with positive weight make the quadratic fit unique.
     ok = (F.col("d") > 0) & (F.col("nw") >= 3) & (det != 0)
-    fit = F.when(ok, num / det)
-    out = st.withColumn("i", grid).join(mom, ["variable", "i"], "left")
-    return out.select("variable", F.col("i").cast("int").alias("i"),
-                      (F.col("lo") + F.col("i") * F.col("step")).alias("x"), fit.alias("fit"))
+    return mom.select("variable", F.col("i").cast("int").alias("i"), "x", F.when(ok, num / det).alias("fit"))
 
 
 def standardize_long(df: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractscope.models.smooth import spline_trends
 from tractscope.operators import profile as P
 from tractscope.plans.flagship import COVARIATES, NUMERIC_COLUMNS, OUTCOMES, REGRESSION_COVARIATES, frame, train_rows
 
@@ -154,20 +155,13 @@ def pair_grid(spark: SparkSession, base: str, top: int = 10, bins: int = 10) ->
 
 def smooth_trends(spark: SparkSession, base: str, points: int = 50) -> DataFrame:
     """Cubic regression-spline trend of median duration on each feature-family variable, with a 95% band."""
-    from tractscope.models.smooth import spline_trends
-    from tractscope.operators.quantiles import exact_quantiles
     cols = [c for fam in FAMILIES.values() for c in fam]
     t = train_rows(spark, base).withColumn("y", F.col("median_outage_duration_hr"))
     long = P.to_long(t, cols, ["y"]).where(F.col("value").isNotNull() & F.col("y").isNotNull())
-    q = exact_quantiles(long.withColumnRenamed("variable", "_var"), ["_var"], ["value"], [0.0, 0.25, 0.5, 0.75, 1.0])
-    qs: dict = {}
-    for r in q.collect():
-        qs.setdefault(r["_var"], {})[r["q"]] = r["value"]
+    quartiles = long.groupBy("variable").agg(F.percentile("value", [0.0, 0.25, 0.5, 0.75, 1.0]).alias("q"))
     params = {}
-    for v, d in qs.items():
-        lo, hi = d.get(0.0), d.get(1.0)
-        knots = sorted({d[p] for p in (0.25, 0.5, 0.75) if p in d and lo < d[p] < hi}) if lo is not None else []
-        params[v] = (lo, hi, knots)
+    for v, (lo, *inner, hi) in quartiles.collect():
+        params[v] = (lo, hi, sorted({k for k in inner if lo < k < hi}))
     rows = spline_trends(long, params, points)
     fam = {c: f for f, cs in FAMILIES.items() for c in cs}
     rows = [(fam[v], v, i, x, f, lo, hi) for v, i, x, f, lo, hi in rows]
