@@ -9,7 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tractscope.functions.distributions import t_two_sided
-from tractscope.models.knn import knn_votes
+from tractscope.models.knn import knn_votes, votes_at
 from tractscope.models import linear as L
 from tractscope.models.design import Design
 from tractscope.models.linalg import independent_columns
@@ -95,5 +95,5 @@ def test_neighbours_reach_far_queries(spark, exact):
     points = [(float(i % 10), float(i // 10), 1) for i in range(100)]
     refs = spark.createDataFrame(points, "a double, b double, label int")
     queries = spark.createDataFrame([("near", 4.2, 4.1), ("far", 60.0, -45.0)], "qid string, a double, b double")
-    votes = knn_votes(queries, refs, ["a", "b"], 5, exact=exact).where("k = 5").collect()
+    votes = votes_at(knn_votes(queries, refs, ["a", "b"], 5, exact=exact), 5).collect()
     assert {r.qid: r.predicted for r in votes} == {"near": 1, "far": 1}

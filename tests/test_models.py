@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tractscope.models import linear as L
 from tractscope.models import logistic as LG
 from tractscope.models.design import Design, all_pairs
-from tractscope.models.knn import knn_votes
+from tractscope.models.knn import candidate_pairs, knn_votes, reference_leaves, votes_at
 from tractscope.operators.ordering import global_rank, rank_within
-from tractscope.plans.classification import auc_table, metric_rows
+from tractscope.plans.classification import accuracy_by_k, auc_table, metric_rows
 
 
 def _frame(spark, n=120, seed=7, fold_k=None):
@@ -127,7 +127,8 @@ def test_knn_votes_match_brute_force_with_ties(spark):
     qdf = spark.createDataFrame([(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(qs)],
                                 "qid long, pc1 double, pc2 double, pc3 double")
     got = {(r.qid, r.k): (r.neighbours, r.votes) for r in
-           knn_votes(qdf, refs, ["pc1", "pc2", "pc3"], 12, grid_dims=2).collect()}
+           votes_at(knn_votes(qdf, refs, ["pc1", "pc2", "pc3"], 12).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(12)))),
+                    F.col("k")).collect()}
     for i, q in enumerate(qs):
         d2 = ((pts - q) ** 2).sum(1)
         order = np.sort(d2)
@@ -136,6 +137,35 @@ def test_knn_votes_match_brute_force_with_ties(spark):
             assert got[(i, k)] == (int(within.sum()), int(labels[within].sum()))
 
 
+def test_neighbour_search_looks_at_few_points(spark):
+    """Of 4,000 points in seven dimensions, three of them wide, a query meets a small part, and never its own group."""
+    rng = np.random.default_rng(4)
+    pts = rng.normal(size=(4000, 7)) * [9, 6, 4, 0.5, 0.3, 0.2, 0.1]
+    dims = [f"pc{i}" for i in range(1, 8)]
+    refs = spark.createDataFrame([(*map(float, p), i % 2, i % 10, i) for i, p in enumerate(pts)],
+                                 ", ".join(f"{d} double" for d in dims) + ", label int, fold int, qid int")
+    leaves = reference_leaves(refs, dims, 10, "fold", "label")
+    assert leaves.groupBy("leaf").agg(F.sum("w").alias("w")).agg(F.max("w")).first()[0] <= 10
+    pairs = candidate_pairs(refs, leaves, dims, 10, "qid", "fold", True)
+    assert pairs.where("_qg = _rg").isEmpty() and pairs.count() < 0.1 * 4000 ** 2
+
+
+def test_accuracy_by_k_matches_counting(spark):
+    rng = np.random.default_rng(8)
+    pts, labels, fold = rng.normal(size=(90, 2)), rng.integers(0, 2, 90), np.arange(90) % 3
+    df = spark.createDataFrame([(i, float(a), float(b), int(l), int(f)) for i, ((a, b), l, f) in enumerate(zip(pts, labels, fold))],
+                               "qid int, a double, b double, label int, fold int")
+    votes = knn_votes(df, df, ["a", "b"], 9, qgroup="fold", rgroup="fold").join(df.selectExpr("qid", "fold", "label AS observed"), "qid")
+    got = {r.k: r.accuracy for r in accuracy_by_k(votes, 9).collect()}
+    for k in range(1, 10):
+        right = []
+        for i in range(90):
+            others = np.flatnonzero(fold != fold[i])
+            nearest = others[np.argsort(((pts[others] - pts[i]) ** 2).sum(1))[:k]]
+            right.append((labels[nearest].mean() > 0.5) == labels[i])
+        assert got[k] == pytest.approx(np.mean(right))  # the folds are equally large
+
+
 def test_auc_example_and_metrics(spark):
     scores = spark.createDataFrame([("m", 0, 0.1), ("m", 0, 0.5), ("m", 1, 0.5), ("m", 1, 0.9)],
                                    "model string, observed int, score double")

@@ -12,12 +12,12 @@ import warnings
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractscope.models import logistic as LG
 from tractscope.models.design import INTERCEPT, Design
-from tractscope.models.knn import knn_votes
+from tractscope.models.knn import knn_votes, votes_at
 from tractscope.models.linalg import grouped_r, independent_columns
 from tractscope.models.pca import components_from_r, score_columns
 from tractscope.operators.ordering import running_sums
@@ -181,20 +181,39 @@ def chosen_k(spark: SparkSession, base: str) -> int:
     return int(rows[0]["k"])
 
 
+def accuracy_by_k(votes: DataFrame, k_max: int) -> DataFrame:
+    """Mean over folds of the accuracy at each ``k``, from ``levels``, ``observed`` and ``fold`` of each row.
+
+    Each row only tells where its prediction turns right or wrong as ``k`` grows; sums of these turns give every ``k``.
+    """
+    def right(level):
+        return ((level["votes"] * 2 > level["upto"]).cast("int") == F.col("observed")).cast("int")
+
+    def turn(level, i):
+        before = F.get("levels", i - 1)
+        return F.struct((F.coalesce(before["upto"], F.lit(0)) + 1).cast("int").alias("k"),
+                        (right(level) - F.coalesce(right(before), F.lit(0))).alias("turn"))
+
+    turns = (votes.select("fold", F.inline(F.filter(F.transform("levels", turn), lambda t: t["turn"] != 0)))
+             .groupBy("fold", "k").agg(F.sum("turn").alias("turn")))
+    every = votes.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(k_max))))
+    so_far = F.sum(F.coalesce("turn", F.lit(0))).over(Window.partitionBy("fold").orderBy("k"))
+    return (every.join(turns, ["fold", "k"], "left").select("k", (so_far / F.col("n")).alias("acc"))
+            .groupBy("k").agg(F.avg("acc").alias("accuracy")))
+
+
 def cv_select_k(spark: SparkSession, base: str) -> DataFrame:
     """Ten-fold cross-validated accuracy for each neighbour count; the best (smallest on ties) is chosen."""
-    path, _ = cv_votes(spark, base)
-    v = spark.read.parquet(path)
-    per_fold = v.groupBy("k", "fold").agg(F.avg((F.col("predicted") == F.col("observed")).cast("double")).alias("acc"))
-    acc = per_fold.groupBy("k").agg(F.avg("acc").alias("accuracy"))
+    path, k_max = cv_votes(spark, base)
+    acc = accuracy_by_k(spark.read.parquet(path), k_max)
     best = acc.select(F.max(F.round("accuracy", 12))).scalar()
     first = acc.where(F.round("accuracy", 12) == best).select(F.min("k")).scalar()
-    return acc.select(F.col("k").cast("int").alias("k"), "accuracy", (F.col("k") == first).alias("chosen"))
+    return acc.select("k", "accuracy", (F.col("k") == first).alias("chosen"))
 
 
 def oof_predictions(spark: SparkSession, base: str) -> DataFrame:
     path, _ = cv_votes(spark, base)
-    return spark.read.parquet(path).where(F.col("k") == chosen_k(spark, base))
+    return votes_at(spark.read.parquet(path), chosen_k(spark, base))
 
 
 def cv_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -226,16 +245,14 @@ def knn_classify(spark: SparkSession, base: str, exact: bool = True) -> DataFram
     test = projected(spark, base, "test")
     k = chosen_k(spark, base)
     votes = knn_votes(test.withColumnRenamed("GEOID", "qid"), train, _pcs(train), k, qid="qid", exact=exact)
-    if votes is None:
-        return test.select("GEOID", F.lit(None).cast("double").alias("vote_share"), F.lit(0).alias("predicted"))
-    v = votes.where(F.col("k") == k).select(F.col("qid").alias("GEOID"), "vote_share", "predicted")
+    v = votes_at(votes, k).select(F.col("qid").alias("GEOID"), "vote_share", "predicted")
     # With fewer than k train points there is no vote, but still a row.
     return test.select("GEOID").join(v, "GEOID", "left").select(
         "GEOID", "vote_share", F.coalesce(F.col("predicted"), F.lit(0)).cast("int").alias("predicted"))
 
 
 def approx_knn_classify(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate neighbour classification: only the nearest grid cells are searched."""
+    """Approximate neighbour classification: only the nearest leaves are searched."""
     return knn_classify(spark, base, exact=False).select("GEOID", "predicted")
 
 
@@ -248,8 +265,8 @@ def holdout_classification(spark: SparkSession, base: str) -> DataFrame:
         projected(spark, base, "test").select("GEOID", F.col("label").alias("observed")), "GEOID")
     train = projected(spark, base, "train")
     tv = knn_votes(train.withColumnRenamed("GEOID", "qid"), train, _pcs(train), k, qid="qid")
-    train_pred = tv.where(F.col("k") == k).join(train.select(F.col("GEOID").alias("qid"),
-                                                             F.col("label").alias("observed")), "qid")
+    train_pred = votes_at(tv, k).join(train.select(F.col("GEOID").alias("qid"),
+                                                   F.col("label").alias("observed")), "qid")
     rows = []
     for split, pred in [("train", train_pred), ("test", test_pred)]:
         cells = _cells(confusion_cells(pred))
