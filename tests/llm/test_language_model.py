@@ -60,6 +60,19 @@ def test_scores_match_plain_counts(spark, monkeypatch, share):
         assert math.isclose(r["score"], slow_score(texts[r["doc_id"]], training), rel_tol=1e-4)
 
 
+def test_contexts_seen_once_count_in_a_large_corpus(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [sentence(rng, 700) for _ in range(60)] + ["a quick brown fox jumps", "the quick brown fox hums", "quick brown qualms"]
+    want = [slow_score(t, texts[:-2]) for t in texts[-3:]]
+    assert sum(map(len, texts)) > 200_000
+    for share in (None, 2_000):
+        if share:  # most runs are looked up by the join then
+            monkeypatch.setattr(language_model, "RUN_SHARE", share)
+            monkeypatch.setattr(language_model, "STEP_RUNS", 50)
+        got = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), F.col("doc_id") < len(texts) - 2).collect()}
+        assert all(math.isclose(got[len(texts) - 3 + i], w, rel_tol=1e-6) for i, w in enumerate(want))
+
+
 def test_no_training_rows_and_empty_tables(spark):
     docs = documents(spark, ["ab"])
     row = score_texts(docs, F.lit(False)).first()
