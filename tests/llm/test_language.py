@@ -55,6 +55,18 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert kept.columns == odd.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
 
 
+def test_languages_with_hardly_any_sample_take_no_other_texts(spark):
+    rng = random.Random(4)
+    texts = [speech(rng, lang, 40) for lang in ("aa", "bb", "cc") for _ in range(20)]
+    langs = [lang for lang in ("aa", "bb", "cc") for _ in range(20)]
+    rows = list(zip(range(62), ["", "qx", *texts], ["a0", "zz", *langs]))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language_samples(df.where("doc_id % 2 = 0 or doc_id < 2"))
+    assert set(samples) == {"a0", "zz", "aa", "bb", "cc"}
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(df, samples).collect()}
+    assert [got[i + 2] for i in range(60)] == langs and got[1] == "zz"
+
+
 def test_nothing_to_learn_from(spark):
     df = documents(spark, ["some text"]).withColumn("lang", F.lit(None).cast("string"))
     assert language_samples(df) == {}

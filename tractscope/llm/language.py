@@ -4,7 +4,8 @@ A suffix automaton per language accepts every substring of that language's
 sample.  A text is parsed into the longest phrases that the automaton
 accepts, one after another; the more alike text and sample are, the fewer
 phrases it takes.  Phrases times the bits that point into the sample, per
-letter, estimate the cross entropy; the lowest wins.
+letter, estimate the cross entropy; the lowest wins.  A letter that a sample lacks costs
+the same in every language, so a language with hardly any sample does not get cheap.
 
 The samples are bounded (``SAMPLE_ROWS`` excerpts of ``EXCERPT`` characters per
 language), so tasks get the text and build the automata themselves, once per Python worker.
@@ -26,6 +27,8 @@ from tractscope.llm.text import word_blocks
 SAMPLE_ROWS = 64
 EXCERPT = 512
 PIECE = 512
+#: A phrase costs no less than a letter written out.
+LETTER_BITS = 8
 UNKNOWN = "und"
 
 #: Lower-cases A-Z and blanks every other ASCII byte that is no letter.
@@ -86,7 +89,7 @@ def _automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndar
     codes = np.full(256, len(used), dtype=np.int32)  # bytes of no sample share a letter without transitions
     codes[used] = np.arange(len(used))
     tables = [suffix_automaton(codes[np.frombuffer(t, dtype=np.uint8)].astype(np.uint8).tobytes(), len(used) + 1) for t in texts]
-    return codes, tables, np.log2([max(len(t), 2) for t in texts])
+    return codes, tables, np.log2([max(len(t), 1 << LETTER_BITS) for t in texts])
 
 
 def phrase_counts(data: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -113,13 +116,23 @@ def phrase_counts(data: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.n
     return np.bincount(text, weights=count, minlength=len(ends))
 
 
+def phrase_costs(letters: np.ndarray, ends: np.ndarray, tables: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
+    """Bits that each text of a block takes in each language."""
+    begins, cost = np.concatenate(([0], ends[:-1])), []
+    for table, b in zip(tables, bits):
+        # the phrase that a text opens with and those that end in a letter without match cost the same everywhere
+        fixed = 1 + np.add.reduceat((table[0] == 0)[letters].astype(np.int64), begins)
+        cost.append(fixed * bits.max() + (phrase_counts(letters, ends, table) - fixed) * b)
+    return np.array(cost)
+
+
 def predict(texts: pa.Array, samples: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
     """Index of each text's language in ``samples`` and a score: how far the second language is behind, 0 to 1."""
     codes, tables, bits = _automata(tuple(samples.items()))
     best, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
     for first, last, data, ends in word_blocks(texts, LETTER_TABLE):
         letters = codes[np.frombuffer(data, dtype=np.uint8)]
-        cost = np.array([phrase_counts(letters, ends, t) * b for t, b in zip(tables, bits)])
+        cost = phrase_costs(letters, ends, tables, bits)
         ranked = np.sort(cost, axis=0)
         best[first:last] = cost.argmin(axis=0)
         score[first:last] = 1 - ranked[0] / ranked[1] if len(cost) > 1 else 1.0
