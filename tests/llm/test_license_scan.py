@@ -36,5 +36,19 @@ def test_phrases_match_word_search_and_notices_allow_edits(spark):
     assert got[7]["score"] == 1 and 0.8 <= got[8]["score"] < 1 and got[0]["score"] == 0
 
 
+def test_notices_with_several_edits_or_in_a_row(spark):
+    mit = dict(NOTICES)["mit"].split()
+    edited = list(mit)
+    for at in (120, 80, 40):
+        edited[at:at] = ["three", "more", "words"]
+    short = next((label, text) for label, text in NOTICES if text.lower().startswith("all rights reserved"))
+    texts = [" ".join(edited), " ".join([*edited, *edited, *mit]), " ".join([short[1]] * 5), " ".join(mit[:len(mit) // 2] * 3)]
+    got = {r["doc_id"]: r for r in scan_licenses(documents(spark, texts)).collect()}
+    assert got[0]["labels"] == "mit" and 0.8 <= got[0]["score"] < 1
+    assert got[1]["labels"] == "mit" and got[1]["score"] == 1
+    assert got[2]["labels"] == short[0] and got[2]["score"] == 1
+    assert got[3]["labels"] == ""
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0

@@ -3,15 +3,15 @@
 Every run of ``GRAM_WORDS`` words of a text is hashed and joined to the places
 where the licence wordings have the same run.  Text place minus wording place
 is the match's diagonal: an exact copy puts all its votes on one, an edited copy
-on a few neighbouring ones.  Neighbours are merged, and a span counts if
-its length and its share of the wording's runs hold.
+on a few near ones.  Votes are counted in overlapping bands of diagonals, as wide as the edits that
+``MIN_SHARE`` permits can shift a copy, so each copy lies whole in a band and no band holds two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractscope.llm.license_texts import NOTICES, PHRASES
@@ -20,7 +20,7 @@ from tractscope.llm.text import ALNUM_WORD, lower_ascii, stored, text_key
 GRAM_WORDS = 3
 #: Share of a notice's word runs that a span must hold.
 MIN_SHARE = 0.8
-#: Words that an edit may insert or drop before a match counts as another one.
+#: Words by which each permitted edit may shift the rest of a notice.
 MAX_SHIFT = 3
 #: Wording places that are sent to every task at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -48,7 +48,7 @@ def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = tuple(PH
     """Licence wordings found in each distinct text: ``text_key``, ``label``, ``phrase``, ``begin``, ``end``, ``share``.
 
     ``begin`` and ``end`` count words from 0.  A phrase must stand word for word, a notice
-    with at least ``MIN_SHARE`` of its runs.  Wordings have ``GRAM_WORDS`` words or more.
+    with at least ``MIN_SHARE`` of its runs; it may be found in two overlapping bands.  Wordings have ``GRAM_WORDS`` words or more.
     Null and empty texts have no spans.
     """
     wordings = stored(wording_table(docs.sparkSession, phrases, notices), "license-wordings")
@@ -56,21 +56,18 @@ def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = tuple(PH
         wordings = F.broadcast(wordings)
     places = (docs.select(text_key(F.col(text_col)).alias("text_key"), F.posexplode(_grams(F.col(text_col))).alias("pos", "g"))
               .select("text_key", "pos", F.col("g.word").alias("word"), F.col("g.hash").alias("gram")))
+    # an edit inside a notice breaks GRAM_WORDS - 1 runs or more
+    edits = F.floor((F.floor(F.col("runs") * (1 - MIN_SHARE) + 1e-9)) / (GRAM_WORDS - 1))
+    step = F.when(F.col("phrase"), 1).otherwise(edits * MAX_SHIFT + 1)
+    band = F.floor((F.col("pos") - F.col("at")) / step)
     votes = (places.join(wordings, "gram").where(F.col("word") == F.col("first"))
-             .select("text_key", "wording", "label", "phrase", "runs", "at", (F.col("pos") - F.col("at")).alias("diagonal")).distinct())
-    per = votes.groupBy("text_key", "wording", "label", "phrase", "runs", "diagonal").agg(
-        F.count("*").alias("n"), F.min("at").alias("low"), F.max("at").alias("high"))
-    order = Window.partitionBy("text_key", "wording").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True)) | F.col("phrase")
-    merged = (per.withColumn("_new", apart.cast("int"))
-              .withColumn("_span", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("text_key", "wording", "label", "phrase", "runs", "_span")
-              .agg(F.sum("n").alias("n"), F.min(F.col("diagonal") + F.col("low")).alias("begin"),
-                   F.max(F.col("diagonal") + F.col("high") + GRAM_WORDS).alias("end")))
-    share = F.least(F.lit(1.0), F.col("n") / F.col("runs"))
-    long = F.col("end") - F.col("begin") <= F.col("runs") + GRAM_WORDS - 1 + MAX_SHIFT * 2
-    return (merged.withColumn("share", share)
-            .where(F.when(F.col("phrase"), F.col("n") == F.col("runs")).otherwise((F.col("share") >= MIN_SHARE) & long))
+             .select("text_key", "wording", "label", "phrase", "runs", "at", "pos",
+                     F.explode(F.when(step > 1, F.array(band - 1, band)).otherwise(F.array(band))).alias("band")))
+    which = ["text_key", "wording", "label", "phrase", "runs", "band"]
+    merged = (votes.groupBy(*which, "at").agg(F.min("pos").alias("pos"))
+              .groupBy(*which).agg(F.count("*").alias("n"), F.min("pos").alias("begin"), (F.max("pos") + GRAM_WORDS).alias("end")))
+    return (merged.withColumn("share", F.col("n") / F.col("runs"))
+            .where(F.when(F.col("phrase"), F.col("n") == F.col("runs")).otherwise(F.col("share") >= MIN_SHARE))
             .select("text_key", "label", "phrase", "begin", "end", "share"))
 
 
