@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Long unbroken runs of token characters are candidates.  Most are no secrets but
+Candidates are long unbroken runs of token characters, keys with a known prefix, and
+whatever is assigned to a word such as password or token.  Most are no secrets but
 digests or identifiers, so a random forest, trained on labelled findings, judges
 each by its length, how often its characters change kind, how much of it is made of
 dictionary words, the path it was found under and the words beside it.
@@ -25,6 +26,14 @@ from tractscope.llm.text import stored
 #: 16 or more token characters, a digit among them.
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/\-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+#: Keys that their issuers mark by a prefix; they need no digit.
+PREFIXED = re.compile(r"(?<![A-Za-z0-9])(?:A[KS]IA|AIza|gh[oprsu]_|github_pat_|glpat-|[prs]k[-_]|xox[a-z]-|hf_|npm_|pypi-|SG\.|ya29\.|eyJ)[\w+/.\-]{7,}[\w+/\-]", re.ASCII)
+SIGN = re.compile(r"[:=]")
+#: A sign that assigns, and the value: quoted, or up to the next space, without closing punctuation.
+ASSIGNED = re.compile(r"""[:=][=>]?[ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|([^\s"'`]*[^\s"'`;,.)\]}>]))""")
+#: What stands before that sign if the value may be a secret, looked for in so many characters.
+NAMED = re.compile(r"""(?:pass|pwd|secret|token|key|credential|auth)[\w.\-]*["'`\])]*[ \t]*$""", re.IGNORECASE)
+NAME = 60
 WORD = re.compile(r"\w+")
 #: Words on either side that the forest sees, looked for in so many characters.
 BESIDE, AROUND = 3, 80
@@ -36,6 +45,16 @@ HASHED_WORDS = 64
 TREES, TREE_DEPTH = 40, 8
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order; one may lie in another."""
+    found = {m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])}
+    found.update(m.span() for m in PREFIXED.finditer(text))
+    for sign in SIGN.finditer(text):
+        if NAMED.search(text[max(0, sign.start() - NAME):sign.start()]) and (m := ASSIGNED.match(text, sign.start())):
+            found.add(m.span(m.lastindex))
+    return sorted(found)
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: ``id_col``, ``path``, ``start`` (in characters), ``candidate``, ``before`` and ``after`` (words).
 
@@ -45,13 +64,12 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for b in batches:
             row, start, found, before, after = [], [], [], [], []
             for i, text in enumerate(b.column(2).to_pylist()):
-                for m in CANDIDATE.finditer(text or ""):
-                    if DIGIT.search(m[0]):
-                        row.append(i)
-                        start.append(m.start())
-                        found.append(m[0])
-                        before.append(WORD.findall(text[max(0, m.start() - AROUND):m.start()].lower())[-BESIDE:])
-                        after.append(WORD.findall(text[m.end():m.end() + AROUND].lower())[:BESIDE])
+                for begin, end in candidate_spans(text or ""):
+                    row.append(i)
+                    start.append(begin)
+                    found.append(text[begin:end])
+                    before.append(WORD.findall(text[max(0, begin - AROUND):begin].lower())[-BESIDE:])
+                    after.append(WORD.findall(text[end:end + AROUND].lower())[:BESIDE])
             at, words = pa.array(row, pa.int64()), pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays([b.column(0).take(at), b.column(1).take(at), pa.array(start, pa.int64()), pa.array(found, pa.string()),
                                               pa.array(before, words), pa.array(after, words)], names=["_id", "path", "start", "candidate", "before", "after"])
