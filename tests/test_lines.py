@@ -104,6 +104,53 @@ def test_line_length_brute_force(spark):
         assert math.isclose(got[g], want[g], rel_tol=1e-9, abs_tol=1e-9), (g, got[g], want[g])
 
 
+SQUARE = [[(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)], [(1.0, 1.0), (2.0, 1.0), (2.0, 2.0), (1.0, 2.0), (1.0, 1.0)]]
+
+
+def _mercator(p):
+    return {"x": math.radians(p[0]) * R_MERC, "y": math.asinh(math.tan(math.radians(p[1]))) * R_MERC}
+
+
+def _clipped(spark, tmp_path, lines_in):
+    """Pieces of hand-made lines (id, owner, lon/lat paths) in one square tract with a hole."""
+    zones = [("06000000001", 1.0, [[{"x": x, "y": y} for x, y in r] for r in SQUARE])]
+    spark.createDataFrame(zones, "GEOID string, ALAND double, rings array<array<struct<x:double,y:double>>>") \
+        .write.parquet(f"{tmp_path}/tract_shapes")
+    rows = [(i, o, [[_mercator(p) for p in path] for path in paths] if paths is not None else None) for i, o, paths in lines_in]
+    spark.createDataFrame(rows, "line_id long, Owner string, paths array<array<struct<x:double,y:double>>>") \
+        .write.parquet(f"{tmp_path}/power_lines")
+    out = {}
+    for r in lines.clip_lines(spark, str(tmp_path)).orderBy("line_id", "piece").collect():
+        out.setdefault(r.line_id, []).append([(round(q.x, 6), round(q.y, 6)) for q in r.path])
+    return out
+
+
+def test_clipped_lines_are_unbroken_stretches_in_line_order(spark, tmp_path):
+    owner = "\tSierra Crest POWER\n"
+    got = _clipped(spark, tmp_path, [
+        (1, owner, [[(-1, 3), (3, 3), (3, 3), (3, 5), (3.5, 5), (3.5, 3)]]),         # leaves and comes back, one vertex twice
+        (2, owner, [[(0.5, 1.5), (3, 1.5)], [(3, 0.5), (3, -1)]]),                   # through the hole, then a second path
+        (3, owner, [[(2, 3), (4, 3.5), (2, 3.8)]]),                                  # touches the border from inside
+        (4, owner, [[(5, 3), (4, 3.5), (5, 3.8)]]),                                  # touches it from outside
+        (5, "another", [[(1, 3), (3, 3)]]), (6, None, [[(1, 3), (3, 3)]]), (7, owner, []), (8, owner, None)])
+    assert got[1] == [[(0, 3), (3, 3), (3, 4)], [(3.5, 4), (3.5, 3)]]
+    assert got[2] == [[(0.5, 1.5), (1, 1.5)], [(2, 1.5), (3, 1.5)], [(3, 0.5), (3, 0)]]
+    assert got[3] == [[(2, 3), (4, 3.5), (2, 3.8)]]
+    assert set(got) == {1, 2, 3}
+
+
+def test_clipped_lengths_add_up_to_the_length_per_tract(spark):
+    base = data_dir("sf0.01")
+    want = {r.GEOID: r.line_km for r in lines.line_length_by_tract(spark, base).collect() if r.line_km > 0}
+    got = {}
+    for r in lines.clip_lines(spark, base).collect():
+        got[r.GEOID] = got.get(r.GEOID, 0.0) + r.length_km
+        along = sum(_hav((a.x, a.y), (b.x, b.y)) for a, b in zip(r.path, r.path[1:])) / 1000
+        assert math.isclose(along, r.length_km, rel_tol=1e-9)
+        assert all(a != b for a, b in zip(r.path, r.path[1:]))
+    assert set(got) == set(want) and all(math.isclose(got[g], want[g], rel_tol=1e-9) for g in want)
+
+
 def test_area_event_lines_joins_lengths_to_every_flagship_row(spark):
     from tractscope.plans.flagship import area_event_table_job
     base = data_dir("sf0.01")

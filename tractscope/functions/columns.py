@@ -39,6 +39,11 @@ def strip_pattern(c: Column | str, pattern: str, first_only: bool = False) -> Co
     return F.regexp_replace(col_(c), pattern, "")
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without outer white space; unlike ``trim`` this includes tabs and line breaks."""
+    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+
+
 def bracket_upper_bound(label: Column | str, open_top: float = 500000.0) -> Column:
     """Upper dollar bound of an income-bracket label.
 

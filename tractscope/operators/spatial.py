@@ -267,6 +267,21 @@ def crossing_params_sql(rings: str) -> str:
     return f"array_sort(array_distinct(concat(array(0D), {ts}, array(1D))))"
 
 
+def inside_stretches_sql(ts: str, rings: str) -> str:
+    """SQL: the longest stretches ``{t0, t1}`` of the segment inside the rings, given its crossing parameters ``ts``.
+
+    Neighbouring parts that are both inside count as one: the segment only touched the border between them.
+    """
+    mid = f"({ts}[k] + {ts}[k + 1]) / 2"
+    inside = inside_sql(f"(ax + {mid} * (bx - ax))", f"(ay + {mid} * (by - ay))", rings)
+    grown = (f"CASE WHEN NOT {inside} THEN acc "
+             f"WHEN size(acc) > 0 AND element_at(acc, -1).t1 = {ts}[k] "
+             f"THEN concat(slice(acc, 1, size(acc) - 1), array(struct(element_at(acc, -1).t0 AS t0, {ts}[k + 1] AS t1))) "
+             f"ELSE concat(acc, array(struct({ts}[k] AS t0, {ts}[k + 1] AS t1))) END")
+    return (f"aggregate(sequence(0, size({ts}) - 2), CAST(array() AS array<struct<t0: double, t1: double>>), "
+            f"(acc, k) -> {grown})")
+
+
 def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres between two lon/lat points on a sphere."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

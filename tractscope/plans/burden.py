@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractscope.functions.columns import trimmed
 from tractscope.operators.events import linked_events
 from tractscope.operators.outages import clean_extract
 from tractscope.operators.quantiles import grouped_medians
@@ -78,7 +79,7 @@ def restoration_estimate_error(spark: SparkSession, base: str) -> DataFrame:
                 .dropDuplicates(["outage_id", "scraped_at"]).join(ended, "outage_id"))
     micros = lambda later, earlier: F.unix_micros(later) - F.unix_micros(earlier)
     errors = promised.select(
-        F.lower(F.regexp_replace("regionName", r"^\s+|\s+$", "")).alias("region"),
+        F.lower(trimmed("regionName")).alias("region"),
         F.floor(micros("scraped_at", "first_seen") / 3.6e9).alias("hours_out"),
         (micros("current_etor", "last_seen") / 3.6e9).alias("error"))
     errors = result_store(errors, scratch_path(spark, "restoration-errors"))

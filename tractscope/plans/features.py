@@ -11,61 +11,62 @@ from tractscope.session import scratch_path
 from tractscope.sources.files import csv_sink
 from tractscope.sources.tables import catalog_scan, census_count_scan, survey_scan, zone_scan
 
-#: FIPS code of the state under study.
+#: FIPS code of the state under study; the feature sets, the profile and all tables built on them cover this one
+#: (None: every state that has landed).
 DEFAULT_STATE = "06"
 URBAN_VARIABLES = ["P002001", "P002002", "P002005"]
 
 
-def _wide(spark: SparkSession, base: str, tables: list[str], state: str | None = None) -> DataFrame:
+def _wide(spark: SparkSession, base: str, tables: list[str], state: str | None) -> DataFrame:
     return S.widen_lines(survey_scan(spark, base, tables=tables, state=state), tables)
 
 
-def race_features(spark: SparkSession, base: str) -> DataFrame:
+def race_features(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Race and ethnicity shares, land area and population density per surveyed tract."""
-    wide = _wide(spark, base, ["B03002"])
+    wide = _wide(spark, base, ["B03002"], state)
     land = S.land_area_table(zone_scan(spark, base))
     df = wide.join(land, "GEOID", "left")
     return S.topic_frame(df, "B03002", S.race_columns(F.col("land_area_sq_km")))
 
 
-def income_features(spark: SparkSession, base: str) -> DataFrame:
+def income_features(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Household income shares in five bands relative to the county median income."""
-    wide = _wide(spark, base, ["B19001"])
-    county = S.county_benchmark(survey_scan(spark, base, geography="county", tables=["B06011"]))
+    wide = _wide(spark, base, ["B19001"], state)
+    county = S.county_benchmark(survey_scan(spark, base, geography="county", tables=["B06011"], state=state))
     bounds = S.bracket_bounds(catalog_scan(spark, base))
     df = S.with_county(wide, county)
     return S.topic_frame(df, "B19001", S.income_columns(bounds, F.col("ami")))
 
 
-def tenure_features(spark: SparkSession, base: str) -> DataFrame:
+def tenure_features(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Owner and renter shares of occupied housing per tract."""
-    return S.topic_frame(_wide(spark, base, ["B25003"]), "B25003", S.tenure_columns())
+    return S.topic_frame(_wide(spark, base, ["B25003"], state), "B25003", S.tenure_columns())
 
 
-def education_features(spark: SparkSession, base: str) -> DataFrame:
+def education_features(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Shares of adults 25+ by schooling level: college, high school, less than high school."""
     groups = S.education_groups(catalog_scan(spark, base))
-    return S.topic_frame(_wide(spark, base, ["B15003"]), "B15003", S.education_columns(groups))
+    return S.topic_frame(_wide(spark, base, ["B15003"], state), "B15003", S.education_columns(groups))
 
 
-def vacancy_features(spark: SparkSession, base: str) -> DataFrame:
+def vacancy_features(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Rental and owner vacancy rates from vacancy status and tenure counts."""
-    return S.topic_frame(_wide(spark, base, ["B25004", "B25003"]), "B25004", S.vacancy_columns())
+    return S.topic_frame(_wide(spark, base, ["B25004", "B25003"], state), "B25004", S.vacancy_columns())
 
 
-def urban_features(spark: SparkSession, base: str) -> DataFrame:
+def urban_features(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Urban and rural population shares per tract from decennial counts."""
-    wide = S.pivot_values(census_count_scan(spark, base), URBAN_VARIABLES)
+    wide = S.pivot_values(census_count_scan(spark, base, state=state), URBAN_VARIABLES)
     return wide.select("GEOID", *[c.alias(n) for n, c in S.urban_columns().items()])
 
 
-def area_profile(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+def area_profile(spark: SparkSession, base: str, state: str | None = DEFAULT_STATE) -> DataFrame:
     """The merged 25-column demographic profile, one row per tract with race lines."""
     tables = list(S.TABLE_LINES)
-    wide = _wide(spark, base, tables, state=state)
+    wide = _wide(spark, base, tables, state)
     county = S.county_benchmark(survey_scan(spark, base, geography="county", tables=["B06011"], state=state))
     catalog = catalog_scan(spark, base)
-    urban = S.pivot_values(census_count_scan(spark, base, variables=URBAN_VARIABLES), URBAN_VARIABLES)
+    urban = S.pivot_values(census_count_scan(spark, base, variables=URBAN_VARIABLES, state=state), URBAN_VARIABLES)
     land = S.land_area_table(zone_scan(spark, base))
     bounds, groups = S.catalog_lookups(catalog)
     return S.area_profile(wide, county, land, urban, bounds, groups)

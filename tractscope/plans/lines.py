@@ -1,19 +1,26 @@
-"""Power-line overlay jobs: which tracts a line passes through and line length per tract."""
+"""Power-line overlay jobs: which tracts a line passes through, its length and its clipped course in each, the line nearest an outage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractscope.functions.columns import trimmed
 from tractscope.operators import spatial as G
 from tractscope.sources.tables import line_scan, zone_scan
 
 DEFAULT_OWNER = "Sierra Crest Power"
+CLIPPED = "line_id long, GEOID string, piece int, path array<struct<x: double, y: double>>, length_km double"
+
+
+def owned_by(owner: str) -> F.Column:
+    """Whether a line's ``Owner`` is ``owner``, ignoring case and outer white space."""
+    return F.lower(trimmed("Owner")) == F.lower(trimmed(F.lit(owner)))
 
 
 def owner_segments(lines: DataFrame, owner: str) -> DataFrame:
-    """Segments (lon/lat) of one owner's lines; owner matched trimmed and case-insensitively."""
-    own = lines.where(F.lower(F.trim("Owner")) == owner.strip().lower())
+    """Segments (lon/lat) of one owner's lines."""
+    own = lines.where(owned_by(owner))
     own = own.withColumn("paths", G.mercator_to_lonlat(F.col("paths")))
     return G.line_segments(own, "line_id", "paths")
 
@@ -59,6 +66,48 @@ def line_length_by_tract(spark: SparkSession, base: str, owner: str = DEFAULT_OW
     return all_tracts.join(per, "GEOID", "left").select("GEOID", F.coalesce(F.col("km"), F.lit(0.0)).alias("line_km"))
 
 
+def stretches_inside(candidates: DataFrame) -> DataFrame:
+    """One row per segment and unbroken stretch of it inside a tract.
+
+    ``joins`` tells that the stretch goes on from the end of the segment before.
+    """
+    # where a vertex lies on a border, rounding puts the crossing a hair beside it: a stretch of that length is none
+    inner = (candidates
+             .withColumn("_ts", F.array_distinct(F.transform(F.expr(G.crossing_params_sql("z.rings")), lambda t: F.round(t, 12))))
+             .select("line_id", F.col("zkey").alias("GEOID"), "path", "seq", "ax", "ay", "bx", "by",
+                     F.explode(F.expr(G.inside_stretches_sql("_ts", "z.rings"))).alias("s")))
+    # at parameters 0 and 1 the stretch has the line's own vertices, not rounded copies of them
+    at = lambda t, a, b: F.when(t == 0, F.col(a)).when(t == 1, F.col(b)).otherwise(F.col(a) + t * (F.col(b) - F.col(a)))
+    point = lambda t: F.struct(at(t, "ax", "bx").alias("x"), at(t, "ay", "by").alias("y"))
+    t0, t1 = F.col("s.t0"), F.col("s.t1")
+    rows = inner.select("line_id", "GEOID", "path", "seq", t0.alias("t0"), t1.alias("t1"), point(t0).alias("a"), point(t1).alias("b"))
+    along = Window.partitionBy("line_id", "GEOID").orderBy("path", "seq", "t0")
+    before = lambda c: F.lag(c).over(along)
+    joins = (F.col("t0") == 0) & (before("t1") == 1) & (before("path") == F.col("path")) & (before("seq") == F.col("seq") - 1)
+    return rows.withColumn("joins", F.coalesce(joins, F.lit(False)))
+
+
+def clip_lines(spark: SparkSession, base: str, owner: str = DEFAULT_OWNER) -> DataFrame:
+    """The owner's lines cut at tract borders: each unbroken stretch inside a tract as a path of its own.
+
+    One row per line, tract and piece with its points and great-circle length. Pieces are numbered
+    along the line; where a line only touches the border, its piece goes on.
+    """
+    # a vertex that is repeated in a row adds nothing to a line's course
+    segments = owner_segments(line_scan(spark, base), owner).where("ax <> bx OR ay <> by")
+    segments = segments.withColumn("seq", F.row_number().over(Window.partitionBy("line_id", "path").orderBy("step")))
+    cand = G.segment_candidates(segments, G.GridIndex(zone_scan(spark, base)))
+    if cand is None:
+        return spark.createDataFrame([], CLIPPED)
+    along = Window.partitionBy("line_id", "GEOID").orderBy("path", "seq", "t0")
+    parts = stretches_inside(cand).withColumn("piece", F.sum(F.when(F.col("joins"), 0).otherwise(1)).over(along).cast("int"))
+    km = G.haversine_m(F.col("a.x"), F.col("a.y"), F.col("b.x"), F.col("b.y")) / 1000.0
+    parts = parts.groupBy("line_id", "GEOID", "piece").agg(
+        F.array_sort(F.collect_list(F.struct("path", "seq", "a", "b"))).alias("p"), F.sum(km).alias("length_km"))
+    points = F.concat(F.array(F.col("p")[0]["a"]), F.transform("p", lambda s: s["b"]))
+    return parts.select("line_id", "GEOID", "piece", points.alias("path"), "length_km")
+
+
 def area_event_lines(spark: SparkSession, base: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     """The flagship per-tract event table with the owner's line kilometres inside each tract.
 

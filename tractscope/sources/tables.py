@@ -136,12 +136,14 @@ def survey_scan(spark: SparkSession, base: str, year: int = 2018, dataset: str =
 
 
 def census_count_scan(spark: SparkSession, base: str, year: int = 2010, sumfile: str = "sf1",
-                      variables: list[str] | None = None) -> DataFrame:
-    """Decennial counts ``(GEOID, variable, value)`` for one request."""
+                      variables: list[str] | None = None, state: str | None = None) -> DataFrame:
+    """Decennial counts ``(GEOID, variable, value)`` for one request; a state's GEOIDs start with its code."""
     df = read_table(spark, base, "census_counts")
     cond = (F.col("year") == year) & (F.col("sumfile") == sumfile)
     if variables:
         cond = cond & F.col("variable").isin(list(variables))
+    if state is not None:
+        cond = cond & F.col("GEOID").startswith(state)
     return df.where(cond).select("GEOID", "variable", "value")
 
 

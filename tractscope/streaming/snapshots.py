@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractscope.functions.columns import trimmed
 from tractscope.session import scratch_path
 from tractscope.sources.tables import SCHEMAS, nan_as_null
 
@@ -176,7 +177,7 @@ def start_region_hourly(spark: SparkSession, base: str, table_path: str, checkpo
 
     feed = feed_stream(spark, base, max_files_per_trigger=max_files_per_trigger)
     scrapes = feed.dropDuplicates(["outage_id", "scraped_at"]).select(
-        F.lower(F.trim("regionName")).alias("region"), F.date_trunc("hour", "scraped_at").alias("hour_start"),
+        F.lower(trimmed("regionName")).alias("region"), F.date_trunc("hour", "scraped_at").alias("hour_start"),
         "scraped_at", "outage_id", "est_cust_affected")
     return _start(scrapes, fold, checkpoint, available_now)
 
