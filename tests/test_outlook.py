@@ -1,10 +1,12 @@
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from conftest import data_dir
 
+from tractscope.models import logistic
 from tractscope.plans import classification, outlook, regression
 from tractscope.plans.features import area_profile
 from tractscope.plans.flagship import REGRESSION_COVARIATES, frame
@@ -34,8 +36,12 @@ def test_refit_errors_equal_weighted_least_squares():
 @pytest.mark.parametrize("separated", [False, True])
 def test_logistic_fit_knows_whether_it_has_a_maximum(spark, separated):
     rows = [(float(i % 10), float((i % 10 >= 5) if separated else (i * 7 % 10 < i % 10))) for i in range(60)]
-    _, settled = classification.fit_logistic(spark.createDataFrame(rows, "x double, label double"), ["x"])
+    df = spark.createDataFrame(rows, "x double, label double")
+    model, settled = classification.fit_logistic(df, ["x"])
     assert settled is not separated
+    summary = replace(logistic.summarize(df, model, "label", ["x"]), settled=settled)
+    for _, estimate, error, z, p, _, deviance, *_ in logistic.summary_rows(summary):
+        assert [v is None for v in (estimate, error, z, p)] == [separated] * 4 and (deviance < 1e-3) is separated
 
 
 def test_outlook_covers_every_tract_and_agrees_with_the_test_scores(spark):

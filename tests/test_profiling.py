@@ -6,12 +6,13 @@ from conftest import assert_same, data_dir, duck_query
 from pyspark.sql import functions as F
 
 from tractscope.functions.distributions import t_two_sided
+from tractscope.models.smooth import spline_trends
 from tractscope.operators import profile as P
 from tractscope.plans import profiling
 from tractscope.plans.reference_sql import reference_sql
 
 SQL_JOBS = ["summary_stats", "constant_feature_columns", "class_mean_profile", "class_density_totals",
-            "class_balance", "duration_histogram", "standardize_features", "correlation_pairs"]
+            "class_balance", "duration_histogram", "column_histograms", "standardize_features", "correlation_pairs"]
 
 
 @pytest.mark.parametrize("base", ["sf0.01", "odd"])
@@ -81,3 +82,56 @@ def test_interaction_candidates_once_per_pair(spark):
     cands = profiling.interaction_candidates(spark, b)
     assert cands.count() * 2 == pairs
     assert cands.where(F.col("x") >= F.col("y")).count() == 0
+
+
+def dense_trend(u, y, grid, pieces=20):
+    """Penalized cubic spline from the whole design by normal equations, its penalty by a plain scan of the restricted likelihood."""
+    knots = np.arange(-3, pieces + 4) / pieces
+
+    def basis(v):
+        b = [((v >= a) & (v < c)).astype(float) for a, c in zip(knots, knots[1:])]
+        for d in (1, 2, 3):
+            b = [(v - knots[i]) / (knots[i + d] - knots[i]) * b[i]
+                 + (knots[i + d + 1] - v) / (knots[i + d + 1] - knots[i + 1]) * b[i + 1] for i in range(len(b) - 1)]
+        return np.column_stack(b)
+
+    b, n, p = basis(u), len(u), pieces + 3
+    s = np.diff(np.eye(p), 2, axis=0)
+    s = s.T @ s
+    best = None
+    for log_l in np.arange(np.log(n) - 18, np.log(n) + 18, 0.03):
+        a = b.T @ b + np.exp(log_l) * s
+        beta = np.linalg.solve(a, b.T @ y)
+        pen = np.sum((y - b @ beta) ** 2) + np.exp(log_l) * beta @ s @ beta
+        score = (n - 2) * np.log(pen) + np.linalg.slogdet(a)[1] - (p - 2) * log_l
+        if best is None or score < best[0]:
+            cov = np.linalg.inv(a) * np.sum((y - b @ beta) ** 2) / (n - np.trace(np.linalg.solve(a, b.T @ b)))
+            best = score, basis(grid) @ beta, np.sqrt(np.einsum("ij,jk,ik->i", basis(grid), cov, basis(grid)))
+    return best[1:]
+
+
+def test_trends_equal_a_dense_penalized_fit(spark):
+    rng = np.random.default_rng(11)
+    u = rng.random(300)
+    wave, line = np.sin(9 * u) + 0.3 * rng.normal(size=300), 2 * u + 0.3 * rng.normal(size=300)
+    rare = np.where(rng.random(300) < 0.97, 0.0, rng.random(300))          # nearly constant
+    data = {"wave": (3 + 5 * u, wave), "line": (u, line), "rare": (rare, line), "fixed": (np.full(300, 0.1), line)}
+    rows = [(v, float(a), float(b)) for v, (x, y) in data.items() for a, b in zip(x, y)]
+    got = {}
+    for v, _, x, *rest in sorted(spline_trends(spark.createDataFrame(rows, "variable string, value double, y double"))):
+        got.setdefault(v, []).append(rest)
+    assert set(got) == {"wave", "line", "rare"}
+    for v, curve in got.items():
+        x, y = data[v]
+        fit, error = dense_trend((x - x.min()) / (x.max() - x.min()), y, np.linspace(0, 1, 50))
+        fits, lower, upper = np.array(curve).T
+        assert np.allclose(fits, fit, atol=2e-3) and np.allclose((upper - lower) / 2, 1.959964 * error, rtol=2e-2, atol=1e-4), v
+    straight = np.array(got["line"])[:, 0]
+    assert np.max(np.abs(np.diff(straight, 2))) < 0.01 < np.max(np.abs(np.diff(np.array(got["wave"])[:, 0], 2)))
+
+
+def test_smooth_trends_cover_every_family_variable_that_varies(spark):
+    rows = profiling.smooth_trends(spark, data_dir("sf0.01")).collect()
+    varying = {r.variable for r in profiling.constant_feature_columns(spark, data_dir("sf0.01")).collect() if r.kept}
+    assert {r.variable for r in rows} >= varying & {c for f in profiling.FAMILIES.values() for c in f}
+    assert all(r.lower <= r.fit <= r.upper for r in rows if r.lower is not None)

@@ -1,9 +1,8 @@
 """Logistic regression by iteratively reweighted least squares on Spark.
 
 Every IRLS iteration is one pass over rows: each task forms the weighted
-working response for every model in a batch (candidate term sets of a
-stepwise search, or bootstrap replicates with Poisson row weights) and emits
-the R factor of ``sqrt(w) [X z]`` per model.  All models advance together, so
+working response for every model in a batch (the candidate term sets of a
+stepwise search) and emits the R factor of ``sqrt(w) [X z]`` per model.  All models advance together, so
 the number of passes grows with iterations, not with the number of models.
 """
 
@@ -20,26 +19,6 @@ from tractscope.functions.distributions import normal_two_sided
 from tractscope.models.design import Design
 from tractscope.models.linalg import grouped_r, independent_columns, inverse_gram
 
-POISSON1_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(20)])
-
-
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finalizer on uint64 arrays (a fixed, seedable hash)."""
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
-
-
-def poisson_weights(row_hash: np.ndarray, replicate: int, seed: int) -> np.ndarray:
-    """Poisson(1) resampling counts of rows for one bootstrap replicate, from a stable row hash."""
-    with np.errstate(over="ignore"):
-        x = row_hash.astype(np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15) \
-            + np.uint64(replicate + 1) * np.uint64(0xD1B54A32D192ED03)
-    u = (_mix64(x) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-    return np.searchsorted(POISSON1_CDF, u, side="right").astype(np.float64)
-
-
 @dataclass
 class Model:
     design: Design
@@ -53,13 +32,11 @@ class Model:
     subset: tuple[str, object] | None = None   # (column, value): fit only on these rows
 
 
-def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: list[str],
-               replicate_of: dict[str, tuple[int, int]] | None = None, hash_col: str | None = None):
+def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: list[str]):
     """One IRLS pass for all active models: R factor of the weighted system and the deviance."""
     specs = {k: (m.design, m.cols, None if m.beta is None else m.beta.copy(), m.subset) for k, m in models.items()}
-    reps = dict(replicate_of or {})
     subset_cols = sorted({m.subset[0] for m in models.values() if m.subset})
-    cols = list(columns) + [label] + ([hash_col] if hash_col else []) + subset_cols
+    cols = list(columns) + [label] + subset_cols
 
     def blocks(pdf_all: pd.DataFrame):
         mats: dict = {}
@@ -70,7 +47,6 @@ def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: lis
                 skey = subset
                 pdf = pdf_all[pdf_all[subset[0]] == subset[1]]
             y = pdf[label].to_numpy(dtype="float64")
-            rh = pdf[hash_col].to_numpy(dtype="int64").view(np.uint64) if hash_col else None
             if (design, skey) not in mats:
                 mats[(design, skey)] = design.matrix(pdf)
             x = mats[(design, skey)][:, kept]
@@ -84,26 +60,21 @@ def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: lis
             mu = np.clip(mu, 1e-300, 1 - 1e-16)
             w = mu * (1 - mu)
             z = eta + (y - mu) / w
-            cw = np.ones_like(y)
-            if key in reps:
-                rep, seed = reps[key]
-                cw = poisson_weights(rh, rep, seed)
             with np.errstate(over="ignore", invalid="ignore"):
-                dev = -2.0 * float(np.sum(cw * (y * np.log(mu) + (1 - y) * np.log1p(-mu))))
-            sw = np.sqrt(w * cw)
-            yield key, np.column_stack([x * sw[:, None], z * sw]), np.array([dev, float(np.sum(cw)),
-                                                                              float(np.sum(cw * y))])
+                dev = -2.0 * float(np.sum(y * np.log(mu) + (1 - y) * np.log1p(-mu)))
+            sw = np.sqrt(w)
+            yield key, np.column_stack([x * sw[:, None], z * sw]), np.array([dev, len(y), float(np.sum(y))])
 
     width = max((len(m.cols) + 1 for m in models.values()), default=1)
     return grouped_r(df, blocks, cols, expected_doubles=len(specs) * width * width)
 
 
 def fit_many(df: DataFrame, models: dict[str, Model], label: str, columns: list[str], max_iter: int = 25,
-             tol: float = 1e-10, replicate_of=None, hash_col: str | None = None) -> dict[str, Model]:
+             tol: float = 1e-10) -> dict[str, Model]:
     """Advance every model by IRLS until each converges (R's deviance criterion) or fails."""
     active = {k: m for k, m in models.items() if not m.converged and not m.failed}
     while active:
-        res = _irls_pass(df, active, label, columns, replicate_of, hash_col)
+        res = _irls_pass(df, active, label, columns)
         for k, m in list(active.items()):
             r, sums = res.get(k, (None, None))
             if r is None:
@@ -178,6 +149,14 @@ class LogisticSummary:
     kept: int
     settled: bool = True                 # False when the likelihood has no finite maximum
 
+    @property
+    def reported(self) -> list[float | None]:
+        """The estimates, or NULLs where the covariates separate the classes: then none maximizes the likelihood.
+
+        The deviance has its limit all the same, and ``estimates`` still rank the rows.
+        """
+        return self.estimates if self.settled else [None] * len(self.estimates)
+
     @property
     def aic(self) -> float:
         return self.deviance + 2 * self.kept
@@ -204,8 +183,8 @@ def summarize(df: DataFrame, model: Model, label: str, columns: list[str]) -> Lo
 
 def summary_rows(s: LogisticSummary) -> list[tuple]:
     rows = []
-    for name, b, e in zip(s.names, s.estimates, s.std_errors):
+    for name, b, e in zip(s.names, s.reported, s.std_errors):
         z = b / e if (b is not None and e) else None
-        rows.append((name, b, e, z, normal_two_sided(z) if z is not None else None, s.null_deviance, s.deviance,
+        rows.append((name, b, e if b is not None else None, z, normal_two_sided(z) if z is not None else None, s.null_deviance, s.deviance,
                      int(s.n) - 1, int(s.n) - s.kept, s.aic))
     return rows

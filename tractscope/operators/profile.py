@@ -46,6 +46,27 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     return stats.unpivot(["variable"], ["n_missing", "complete_rate", "mean", "sd", *[f"p{p}" for p in percents]], "stat", "value")
 
 
+def small_histograms(df: DataFrame, columns: list[str], bins: int = 8) -> DataFrame:
+    """Rows per ``(variable, bin)`` over ``bins`` equal parts of each column's range, empty ones included.
+
+    A value on an edge belongs to the bin below it, the least value to the first bin. Columns
+    without a value give no rows. All columns share one pass, and a task sends one count per column and bin.
+    """
+    long = to_long(df, columns).where(F.col("value").isNotNull())
+    ranges = long.groupBy("variable").agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
+    edge = lambda i: F.col("least") + i * ((F.col("greatest") - F.col("least")) / bins)
+    inner_edges = F.array(*[edge(i) for i in range(1, bins)])
+    above = F.size(F.filter(inner_edges, lambda e: F.col("value") > e))
+    found = (long.join(F.broadcast(ranges), "variable")          # one row per column
+             .groupBy("variable", (F.when(F.col("least") < F.col("greatest"), above).otherwise(0) + 1).alias("bin"))
+             .agg(F.count(F.lit(1)).alias("found")))
+    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return grid.join(found, ["variable", "bin"], "left").select(
+        "variable", "bin", edge(F.col("bin") - 1).alias("lower"),
+        F.when(F.col("bin") == bins, F.col("greatest")).otherwise(edge(F.col("bin"))).alias("upper"),
+        F.coalesce("found", F.lit(0)).cast("long").alias("rows"))
+
+
 def text_profile(df: DataFrame, column: str) -> DataFrame:
     """Long ``(variable, stat, value)`` of a text column: missing, lengths, empties, uniques, blanks."""
     c = F.col(column)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractscope.models import logistic as LG
+from tractscope.models.bootstrap import REFITS, resampled_fits
 from tractscope.models.design import INTERCEPT, Design
 from tractscope.models.knn import knn_votes, votes_at
 from tractscope.models.linalg import grouped_r, independent_columns
@@ -30,6 +31,7 @@ LABEL = "label"
 PCS = 7
 METRICS = ["loss", "sensitivity", "specificity", "precision", "type_i", "type_ii", "false_discovery"]
 BOOT_SEED = 572
+Z95 = 1.959963984540054
 
 
 def rows_of(spark: SparkSession, base: str, split: str) -> DataFrame:
@@ -57,13 +59,16 @@ def logistic_model(spark: SparkSession, base: str) -> LG.LogisticSummary:
 
 
 def logistic_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Logistic regression of the size flag on all 24 covariates (aliased terms NULL)."""
+    """Logistic regression of the size flag on all 24 covariates.
+
+    Aliased terms are NULL, and so are all terms when the covariates separate the classes.
+    """
     s = logistic_model(spark, base)
-    return spark.createDataFrame(list(zip(s.names, s.estimates)), "term string, estimate double")
+    return spark.createDataFrame(list(zip(s.names, s.reported)), "term string, estimate double")
 
 
 def logistic_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Standard errors, z tests, deviances and AIC of the full logistic model."""
+    """Standard errors, z tests, deviances and AIC of the full logistic model; separated classes leave only deviances and AIC."""
     rows = LG.summary_rows(logistic_model(spark, base))
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, "
                                        "p_value double, null_deviance double, residual_deviance double, "
@@ -418,38 +423,33 @@ def stepwise_aic(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "split string, term string, estimate double, aic double")
 
 
-def bootstrap_intervals(spark: SparkSession, base: str, replicates: int = 2000, seed: int = BOOT_SEED,
-                        conf: float = 0.95) -> DataFrame:
-    """Normal-approximation bootstrap intervals of the reduced logistic model's coefficients.
+@session_memo
+def bootstrap_table(spark: SparkSession, base: str, replicates: int, seed: int) -> str:
+    """Folder with the refits of the reduced model, written once for all that is inferred from them."""
+    terms, _ = stepwise_terms(spark, base, "train")
+    path = scratch_path(spark, "bootstrap-coefficients")
+    resampled_fits(rows_of(spark, base, "train"), Design(tuple(terms)), LABEL, "GEOID", replicates, seed).write.parquet(path)
+    return path
+
+
+def bootstrap_coefficients(spark: SparkSession, base: str, replicates: int = 2000, seed: int = BOOT_SEED) -> DataFrame:
+    """Coefficients of the reduced logistic model refitted to each of ``replicates`` resamples of its rows.
 
-    Resamples are Poisson(1) row weights derived from a hash of the row key
-    and the replicate number, so no global row index is needed; every IRLS
-    pass advances all replicates at once.
+    One row per replicate and term. A replicate whose likelihood has no finite maximum is marked by ``converged``.
     """
-    terms, _ = stepwise_terms(spark, base, "train")
-    df = rows_of(spark, base, "train").withColumn("_rh", F.xxhash64("GEOID"))
-    design = Design(tuple(terms))
-    cols = LG.aliasing(df, design, LABEL)
-    point = LG.Model(design, cols)
-    LG.fit_many(df, {"p": point}, LABEL, list(terms))
-    models = {f"r{i}": LG.Model(design, cols, point.beta.copy() if point.beta is not None else None)
-              for i in range(replicates)}
-    rep_of = {f"r{i}": (i, seed) for i in range(replicates)}
-    LG.fit_many(df, models, LABEL, list(terms), replicate_of=rep_of, hash_col="_rh")
-    good = [m for m in models.values() if m.converged and m.beta is not None and np.all(np.isfinite(m.beta))]
-    failed = replicates - len(good)
-    z = 1.959963984540054
-    t = np.array([m.beta for m in good]) if good else np.zeros((0, len(cols)))
-    rows = []
-    for i, c in enumerate(cols):
-        v = float(point.beta[i])
-        if len(good) >= 2:
-            with np.errstate(over="ignore", invalid="ignore"):
-                mean, sd = float(t[:, i].mean()), float(t[:, i].std(ddof=1))
-            lo, hi = 2 * v - mean - z * sd, 2 * v - mean + z * sd
-        else:
-            lo = hi = None
-        rows.append((design.names[c], v, conf, lo, hi, failed))
-    rows += [(name, None, conf, None, None, failed) for i, name in enumerate(design.names) if i not in cols]  # aliased
-    return spark.createDataFrame(rows, "coefficient string, value double, conf double, lower_ci double, "
-                                       "upper_ci double, failed long")
+    return spark.read.schema(REFITS).parquet(bootstrap_table(spark, base, replicates, seed))
+
+
+def bootstrap_intervals(spark: SparkSession, base: str, replicates: int = 2000, seed: int = BOOT_SEED) -> DataFrame:
+    """Normal-approximation 95% bootstrap intervals of the reduced logistic model's coefficients.
+
+    ``failed`` counts the replicates without a finite maximum, which are left out. Terms that the model
+    can't tell from earlier ones have no value and no bounds.
+    """
+    _, model = stepwise_terms(spark, base, "train")
+    values = spark.createDataFrame(list(zip(model.names, model.estimates)), "coefficient string, value double")
+    spread = (bootstrap_coefficients(spark, base, replicates, seed).groupBy(F.col("term").alias("coefficient"))
+              .agg(F.avg("estimate").alias("mean"), F.stddev_samp("estimate").alias("sd"), F.count_if(~F.col("converged")).alias("failed")))
+    centre, half = 2 * F.col("value") - F.col("mean"), Z95 * F.col("sd")
+    return values.join(spread, "coefficient").select("coefficient", "value", F.lit(0.95).alias("conf"), (centre - half).alias("lower_ci"),
+                                                     (centre + half).alias("upper_ci"), "failed")

@@ -154,16 +154,15 @@ def pair_grid(spark: SparkSession, base: str, top: int = 10, bins: int = 10) ->
 
 
 def smooth_trends(spark: SparkSession, base: str, points: int = 50) -> DataFrame:
-    """Cubic regression-spline trend of median duration on each feature-family variable, with a 95% band."""
-    cols = [c for fam in FAMILIES.values() for c in fam]
-    t = train_rows(spark, base).withColumn("y", F.col("median_outage_duration_hr"))
-    long = P.to_long(t, cols, ["y"]).where(F.col("value").isNotNull() & F.col("y").isNotNull())
-    quartiles = long.groupBy("variable").agg(F.percentile("value", [0.0, 0.25, 0.5, 0.75, 1.0]).alias("q"))
-    params = {}
-    for v, (lo, *inner, hi) in quartiles.collect():
-        params[v] = (lo, hi, sorted({k for k in inner if lo < k < hi}))
-    rows = spline_trends(long, params, points)
+    """Smooth trend of median duration on each feature-family variable, as bent as the data ask for, with a 95% band."""
     fam = {c: f for f, cs in FAMILIES.items() for c in cs}
-    rows = [(fam[v], v, i, x, f, lo, hi) for v, i, x, f, lo, hi in rows]
+    t = train_rows(spark, base).withColumn("y", F.col("median_outage_duration_hr"))
+    long = P.to_long(t, list(fam), ["y"]).where(F.col("value").isNotNull() & F.col("y").isNotNull())
+    rows = [(fam[v], v, *rest) for v, *rest in spline_trends(long, points)]
     return spark.createDataFrame(rows, "family string, variable string, i int, x double, fit double, "
                                        "lower double, upper double")
+
+
+def column_histograms(spark: SparkSession, base: str, bins: int = 8) -> DataFrame:
+    """Small histogram of every numeric flagship column on the train rows: the shape that a column profile shows."""
+    return P.small_histograms(train_rows(spark, base), NUMERIC_COLUMNS, bins)

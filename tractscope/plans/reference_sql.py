@@ -36,6 +36,7 @@ PRELUDES = {
     "class_balance": ["survey_values", "outage_values", "train_values"],
     "duration_histogram": ["survey_values", "outage_values", "train_values"],
     "standardize_features": ["survey_values", "outage_values", "train_values"],
+    "column_histograms": ["survey_values", "outage_values", "train_values"],
     "correlation_pairs": ["survey_values", "outage_values", "train_values"],
 }
 
