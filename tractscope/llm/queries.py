@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractscope.llm import (decontaminate, language, language_model, license_scan, mixing, neighbours, sharding, simhash,
-                            url_filter)
+from tractscope.llm import (decontaminate, language, language_model, license_scan, mixing, neighbours, phrases, sharding,
+                            simhash, url_filter)
 from tractscope.llm.text import read_table
 from tractscope.session import scratch_path
 
@@ -84,3 +84,8 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under a byte-context model of six sevenths of them, and a word baseline."""
     scored = language_model.score_texts(read_table(spark, base, "documents"), _fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stick together most."""
+    return phrases.collocations(read_table(spark, base, "documents"))
