@@ -5,11 +5,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractscope.llm import (decontaminate, language, language_model, license_scan, mixing, neighbours, phrases, sharding,
-                            simhash, url_filter)
+                            simhash, token_alignment, url_filter)
 from tractscope.llm.text import read_table
 from tractscope.session import scratch_path
 
@@ -89,3 +91,12 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 phrases of every language whose words stick together most."""
     return phrases.collocations(read_table(spark, base, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    ``tokenizers`` is the folder with their files, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(read_table(spark, base, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
