@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tractscope.llm.text import BLOCK_BYTES, stored
 
-#: One space between other characters: no token of either vocabulary crosses it, so what lies between is encoded once.
+#: One space between other characters: where no token of either vocabulary crosses it, what lies between is encoded once.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Encoded stretches that a task remembers.
-REMEMBERED = 1 << 18
+#: Encoded stretches that a task remembers, and how many are encoded as one text.
+REMEMBERED, TOGETHER = 1 << 18, 256
 #: Linked pairs of ids whose counts are sent to the tasks at once; more are looked up one part after another.
 PAIRS_AT_ONCE = 1 << 22
 
@@ -39,10 +39,10 @@ def byte_level_table() -> dict[str, int]:
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """For each value of ``short``, the first place in ``long`` with that value or a greater one; both rise.
 
-    Every 64th value is placed first. The others start from there, double their step until they are past their value,
+    Every 8th value is placed first. The others start from there, double their step until they are past their value,
     and halve the last step to find it.
     """
-    low = np.repeat(np.searchsorted(long, short[::64]), 64)[:len(short)]
+    low = np.repeat(np.searchsorted(long, short[::8]), 8)[:len(short)]
     high, step, open_ = low.copy(), 1, np.flatnonzero(long[np.minimum(low, len(long) - 1)] < short)
     while len(open_):
         low[open_] = high[open_] + 1
@@ -90,34 +90,62 @@ class Pair:
         pieces = [self.b.id_to_piece(i) for i in range(self.size_b)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lengths = [np.array([len(x) for x in t]) for t in (self.bytes_a, self.bytes_b)]
-        self.cuts = not any(b" " in t.lstrip(b" ") for t in chain(self.bytes_a, self.bytes_b))
-        self.known: dict[str, tuple | None] = {}
+        self.cuts = not any(CUT.search(t.decode(errors="replace")) for t in chain(self.bytes_a, self.bytes_b))
+        self.forget()
+
+    def forget(self) -> None:
+        """Known stretches of text by number; their ids lie one after another, and ``whole`` tells if both tokenizers give them back as they were."""
+        self.known: dict[str, int] = {}
+        self.whole = np.zeros(0, dtype=bool)
+        self.ids, self.first = [np.zeros(0, np.int64)] * 2, [np.zeros(1, np.int64)] * 2
+
+    def _encoded(self, texts: list[str]) -> Iterator[tuple[bytes, list, list]]:
+        """Each text behind a space as bytes, and its ids: empty where a tokenizer changes it."""
+        found_a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
+        for text, a, b in zip(texts, found_a, self.b.encode(texts, num_threads=1)):
+            data, ids = (" " + text).encode(), a.ids
+            same = b"".join([self.bytes_a[i] for i in ids]) == data == b"".join([self.bytes_b[i] for i in b])
+            yield data, *((ids, b) if same else ([], []))
 
     def learn(self, parts: set[str]) -> None:
-        """Encode stretches of text; those that a tokenizer doesn't give back as they were are None."""
+        """Encode stretches of text, many at once where they can stand side by side in a text."""
         new = [p for p in parts if p not in self.known]
-        found_a = self.a.encode_batch([" " + p for p in new], add_special_tokens=False)
-        for part, a, b in zip(new, found_a, self.b.encode(new, num_threads=1)):
-            text, ids = (" " + part).encode(), a.ids
-            same = b"".join([self.bytes_a[i] for i in ids]) == text == b"".join([self.bytes_b[i] for i in b])
-            self.known[part] = (ids, b) if same else None
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers for each text; none where a text is null or empty, or changed by a tokenizer."""
+        plain = [p for p in new if p == p.strip() != ""]
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        alone, done = [p for p in new if p != p.strip() or not p], []
+        for group, (_, *ids) in zip(groups, self._encoded([" ".join(g) for g in groups])):
+            if not ids[0]:
+                alone += group           # some of them are changed
+                continue
+            ends = np.cumsum([len(p.encode()) + 1 for p in group])
+            sizes = [np.diff(np.searchsorted(np.cumsum(n[i]), ends, side="right"), prepend=0) for n, i in zip(self.lengths, ids)]
+            done.append((group, ids, sizes, [True] * len(group)))
+        for part, (_, *ids) in zip(alone, self._encoded(alone)):
+            done.append(([part], ids, [[len(i)] for i in ids], [bool(ids[0])]))
+        if done:
+            names, ids, sizes, whole = zip(*done)
+            self.known.update(zip(chain.from_iterable(names), range(len(self.known), len(self.known) + len(new))))
+            self.whole = np.concatenate([self.whole, *whole])
+            self.ids = [np.concatenate([self.ids[s], *(np.array(i[s], np.int64) for i in ids)]) for s in (0, 1)]
+            self.first = [np.concatenate([self.first[s], self.first[s][-1] + np.cumsum(np.concatenate([n[s] for n in sizes]))]) for s in (0, 1)]
+
+    def groups(self, texts: list[str | None]) -> Block:
+        """Aligned tokens of texts; none where a text is null or empty, or changed by a tokenizer."""
         parts = [CUT.split(t) if t and self.cuts else [t] if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.forget()
         self.learn(set(chain.from_iterable(parts)))
-        for some in parts:
-            found = [self.known[p] for p in some]
-            if None in found:
-                yield [], []
-            else:
-                yield list(chain.from_iterable(f[0] for f in found)), list(chain.from_iterable(f[1] for f in found))
-
-    def groups(self, texts: list[str | None]) -> Block:
-        ids_a, ids_b = zip(*self.encode(texts))
-        return Block(self, *(([len(x) for x in ids], np.fromiter(chain.from_iterable(ids), np.int64)) for ids in (ids_a, ids_b)))
+        used = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
+        good = np.ones(len(texts), dtype=bool)
+        good[text[~self.whole[used]]] = False
+        used, text = used[good[text]], text[good[text]]
+        tokens = []
+        for ids, first in zip(self.ids, self.first):
+            sizes = first[used + 1] - first[used]
+            begins = np.cumsum(sizes) - sizes
+            tokens.append((np.bincount(text, sizes, minlength=len(texts)).astype(np.int64), ids[np.repeat(first[used] - begins, sizes) + np.arange(sizes.sum())]))
+        return Block(self, *tokens)
 
 
 class Block:
@@ -128,7 +156,7 @@ class Block:
 
     def __init__(self, pair: Pair, a: tuple, b: tuple):
         self.ids = a[1], b[1]
-        self.tokens = np.array(a[0]), np.array(b[0])
+        self.tokens = a[0], b[0]
         self.at = common_ends(*(np.cumsum(n[i]) for n, i in zip(pair.lengths, self.ids)))
         self.first = [np.concatenate(([0], np.cumsum(n))) for n in self.tokens]
         self.group = np.searchsorted(self.at[0], self.first[0])          # each text's first group
