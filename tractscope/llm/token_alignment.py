@@ -16,15 +16,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractscope.llm.text import BLOCK_BYTES, stored
+from tractscope.llm.text import stored
 
 #: One space between other characters: where no token of either vocabulary crosses it, what lies between is encoded once.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Encoded stretches that a task remembers, and how many are encoded as one text.
-REMEMBERED, TOGETHER = 1 << 18, 256
+REMEMBERED, TOGETHER = 1 << 17, 256
+#: Bytes of text that are aligned in one step; a longer text is a step of its own.
+STEP_BYTES = 1 << 18
 #: Linked pairs of ids whose counts are sent to the tasks at once; more are looked up one part after another.
 PAIRS_AT_ONCE = 1 << 22
 
@@ -183,14 +186,13 @@ def tokenizers(path_a: str, path_b: str) -> Pair:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list]]:
-    """Ids and texts in steps of about a megabyte; a longer text is a step of its own."""
+    """Ids and texts in steps of about ``STEP_BYTES``."""
     for b in batches:
-        texts, first, size = b.column(1).to_pylist(), 0, 0
-        for i, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size > BLOCK_BYTES or i == len(texts):
-                yield b.column(0).slice(first, i - first), texts[first:i]
-                first, size = i, 0
+        sizes = pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy(zero_copy_only=False)
+        step = np.cumsum(sizes) // STEP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), len(step)]
+        for i, j in zip(cuts, cuts[1:]):
+            yield b.column(0).slice(i, j - i), b.column(1).slice(i, j - i).to_pylist()
 
 
 def token_groups(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
