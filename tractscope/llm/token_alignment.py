@@ -92,6 +92,7 @@ class Pair:
         self.bytes_a = [bytes(table[c] for c in e) if all(c in table for c in e) else e.encode() for e in entries]
         pieces = [self.b.id_to_piece(i) for i in range(self.size_b)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.link_type = np.dtype("i4" if self.size_a * self.size_b < 1 << 31 else "i8")
         self.lengths = [np.array([len(x) for x in t]) for t in (self.bytes_a, self.bytes_b)]
         self.cuts = not any(CUT.search(t.decode(errors="replace")) for t in chain(self.bytes_a, self.bytes_b))
         self.forget()
@@ -164,9 +165,9 @@ class Block:
         self.first = [np.concatenate(([0], np.cumsum(n))) for n in self.tokens]
         self.group = np.searchsorted(self.at[0], self.first[0])          # each text's first group
 
-    def links(self, size_b: int) -> np.ndarray:
+    def links(self, pair: Pair) -> np.ndarray:
         """Both ids of each link as one number."""
-        return self.ids[0][self.at[0]] * size_b + self.ids[1][self.at[1]]
+        return (self.ids[0][self.at[0]] * pair.size_b + self.ids[1][self.at[1]]).astype(pair.link_type)
 
     def written(self, names: np.ndarray, size_a: int) -> np.ndarray:
         """All tokens as text, group by group: A's, then B's. ``names`` has each id as it stands within and at the end of its side."""
@@ -224,7 +225,7 @@ def _digests(docs: DataFrame, path_a: str, path_b: str, id_col: str, text_col: s
         names = np.array([f"{i}{end}" for i, end in marks], dtype=object)
         for ids, texts in _blocks(batches):
             x = pair.groups(texts)
-            said, links = x.written(names, pair.size_a), x.links(pair.size_b)
+            said, links = x.written(names, pair.size_a), x.links(pair)
             cuts = x.first[0] + x.first[1]
             digests = [hashlib.sha256("".join(said[i:j])[:-1].encode()).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
             packed = [links[i:j].tobytes() for i, j in zip(x.group, x.group[1:])]
@@ -236,12 +237,12 @@ def _digests(docs: DataFrame, path_a: str, path_b: str, id_col: str, text_col: s
             .mapInArrow(run, f"_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"))
 
 
-def link_counts(texts: DataFrame) -> DataFrame:
+def link_counts(texts: DataFrame, link_type: np.dtype) -> DataFrame:
     """How often each pair of ids is linked over all rows: ``link`` and ``f``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple] = []
         for b in batches:
-            kept.append(np.unique(np.frombuffer(b"".join(b.column(0).to_pylist()), np.int64), return_counts=True))
+            kept.append(np.unique(np.frombuffer(b"".join(b.column(0).to_pylist()), link_type), return_counts=True))
             if sum(len(k[0]) for k in kept) > PAIRS_AT_ONCE:
                 yield from merge(kept)
                 kept = []
@@ -251,7 +252,7 @@ def link_counts(texts: DataFrame) -> DataFrame:
         if kept:
             links, at = np.unique(np.concatenate([k[0] for k in kept]), return_inverse=True)
             f = np.bincount(at, np.concatenate([k[1] for k in kept]), minlength=len(links)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(f)], names=["link", "f"])
+            yield pa.RecordBatch.from_arrays([pa.array(links, pa.int64()), pa.array(f)], names=["link", "f"])
 
     return texts.select("links").mapInArrow(count, "link long, f long").groupBy("link").agg(F.sum("f").alias("f"))
 
@@ -264,8 +265,9 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, id_col: str = "d
     ``a1,a2|b1;a3|b2,b3``, the groups' ids. Texts without tokens (see :func:`token_groups`) have zeros and an empty digest. Repeated rows count as often as they occur.
     """
     texts = stored(_digests(docs, path_a, path_b, id_col, text_col), "aligned-texts")
-    size_b = tokenizers(path_a, path_b).size_b
-    counts = stored(link_counts(texts), "link-counts")
+    pair = tokenizers(path_a, path_b)
+    size_b, link_type = pair.size_b, pair.link_type
+    counts = stored(link_counts(texts, link_type), "link-counts")
     best = counts.groupBy((F.col("link") % size_b).alias("b")).agg(F.max("f").alias("most"))
     counts = counts.join(best, F.col("link") % size_b == F.col("b")).select("link", "f", (F.col("f") == F.col("most")).alias("best"))
     parts = -(-counts.count() // PAIRS_AT_ONCE) or 1
@@ -273,27 +275,28 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, id_col: str = "d
     for part in range(parts):
         found = counts.where(F.pmod(F.xxhash64("link"), F.lit(parts)) == part).toArrow().sort_by("link")
         table = docs.sparkSession.sparkContext.broadcast([found.column(c).to_numpy() for c in ("link", "f", "best")])
-        rows = rows.mapInArrow(_adder(table), rows.schema)
         if part + 1 < parts:
-            rows = stored(rows, "counted-texts")         # so that no task holds two parts
+            rows = stored(rows.mapInArrow(_adder(table, link_type), rows.schema), "counted-texts")     # so that no task holds two parts
+        else:
+            rows = rows.mapInArrow(_adder(table, link_type, "links"), rows.drop("links").schema)
     return rows.select(F.col("_id").alias(id_col), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
 
 
-def _adder(table):
+def _adder(table, link_type: np.dtype, left_out: str = ""):
+    """Adds what ``table`` knows of each text's links to its sums."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, f, best = table.value
         for b in batches:
             texts = b.column("links").to_pylist()
-            wanted, row = np.frombuffer(b"".join(texts), np.int64), np.repeat(np.arange(len(texts)), [len(t) // 8 for t in texts])
+            wanted = np.frombuffer(b"".join(texts), link_type).astype(np.int64)
+            row = np.repeat(np.arange(len(texts)), [len(t) // link_type.itemsize for t in texts])
             at = np.minimum(np.searchsorted(links, wanted), max(len(links) - 1, 0))
             hit = np.flatnonzero(links[at] == wanted) if len(links) else np.zeros(0, np.int64)
             more = {"n_best": best[at[hit]].astype(np.int64), "count_sum": f[at[hit]]}
-            columns = []
-            for name, column in zip(b.schema.names, b.columns):
-                if name in more:
-                    sums = np.zeros(len(texts), dtype=np.int64)
-                    np.add.at(sums, row[hit], more[name])
-                    column = pa.array(column.to_numpy() + sums)
-                columns.append(column)
-            yield pa.RecordBatch.from_arrays(columns, names=b.schema.names)
+            columns = {name: column for name, column in zip(b.schema.names, b.columns) if name != left_out}
+            for name, values in more.items():
+                sums = np.zeros(len(texts), dtype=np.int64)
+                np.add.at(sums, row[hit], values)
+                columns[name] = pa.array(columns[name].to_numpy() + sums)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
     return add
