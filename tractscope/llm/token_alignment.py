@@ -237,11 +237,18 @@ def _digests(docs: DataFrame, path_a: str, path_b: str, id_col: str, text_col: s
             .mapInArrow(run, f"_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, so few at a time that their links take little memory."""
+    for b in batches:
+        for first in range(0, b.num_rows, 256):
+            yield b.slice(first, 256)
+
+
 def link_counts(texts: DataFrame, link_type: np.dtype) -> DataFrame:
     """How often each pair of ids is linked over all rows: ``link`` and ``f``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple] = []
-        for b in batches:
+        for b in _slices(batches):
             kept.append(np.unique(np.frombuffer(b"".join(b.column(0).to_pylist()), link_type), return_counts=True))
             if sum(len(k[0]) for k in kept) > PAIRS_AT_ONCE:
                 yield from merge(kept)
@@ -286,7 +293,7 @@ def _adder(table, link_type: np.dtype, left_out: str = ""):
     """Adds what ``table`` knows of each text's links to its sums."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, f, best = table.value
-        for b in batches:
+        for b in _slices(batches):
             texts = b.column("links").to_pylist()
             wanted = np.frombuffer(b"".join(texts), link_type).astype(np.int64)
             row = np.repeat(np.arange(len(texts)), [len(t) // link_type.itemsize for t in texts])
