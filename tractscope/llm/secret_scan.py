@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,9 @@ NAME = 60
 WORD = re.compile(r"\w+")
 #: Words on either side that the forest sees, looked for in so many characters.
 BESIDE, AROUND = 3, 80
-#: Labelled findings that the forest is fitted on at most, picked by hash.
+#: Numbers that describe a candidate's shape.
+NUMBERS = 5
+#: Labelled findings that the forest is fitted on, about, if there are more; picked by hash.
 TRAINING_ROWS = 50_000
 #: A dictionary word holds at least this share of all word places, so there are 20,000 at most.
 WORD_SHARE = 1 / 20_000
@@ -119,14 +121,21 @@ def _described(findings: DataFrame, words: list[str]) -> DataFrame:
     return findings.withColumns({"shape": shapes("candidate"), "around": terms})
 
 
-def train_forest(labelled: DataFrame, words: list[str], seed: int = 7) -> PipelineModel:
-    """Fit the forest on ``labelled`` findings: the columns of :func:`find_candidates` and ``secret`` (true or false)."""
-    rows = (labelled.where("candidate is not null and secret is not null")
-            .orderBy(F.xxhash64("candidate", "before", "after")).limit(TRAINING_ROWS))
+def train_forest(labelled: DataFrame, words: list[str], seed: int = 7) -> PipelineModel | None:
+    """Fit the forest on ``labelled`` findings: the columns of :func:`find_candidates` and ``secret`` (true or false).
+
+    None if they aren't of both kinds.
+    """
+    labelled = stored(labelled.where("candidate is not null and secret is not null"), "labelled-findings")
+    n, kinds = labelled.agg(F.count("*"), F.count_distinct("secret")).first()
+    if kinds < 2:
+        return None
+    place = F.pmod(F.xxhash64("candidate", "before", "after"), F.lit(1 << 20))
+    rows = labelled if n <= TRAINING_ROWS else labelled.where(place < (1 << 20) * TRAINING_ROWS / n)
     rows = _described(rows, words).withColumns({"label": F.col("secret").cast("double"), "numbers": array_to_vector("shape")})
     return Pipeline(stages=[HashingTF(numFeatures=HASHED_WORDS, inputCol="around", outputCol="terms"),
-                            VectorAssembler(inputCols=["numbers", "terms"], outputCol="features"),
-                            RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed)]).fit(stored(rows, "labelled-findings"))
+                            VectorSizeHint(inputCol="numbers", size=NUMBERS), VectorAssembler(inputCols=["numbers", "terms"], outputCol="features"),
+                            RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed)]).fit(stored(rows, "training-findings"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
@@ -134,10 +143,12 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
 
     Columns: ``id_col``, ``start``, ``candidate``, ``probability`` of a secret, and ``is_secret``
     (one half or more).  Texts without candidates, null ones included, have no
-    rows.  ``labelled`` needs findings of both kinds.
+    rows.  Where ``labelled`` hasn't findings of both kinds, nothing can be learned and both verdicts are null.
     """
     words = dictionary(docs, text_col)
     model = train_forest(labelled, words)
     found = _described(find_candidates(docs, id_col, text_col, path_col), words).withColumn("numbers", array_to_vector("shape"))
+    if model is None:
+        return found.select(id_col, "start", "candidate", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret"))
     chance = F.get(vector_to_array("probability"), F.lit(1))
     return model.transform(found).select(id_col, "start", "candidate", chance.alias("probability"), (chance >= 0.5).alias("is_secret"))
