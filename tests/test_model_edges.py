@@ -12,12 +12,13 @@ from tractscope.functions.distributions import t_two_sided
 from tractscope.models.knn import knn_votes, votes_at
 from tractscope.models import linear as L
 from tractscope.models.design import Design
-from tractscope.models.linalg import independent_columns
+from tractscope.models.linalg import independent_columns, unexplained_shares
 from tractscope.models.pca import components_from_r
 from tractscope.operators import spatial
 from tractscope.operators.outages import clean_extract
 from tractscope.operators.profile import numeric_profile
-from tractscope.plans import flagship
+from tractscope.plans import classification, flagship
+from tractscope.plans.flagship import REGRESSION_COVARIATES
 
 
 def _rows(spark, n, parts=3):
@@ -97,3 +98,26 @@ def test_neighbours_reach_far_queries(spark, exact):
     queries = spark.createDataFrame([("near", 4.2, 4.1), ("far", 60.0, -45.0)], "qid string, a double, b double")
     votes = votes_at(knn_votes(queries, refs, ["a", "b"], 5, exact=exact), 5).collect()
     assert {r.qid: r.predicted for r in votes} == {"near": 1, "far": 1}
+
+
+def test_unexplained_shares_equal_regressions_on_the_others():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(80, 6))
+    x[:, 2] += 3 * x[:, 0]
+    x[:, 3] = x[:, 1] - 2 * x[:, 4] + 5          # a combination of two others
+    x[:, 5] = 7.0                                # no spread
+    one = np.ones((80, 1))
+    got = unexplained_shares(np.linalg.qr(np.hstack([one, x]), mode="r"), 6)
+    for j in range(6):
+        others = np.hstack([one, np.delete(x, j, axis=1)])
+        rss = np.sum((x[:, j] - others @ np.linalg.lstsq(others, x[:, j], rcond=None)[0]) ** 2)
+        want = None if j == 5 else 0.0 if j in (1, 3, 4) else rss / np.sum((x[:, j] - x[:, j].mean()) ** 2)
+        assert got[j] == want or math.isclose(got[j], want, rel_tol=1e-8), j
+
+
+def test_collinearity_covers_both_models(spark):
+    rows = classification.collinearity_report(spark, data_dir("sf0.1")).collect()
+    assert [r.variable for r in rows if r.model == "regression"] == REGRESSION_COVARIATES
+    kept = {r.term for r in classification.stepwise_aic(spark, data_dir("sf0.1")).where("split = 'train' AND estimate IS NOT NULL").collect()}
+    assert {r.variable for r in rows if r.model == "logistic"} == kept - {"(Intercept)"}
+    assert all(0 < r.unexplained <= 1 and math.isclose(r.variance_inflation, 1 / r.unexplained) for r in rows if r.unexplained)

@@ -2,7 +2,7 @@ import pytest
 from conftest import assert_same, data_dir, duck_query
 from pyspark.sql import functions as F
 
-from tractscope.plans import flagship, outages
+from tractscope.plans import flagship, hot_spots, outages
 from tractscope.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -15,6 +15,7 @@ JOBS = {
     "model_frames": flagship.model_frames,
     "tracts_without_outages": flagship.tracts_without_outages,
     "incomplete_area_rows": flagship.incomplete_area_rows,
+    "outage_hot_spots": hot_spots.outage_hot_spots,
 }
 
 

@@ -148,3 +148,18 @@ def inverse_gram(rxx: np.ndarray) -> np.ndarray:
     """``(X'X)^-1`` from the triangular factor of ``X``."""
     inv = np.linalg.inv(rxx)
     return inv @ inv.T
+
+
+def unexplained_shares(r: np.ndarray, p: int, tol: float = 1e-9) -> list[float | None]:
+    """For each of the ``p`` columns after the intercept: the share of its spread that the other columns leave unexplained.
+
+    0 below ``tol``, None for a column without spread; ``r`` is an R factor of ``[1, X, ...]``.
+    """
+    out: list[float | None] = []
+    for j, spread in enumerate(has_spread(r, p), 1):
+        others = independent_columns(r, [i for i in range(p + 1) if i != j])
+        q, _ = np.linalg.qr(r[:, others])
+        left = r[:, j] - q @ (q.T @ r[:, j])
+        share = float(np.sum((left - q @ (q.T @ left)) ** 2) / np.sum(r[1:, j] ** 2)) if spread else None
+        out.append(0.0 if share is not None and share < tol else share)
+    return out

@@ -19,12 +19,12 @@ from tractscope.models import logistic as LG
 from tractscope.models.bootstrap import REFITS, resampled_fits
 from tractscope.models.design import INTERCEPT, Design
 from tractscope.models.knn import knn_votes, votes_at
-from tractscope.models.linalg import grouped_r, independent_columns
+from tractscope.models.linalg import grouped_r, independent_columns, unexplained_shares
 from tractscope.models.pca import components_from_r, score_columns
 from tractscope.operators.ordering import running_sums
 from tractscope.plans.flagship import COVARIATES, frame
 from tractscope.plans.memo import session_memo
-from tractscope.plans.regression import FOLD_SEED, assign_folds_frame
+from tractscope.plans.regression import FOLD_SEED, assign_folds_frame, designs
 from tractscope.session import scratch_path
 
 LABEL = "label"
@@ -453,3 +453,19 @@ def bootstrap_intervals(spark: SparkSession, base: str, replicates: int = 2000,
     centre, half = 2 * F.col("value") - F.col("mean"), Z95 * F.col("sd")
     return values.join(spread, "coefficient").select("coefficient", "value", F.lit(0.95).alias("conf"), (centre - half).alias("lower_ci"),
                                                      (centre + half).alias("upper_ci"), "failed")
+
+
+def collinearity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Variance inflation of each covariate in the logged regression and in the reduced logistic model.
+
+    ``unexplained`` is the share of a covariate's spread that the model's other covariates don't explain.
+    """
+    reduced = stepwise_terms(spark, base, "train")[1]
+    kept = [n for n, e in zip(reduced.names, reduced.estimates) if e is not None and n != INTERCEPT]
+    models = [("regression", designs()["logged"]), ("logistic", Design(tuple(kept)))]
+    rows = []
+    for name, design in models:
+        factor = LG.design_factor(frame(spark, base, "classification" if name == "logistic" else name), design, LABEL)
+        for variable, share in zip(design.covariates, unexplained_shares(factor, len(design.covariates))):
+            rows.append((name, variable, share, 1 / share if share else None))
+    return spark.createDataFrame(rows, "model string, variable string, unexplained double, variance_inflation double")

@@ -22,6 +22,7 @@ PRELUDES = {
     "area_profile": ["survey_values"],
     "clean_outage_extract": ["outage_values"],
     "geocode_outages": ["survey_values", "outage_values"],
+    "outage_hot_spots": ["survey_values", "outage_values"],
     "area_event_table": ["survey_values", "outage_values"],
     "split_model_tables": ["survey_values", "outage_values"],
     "tracts_without_outages": ["survey_values", "outage_values"],
