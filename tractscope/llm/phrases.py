@@ -136,7 +136,7 @@ def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _packed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Sorted keys and counts as one row per hash bucket."""
     cuts = np.searchsorted(keys, np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56))
-    rows = [(b, keys[i:j].tobytes(), counts[i:j].astype(np.int64).tobytes()) for b, (i, j) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if j > i]
+    rows = [(b, keys[i:j].tobytes(), counts[i:j].astype(np.uint32).tobytes()) for b, (i, j) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if j > i]
     columns = list(zip(*rows)) or [[], [], []]
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())],
                                       names=["bucket", "keys", "counts"])
@@ -167,7 +167,7 @@ def survivor_table(texts: DataFrame, tables: list, threshold: int) -> np.ndarray
         summaries: dict[int, Summary] = {}
         for b in batches:
             for bucket, keys, counts in zip(*(c.to_pylist() for c in b.columns)):
-                summaries.setdefault(bucket, Summary(threshold, ROOM // 16)).add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64))
+                summaries.setdefault(bucket, Summary(threshold, ROOM // 16)).add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
         for bucket, summary in summaries.items():
             bits = np.zeros((1 << TABLE_BITS) // BUCKETS, dtype=bool)
             bits[(summary.survivors() >> np.uint64(64 - TABLE_BITS)).astype(np.int64) % len(bits)] = True
@@ -213,16 +213,37 @@ def phrase_counts(docs: DataFrame, threshold: int = THRESHOLD, text_col: str = "
                 yield _counted(kept)
                 kept = {}
         yield _counted(kept)
-        yield _counted({(0, lang): [lang, b"", n] for lang, n in totals.items()})
+        yield _counted({(lang, 0): [lang, b"", n] for lang, n in totals.items()})
 
-    found = texts.mapInArrow(count, "lang string, words int, phrase string, f long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= threshold) | (F.col("words") == 0))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, int] = {}
+        for b in batches:
+            for _, lang, some, counts in zip(*(c.to_pylist() for c in b.columns)):
+                for phrase, f in zip(some.split(b"\n"), np.frombuffer(counts, np.int64).tolist()):
+                    sums[lang, phrase] = sums.get((lang, phrase), 0) + f
+        left = [(lang, phrase.count(b" ") + 1 if phrase else 0, phrase, f) for (lang, phrase), f in sums.items() if f >= threshold or not phrase]
+        if left:
+            langs, words, some, f = zip(*left)
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.int32()), pa.array(some, pa.binary()).cast(pa.string()),
+                                              pa.array(f, pa.int64())], names=["lang", "words", "phrase", "f"])
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(count, "bucket int, lang string, phrases binary, counts binary").repartition(tasks, "bucket", "lang")
+    return packed.mapInArrow(add_up, "lang string, words int, phrase string, f long")
 
 
 def _counted(kept: dict) -> pa.RecordBatch:
-    langs, phrases, f = zip(*kept.values()) if kept else ([], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array([n for n, _ in kept], pa.int32()),
-                                       pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(f, pa.int64())], names=["lang", "words", "phrase", "f"])
+    """Phrases and their counts as one row per hash bucket and language; in order, they take less room."""
+    groups: dict[tuple, list] = {}
+    for (_, key), (lang, phrase, f) in kept.items():
+        groups.setdefault((key >> 56, lang), []).append((phrase, f))
+    rows = []
+    for (bucket, lang), found in groups.items():
+        some, counts = zip(*sorted(found))
+        rows.append((bucket, lang, b"\n".join(some), np.array(counts, np.int64).tobytes()))
+    columns = list(zip(*rows)) or [[]] * 4
+    types = pa.int32(), pa.string(), pa.binary(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "lang", "phrases", "counts"])
 
 
 def _within(first: int, size: int) -> F.Column:
