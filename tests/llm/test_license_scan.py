@@ -50,5 +50,21 @@ def test_notices_with_several_edits_or_in_a_row(spark):
     assert got[3]["labels"] == ""
 
 
+def test_each_notice_gets_its_own_label_only(spark):
+    unlisted = "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"
+    texts = [text for _, text in NOTICES] + [unlisted, "licensed under the GNU General Public License, version 9"]
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(NOTICES))] == [(label, 1.0) for label, _ in NOTICES]
+    assert got[len(NOTICES)] == got[len(NOTICES) + 1] == ("", 0.0)
+
+
+def test_place_of_an_edited_notice_plays_no_part(spark):
+    notice = dict(NOTICES)["mit"].split()
+    notice[30:30] = ["inserted"] * 28
+    texts = [" ".join([f"w{k}" for k in range(n)] + notice) for n in range(101)]
+    got = {(r["labels"], r["score"]) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert len(got) == 1 and got.pop()[0] == "mit"
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0

@@ -3,15 +3,16 @@
 Every run of ``GRAM_WORDS`` words of a text is hashed and joined to the places
 where the licence wordings have the same run.  Text place minus wording place
 is the match's diagonal: an exact copy puts all its votes on one, an edited copy
-on a few near ones.  Votes are counted in overlapping bands of diagonals, as wide as the edits that
-``MIN_SHARE`` permits can shift a copy, so each copy lies whole in a band and no band holds two.
+on a few near ones.  Neighbouring diagonals are merged from each one that has votes,
+as far as the edits that ``MIN_SHARE`` permits can shift a copy, so the place of a copy in its text
+plays no part.  A span must also hold a run that tells its licence from all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractscope.llm.license_texts import NOTICES, PHRASES
@@ -21,7 +22,7 @@ GRAM_WORDS = 3
 #: Share of a notice's word runs that a span must hold.
 MIN_SHARE = 0.8
 #: Words by which each permitted edit may shift the rest of a notice.
-MAX_SHIFT = 3
+MAX_SHIFT = 5
 #: Wording places that are sent to every task at most; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -34,13 +35,25 @@ def _grams(text) -> object:
 
 
 def wording_table(spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per run of each wording: ``wording``, ``label``, ``phrase``, ``runs``, ``at``, ``first`` and ``gram``."""
+    """One row per run of each wording: ``wording``, ``label``, ``phrase``, ``runs``, ``reach``, ``telling``, ``at``, ``first`` and ``gram``.
+
+    ``reach`` is how far apart the diagonals of one copy may lie.  ``telling`` marks the runs that
+    no notice of another label has, and all runs of a wording without such a run.
+    """
     rows = [(i, label, text, i < len(phrases)) for i, (label, text) in enumerate([*phrases, *notices])]
     w = spark.createDataFrame(rows, "wording int, label string, text string, phrase boolean")
     w = w.withColumn("grams", _grams(F.col("text")))
     runs = F.size("grams") - GRAM_WORDS + 1
-    return (w.select("wording", "label", "phrase", runs.alias("runs"), F.posexplode("grams").alias("at", "g"))
-            .where(F.col("at") < F.col("runs")).select("wording", "label", "phrase", "runs", "at", F.col("g.word").alias("first"), F.col("g.hash").alias("gram")))
+    # an edit inside a notice breaks GRAM_WORDS - 1 runs or more
+    edits = F.floor(F.floor(runs * (1 - MIN_SHARE) + 1e-9) / (GRAM_WORDS - 1))
+    w = (w.select("wording", "label", "phrase", runs.alias("runs"), F.when(F.col("phrase"), 0).otherwise(edits * MAX_SHIFT).cast("int").alias("reach"),
+                  F.posexplode("grams").alias("at", "g"))
+         .where(F.col("at") < F.col("runs"))
+         .select("wording", "label", "phrase", "runs", "reach", "at", F.col("g.word").alias("first"), F.col("g.hash").alias("gram")))
+    owners = w.where(~F.col("phrase")).groupBy("gram").agg(F.count_distinct("label").alias("owners"))
+    w = w.join(owners, "gram", "left").withColumn("telling", F.col("phrase") | (F.col("owners") == 1))
+    none = ~F.max("telling").over(Window.partitionBy("wording"))
+    return w.withColumn("telling", F.col("telling") | none).drop("owners")
 
 
 def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = tuple(PHRASES),
@@ -48,7 +61,8 @@ def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = tuple(PH
     """Licence wordings found in each distinct text: ``text_key``, ``label``, ``phrase``, ``begin``, ``end``, ``share``.
 
     ``begin`` and ``end`` count words from 0.  A phrase must stand word for word, a notice
-    with at least ``MIN_SHARE`` of its runs; it may be found in two overlapping bands.  Wordings have ``GRAM_WORDS`` words or more.
+    with at least ``MIN_SHARE`` of its runs, one of them telling; stray votes beside an edited notice may
+    give it a second, overlapping span.  Wordings have ``GRAM_WORDS`` words or more.
     Null and empty texts have no spans.
     """
     wordings = stored(wording_table(docs.sparkSession, phrases, notices), "license-wordings")
@@ -56,19 +70,27 @@ def license_spans(docs: DataFrame, phrases: Sequence[tuple[str, str]] = tuple(PH
         wordings = F.broadcast(wordings)
     places = (docs.select(text_key(F.col(text_col)).alias("text_key"), F.posexplode(_grams(F.col(text_col))).alias("pos", "g"))
               .select("text_key", "pos", F.col("g.word").alias("word"), F.col("g.hash").alias("gram")))
-    # an edit inside a notice breaks GRAM_WORDS - 1 runs or more
-    edits = F.floor((F.floor(F.col("runs") * (1 - MIN_SHARE) + 1e-9)) / (GRAM_WORDS - 1))
-    step = F.when(F.col("phrase"), 1).otherwise(edits * MAX_SHIFT + 1)
-    band = F.floor((F.col("pos") - F.col("at")) / step)
+    # a band holds the diagonals of its own stretch and those in reach of them
+    diagonal = F.col("pos") - F.col("at")
+    band = F.floor(diagonal / (F.col("reach") + 1))
     votes = (places.join(wordings, "gram").where(F.col("word") == F.col("first"))
-             .select("text_key", "wording", "label", "phrase", "runs", "at", "pos",
-                     F.explode(F.when(step > 1, F.array(band - 1, band)).otherwise(F.array(band))).alias("band")))
-    which = ["text_key", "wording", "label", "phrase", "runs", "band"]
-    merged = (votes.groupBy(*which, "at").agg(F.min("pos").alias("pos"))
-              .groupBy(*which).agg(F.count("*").alias("n"), F.min("pos").alias("begin"), (F.max("pos") + GRAM_WORDS).alias("end")))
-    return (merged.withColumn("share", F.col("n") / F.col("runs"))
-            .where(F.when(F.col("phrase"), F.col("n") == F.col("runs")).otherwise(F.col("share") >= MIN_SHARE))
-            .select("text_key", "label", "phrase", "begin", "end", "share"))
+             .select("text_key", "wording", "label", "phrase", "runs", "reach", "at", "telling", diagonal.alias("diagonal"),
+                     F.explode(F.when(F.col("reach") > 0, F.array(band - 1, band)).otherwise(F.array(band))).alias("band")))
+    need = F.when(F.col("phrase"), F.col("runs")).otherwise(F.ceil(F.col("runs") * MIN_SHARE - 1e-9))
+    # at most one vote for each run and diagonal of a band, however long the text is and however many copies it has
+    bands = (votes.groupBy("text_key", "wording", "label", "phrase", "runs", "reach", "band")
+             .agg(F.collect_set(F.struct("diagonal", "at", "telling")).alias("votes")).where(F.size("votes") >= need))
+    own = F.array_distinct(F.filter("votes.diagonal", lambda d: F.floor(d / (F.col("reach") + 1)) == F.col("band")))
+    merged = bands.withColumn("first", F.explode(own)).withColumn(
+        "votes", F.filter("votes", lambda v: v["diagonal"].between(F.col("first"), F.col("first") + F.col("reach"))))
+    places = F.transform("votes", lambda v: v["diagonal"] + v["at"])
+    share = F.size(F.array_distinct("votes.at")) / F.col("runs")
+    spans = (merged.where((F.size(F.array_distinct("votes.at")) >= need) & F.exists("votes", lambda v: v["telling"]))
+             .select("text_key", "wording", "band", "label", "phrase", share.alias("share"), F.array_min(places).alias("begin"),
+                     (F.array_max(places) + GRAM_WORDS).alias("end")))
+    best = F.max_by(F.struct("begin", "end", "share"), F.struct("share", -(F.col("end") - F.col("begin")), -F.col("begin")))
+    return (spans.groupBy("text_key", "wording", "band", "label", "phrase").agg(best.alias("span"))
+            .select("text_key", "label", "phrase", "span.begin", "span.end", "span.share"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **wordings) -> DataFrame:
