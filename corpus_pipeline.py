@@ -18,7 +18,9 @@ N_SHARDS = 24
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the labelled ones teach; null texts and texts without letters go."""
+    """Documents whose text is in a language that the labelled ones teach, or all with letters if none is labelled.
+
+    Null texts and texts without letters go."""
     return language.keep_languages(docs, language.language_samples(docs))
 
 

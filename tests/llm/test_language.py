@@ -13,28 +13,27 @@ def speech(rng, lang, n):
     return " ".join("".join(rng.choice(SYLLABLES[lang]) for _ in range(rng.randint(1, 4))) for _ in range(n))
 
 
-def test_phrases_are_longest_matches(monkeypatch):
+def test_phrases_are_longest_matches_across_pieces(monkeypatch):
     rng = random.Random(1)
     sample = bytes(rng.randrange(3) for _ in range(200))
     table = suffix_automaton(sample, 4)
-    texts = [bytes(rng.randrange(4) for _ in range(n)) for n in (1, 50, 300, 7)]
-    monkeypatch.setattr(language, "PIECE", 64)
+    texts = [bytes(rng.randrange(3 + (rng.random() < 0.1)) for _ in range(n)) for n in (1, 50, 300, 7, 5_000)] + [sample * 3]
 
     def brute(t):
-        n = 0
-        for at in range(0, len(t), 64):
-            piece, i, n = t[at:at + 64], 0, n + 1
-            while i < len(piece):
-                j = i
-                while j < len(piece) and piece[i:j + 1] in sample:
-                    j += 1
-                if j == len(piece):
-                    break
-                n, i = n + 1, j + (piece[j:j + 1] not in sample)  # an unknown letter belongs to the phrase it ends
+        i, n = 0, 1
+        while i < len(t):
+            j = i
+            while j < len(t) and t[i:j + 1] in sample:
+                j += 1
+            if j == len(t):
+                break
+            n, i = n + 1, j + (t[j:j + 1] not in sample)  # an unknown letter belongs to the phrase it ends
         return n
 
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    assert phrase_counts(data, np.cumsum([len(t) for t in texts]), table).tolist() == [brute(t) for t in texts]
+    for piece in (4, 64, 512):
+        monkeypatch.setattr(language, "PIECE", piece)
+        assert phrase_counts(data, np.cumsum([len(t) for t in texts]), table).tolist() == [brute(t) for t in texts]
 
 
 def test_held_out_accuracy_and_odd_texts(spark):
@@ -71,4 +70,14 @@ def test_nothing_to_learn_from(spark):
     df = documents(spark, ["some text"]).withColumn("lang", F.lit(None).cast("string"))
     assert language_samples(df) == {}
     assert [tuple(r) for r in identify_languages(df, {}).collect()] == [(0, "und", 0.0)]
-    assert keep_languages(df, {}).count() == 0
+    assert keep_languages(df, {}).collect() == df.collect()
+    assert keep_languages(df, {}, {"en"}).count() == 0
+
+
+def test_texts_in_no_learned_language_go(spark):
+    rng = random.Random(6)
+    for learned in (["aa", "bb"], ["cc"]):
+        rows = [(speech(rng, lang, n), lang if k % 2 else None) for lang in SYLLABLES for k, n in enumerate([60, 90, 3000] * 8)]
+        df = spark.createDataFrame([(i, t, lang if lang in learned else None) for i, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+        kept = {r["doc_id"] for r in keep_languages(df, language_samples(df)).collect()}
+        assert kept == {i for i in range(len(rows)) if list(SYLLABLES)[i // 24] in learned}

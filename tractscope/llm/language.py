@@ -9,7 +9,7 @@ the same in every language, so a language with hardly any sample does not get ch
 
 The samples are bounded (``SAMPLE_ROWS`` excerpts of ``EXCERPT`` characters per
 language), so tasks get the text and build the automata themselves, once per Python worker.
-Texts are parsed whole, in pieces of ``PIECE`` bytes side by side.
+Texts are parsed whole; pieces of ``PIECE`` bytes run side by side and are then joined to one parse.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ EXCERPT = 512
 PIECE = 512
 #: A phrase costs no less than a letter written out.
 LETTER_BITS = 8
+#: Bits that a text may take beyond its language's limit; a few words prove no foreign language.
+SHORT_TEXT_BITS = 96
 UNKNOWN = "und"
 
 #: Lower-cases A-Z and blanks every other ASCII byte that is no letter.
@@ -86,34 +88,61 @@ def _automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndar
     """Letter codes, all languages' tables one after another, each one's first state, and bits per phrase."""
     texts = [b" ".join(s.encode().translate(LETTER_TABLE).split()) for _, s in samples]
     used = sorted(set(b"".join(texts)) | {32})
-    codes = np.full(256, len(used), dtype=np.int32)  # bytes of no sample share a letter without transitions
+    codes = np.full(256, len(used), dtype=np.uint8)  # bytes of no sample share a letter without transitions
     codes[used] = np.arange(len(used))
-    tables = [suffix_automaton(codes[np.frombuffer(t, dtype=np.uint8)].astype(np.uint8).tobytes(), len(used) + 1) for t in texts]
+    tables = [suffix_automaton(codes[np.frombuffer(t, dtype=np.uint8)].tobytes(), len(used) + 1) for t in texts]
     return codes, tables, np.log2([max(len(t), 1 << LETTER_BITS) for t in texts])
 
 
 def phrase_counts(data: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """How many longest-match phrases each text of a block takes; ``data`` holds letter codes."""
+    """How many longest-match phrases each text of a block takes; ``data`` holds letter codes.
+
+    Pieces of a text are first parsed side by side, each as if a phrase began there.  Then each goes on
+    from the state in which the piece before it ends, until both parses are in the same state;
+    what follows is the same for both.
+    """
     begins = np.concatenate(([0], ends[:-1]))
     pieces = -(-(ends - begins) // PIECE)
     text = np.repeat(np.arange(len(ends)), pieces)
-    start = begins[text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE
+    number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = begins[text] + number * PIECE
     left = np.minimum(ends[text] - start, PIECE)
     order = np.argsort(-left, kind="stable")  # long pieces first, so that those still running are a prefix
+    place = np.argsort(order)
+    before = np.where(number > 0, np.roll(place, 1), -1)[order]
+    after = np.where(np.roll(number, -1) > 0, np.roll(place, -1), -1)[order]
     start, left, text = start[order], left[order], text[order]
     running = np.searchsorted(-left, -np.arange(PIECE), side="left")
-    letters = table.shape[1]
-    flat, state, count = table.ravel(), np.zeros(len(start), dtype=np.int64), np.ones(len(start), dtype=np.int64)
-    for i in range(PIECE):
-        n = running[i]
-        if not n:
-            break
-        c = data[start[:n] + i]
-        to = flat[state[:n] * letters + c]
+    letters, flat = table.shape[1], table.ravel()
+    state, count = np.zeros(len(start), dtype=np.int64), np.zeros(len(start), dtype=np.int64)
+    trail = np.empty((int(left[0]) if len(left) else 0, len(start)), dtype=np.int32)  # state, and whether a phrase ended
+
+    def step(state: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        to = flat[state * letters + c]
         ended = to == 0
+        return np.where(ended, table[0][c], to).astype(np.int64), ended
+
+    for i in range(len(trail)):
+        n = running[i]
+        state[:n], ended = step(state[:n], data[start[:n] + i])
         count[:n] += ended
-        state[:n] = np.where(ended, table[0][c], to)
-    return np.bincount(text, weights=count, minlength=len(ends))
+        trail[i, :n] = state[:n] * 2 + ended
+    redo = np.flatnonzero(before >= 0)
+    while len(redo):
+        live, now, i, changed = redo, state[before[redo]], 0, []
+        while len(live):
+            now, ended = step(now, data[start[live] + i])
+            old = trail[i, live]
+            count[live] += ended.astype(np.int64) - (old & 1)
+            trail[i, live] = now * 2 + ended
+            differs, i = now != old >> 1, i + 1
+            over = differs & (left[live] == i)
+            state[live[over]] = now[over]
+            changed.append(after[live[over]])
+            live, now = live[differs & ~over], now[differs & ~over]
+        redo = np.concatenate(changed)
+        redo = redo[redo >= 0]
+    return 1 + np.bincount(text, weights=count, minlength=len(ends))
 
 
 def phrase_costs(letters: np.ndarray, ends: np.ndarray, tables: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
@@ -126,17 +155,41 @@ def phrase_costs(letters: np.ndarray, ends: np.ndarray, tables: list[np.ndarray]
     return np.array(cost)
 
 
-def predict(texts: pa.Array, samples: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each text's language in ``samples`` and a score: how far the second language is behind, 0 to 1."""
-    codes, tables, bits = _automata(tuple(samples.items()))
-    best, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+def language_limits(samples: dict[str, str]) -> np.ndarray:
+    """Bits per letter above which a text isn't in the language, for each language of ``samples``.
+
+    Half of a sample is learned, and the excerpts of the other half are parsed forwards and backwards.  Read backwards
+    they are text of no language, with the same letters; the limit lies halfway between that and what
+    nine in ten excerpts take at most.
+    """
+    automata = _automata(tuple((lang, s[:len(s) // 2]) for lang, s in samples.items()))
+    limits = []
+    for i, s in enumerate(samples.values()):
+        rest = s[len(s) // 2:]
+        parts = [rest[at:at + EXCERPT] for at in range(0, max(len(rest), 1), EXCERPT)]
+        forwards, backwards = (np.concatenate([cost[i] / size for _, _, cost, size in _block_costs(pa.array(texts), automata)])
+                               for texts in (parts, [t[::-1] for t in parts]))
+        limits.append((np.quantile(forwards, 0.9) + np.median(backwards)) / 2)
+    return np.array(limits)
+
+
+def _block_costs(texts: pa.Array, automata: tuple) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First and last row (excluded) of each block of texts, their bits in each language and their letters."""
+    codes, tables, bits = automata
     for first, last, data, ends in word_blocks(texts, LETTER_TABLE):
-        letters = codes[np.frombuffer(data, dtype=np.uint8)]
-        cost = phrase_costs(letters, ends, tables, bits)
+        yield first, last, phrase_costs(codes[np.frombuffer(data, dtype=np.uint8)], ends, tables, bits), np.diff(ends, prepend=0)
+
+
+def predict(texts: pa.Array, samples: dict[str, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of each text's language in ``samples``, a score (how far the second language is behind, 0 to 1), and
+    the bits per letter that it takes beyond the first ``SHORT_TEXT_BITS``."""
+    best, score, rate = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), np.zeros(len(texts))
+    for first, last, cost, size in _block_costs(texts, _automata(tuple(samples.items()))):
         ranked = np.sort(cost, axis=0)
         best[first:last] = cost.argmin(axis=0)
         score[first:last] = 1 - ranked[0] / ranked[1] if len(cost) > 1 else 1.0
-    return best, score
+        rate[first:last] = (ranked[0] - SHORT_TEXT_BITS) / size
+    return best, score, rate
 
 
 def _letters(text_col: str):
@@ -154,7 +207,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], id_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            best, score = predict(b.column(1), samples)
+            best, score, _ = predict(b.column(1), samples)
             known = b.column(2).to_numpy(zero_copy_only=False)
             langs = [names[i] if k else UNKNOWN for i, k in zip(best.tolist(), known)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(langs, pa.string()), pa.array(np.where(known, score, 0.0))],
@@ -167,15 +220,22 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], id_col: str = "
 
 
 def keep_languages(docs: DataFrame, samples: dict[str, str], wanted: set[str] | None = None, text_col: str = "text") -> DataFrame:
-    """The input rows, unchanged, whose text is in a ``wanted`` language (any learned one by default); the rest is rejected."""
-    names = list(samples)
+    """The input rows, unchanged, whose text is in a ``wanted`` language (any learned one by default); the rest is rejected.
+
+    A text that takes more bits per letter than :func:`language_limits` allows is in no learned language.  Short texts
+    get the benefit of the doubt.  Null texts and texts without letters go.  If no language is learned, all
+    other texts stay, unless some are ``wanted``.  Repeated rows are judged each on its own.
+    """
+    lettered = docs.where(_letters(text_col))
+    if not samples:
+        return lettered if wanted is None else docs.limit(0)
+    at = docs.columns.index(text_col)
+    limits = language_limits(samples)
+    accepted = np.array([wanted is None or lang in wanted for lang in samples])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            best, _ = predict(b.column(at), samples)
-            kept = np.array([names[i] in wanted for i in best]) if wanted is not None else np.ones(len(best), dtype=bool)
-            yield b.filter(pa.array(kept, pa.bool_()))
+            best, _, rate = predict(b.column(at), samples)
+            yield b.filter(pa.array(accepted[best] & (rate <= limits[best])))
 
-    at = docs.columns.index(text_col)
-    lettered = docs.where(_letters(text_col))
-    return lettered.mapInArrow(run, docs.schema) if names else docs.limit(0)
+    return lettered.mapInArrow(run, docs.schema)
