@@ -2,6 +2,7 @@ import random
 
 from corpus_rows import documents, sentence
 from test_license_scan import words
+from tractscope.llm import decontaminate
 from tractscope.llm.decontaminate import contaminated_words, drop_contaminated
 
 
@@ -37,6 +38,16 @@ def test_matches_window_by_window_search(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"], r["items"]) for r in got} == want
 
 
+def test_crowded_shingle_table_loses_nothing(spark, monkeypatch):
+    items, texts = cases()
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert decontaminate.table_cells(10) == decontaminate.MIN_CELLS < decontaminate.table_cells(1_000_000)
+    monkeypatch.setattr(decontaminate, "MIN_CELLS", 16)
+    monkeypatch.setattr(decontaminate, "MAX_CELLS", 16)
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"], r["items"]) for r in contaminated_words(documents(spark, texts), bench).collect()}
+    assert got == {i: brute(t, items) for i, t in enumerate(texts)}
+
+
 def test_filter_keeps_clean_rows_whole(spark):
     items, texts = cases()
     docs = documents(spark, texts)

@@ -22,8 +22,10 @@ from tractscope.llm.text import (ALNUM_TABLE, ALNUM_WORD, lower_ascii, mixed, st
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
-#: Cells of the fixed-size table that counts shingles and tells which ones matter.
-CELLS = 1 << 22
+#: Cells of the table that counts shingles and tells which ones matter: ``CELLS_PER_SHINGLE`` for each one
+#: of the items, so that few other words fall into a marked cell, within bounds that fit a task's memory.
+CELLS_PER_SHINGLE = 32
+MIN_CELLS, MAX_CELLS = 1 << 22, 1 << 26
 
 
 def _shingles(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,15 +59,20 @@ def _item_shingles(items: DataFrame) -> DataFrame:
     return items.mapInArrow(run, "key string, at int, width int, hash long")
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.uint64) & np.uint64(CELLS - 1)).astype(np.int64)
+def table_cells(shingles: int) -> int:
+    """Size of the table for so many shingles, a power of two."""
+    return min(max(1 << (shingles * CELLS_PER_SHINGLE).bit_length(), MIN_CELLS), MAX_CELLS)
 
 
-def _marked(shingles: DataFrame) -> np.ndarray:
-    """A bit per cell that some shingle falls into: CELLS / 8 bytes, however many shingles."""
+def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
+    return (hashes.view(np.uint64) & np.uint64(cells - 1)).astype(np.int64)
+
+
+def _marked(shingles: DataFrame, n_cells: int) -> np.ndarray:
+    """Whether some shingle falls into each cell."""
     cells = shingles.select(F.shiftright("cell", 3).alias("byte"), F.expr("shiftleft(1, int(cell & 7)) AS bit"))
     found = cells.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(CELLS // 8, dtype=np.uint8)
+    out = np.zeros(n_cells // 8, dtype=np.uint8)
     out[found["byte"].to_numpy()] = found["bits"].to_numpy()
     return np.unpackbits(out, bitorder="little").astype(bool)
 
@@ -75,11 +82,12 @@ def _corpus_counts(docs: DataFrame, marked: np.ndarray) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, sums = np.unpackbits(bits.value).astype(bool), np.zeros(CELLS, dtype=np.int32)
+        wanted = np.unpackbits(bits.value).astype(bool)
+        sums = np.zeros(len(wanted), dtype=np.int32)
         for b in batches:
             for _, _, data, ends in word_blocks(b.column(0), ALNUM_TABLE):
                 for h in _shingles(data, ends)[4]:
-                    cells = _cells(h[h != 0])
+                    cells = _cells(h[h != 0], len(wanted))
                     np.add.at(sums, cells[wanted[cells]], 1)
         found = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums[found].astype(np.int64))], names=["cell", "n"])
@@ -97,7 +105,7 @@ def _hits(docs: DataFrame, marked: np.ndarray, span: int) -> DataFrame:
         for b in batches:
             for first, last, data, ends in word_blocks(b.column(1), ALNUM_TABLE):
                 starts, stops, words, _, hashes = _shingles(data, ends)
-                found = wanted[_cells(hashes)] & (hashes != 0)
+                found = wanted[_cells(hashes, len(wanted))] & (hashes != 0)
                 at = np.flatnonzero(found.any(axis=0))
                 text_end = np.cumsum(words)
                 row = np.searchsorted(text_end, at, side="right")
@@ -133,9 +141,10 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
              .select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("item_text"))
              .withColumn("key", text_key(F.col("item_text"))))
     distinct_items = items.groupBy("key").agg(F.first("item_text").alias("item_text"))
-    shingles = stored(_item_shingles(distinct_items.select("key", "item_text"))
-                      .withColumn("cell", F.col("hash").bitwiseAND(CELLS - 1)), "item-shingles")
-    counts = stored(_corpus_counts(texts.select("_text"), _marked(shingles)), "shingle-counts")
+    shingles = stored(_item_shingles(distinct_items.select("key", "item_text")), "item-shingles")
+    n_cells = table_cells(shingles.count())
+    shingles = shingles.withColumn("cell", F.col("hash").bitwiseAND(n_cells - 1))
+    counts = stored(_corpus_counts(texts.select("_text"), _marked(shingles, n_cells)), "shingle-counts")
 
     item_words = distinct_items.select("key", F.regexp_extract_all(lower_ascii(F.col("item_text")), F.lit(ALNUM_WORD), F.lit(0)).alias("w"))
     n = F.size("w")
@@ -153,7 +162,7 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     rarest = stored(rarest, "window-prefixes")
     prefixes = rarest.select("window", "length", "hash", "width", "offset").distinct()
 
-    rows = stored(_hits(texts, _marked(rarest), window), "shingle-places")
+    rows = stored(_hits(texts, _marked(rarest, n_cells), window), "shingle-places")
     places = (rows.where(F.size("places") > 0).groupBy("_key").agg(F.first("n_words").alias("n_words"), F.first("places").alias("places"))
               .select("_key", "n_words", F.inline("places")))
     by_width = F.explode(F.array(*[F.struct(F.lit(k + 1).alias("width"), F.col(f"h{k + 1}").alias("hash")) for k in range(SHINGLE_WORDS)]))
