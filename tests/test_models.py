@@ -137,6 +137,24 @@ def test_knn_votes_match_brute_force_with_ties(spark):
             assert got[(i, k)] == (int(within.sum()), int(labels[within].sum()))
 
 
+def test_exact_search_makes_no_row_per_pair_of_points(spark):
+    """3,000 points in two blocks: Spark sees each point once per block, and all levels match a comparison with every point."""
+    rng = np.random.default_rng(7)
+    pts, fold, label = (rng.normal(size=(3000, 3)) * 9).round(), rng.integers(0, 5, 3000), rng.integers(0, 2, 3000)
+    df = spark.createDataFrame([(i, *map(float, p), int(f), int(v)) for i, (p, f, v) in enumerate(zip(pts, fold, label))],
+                               "qid int, a double, b double, c double, fold int, label int")
+    votes = knn_votes(df, df, ["a", "b", "c"], 50, qgroup="fold", rgroup="fold")
+    assert "Join" not in votes._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["qid"]: [tuple(v) for v in r["levels"]] for r in votes.collect()}
+    assert len(got) == 3000
+    for i in range(0, 3000, 97):
+        other = fold != fold[i]
+        d2 = ((pts[i] - pts[other]) ** 2).sum(axis=1)
+        upto = [int((d2 <= d).sum()) for d in np.unique(d2)]
+        want = [(n, int(label[other][d2 <= d].sum())) for n, d, before in zip(upto, np.unique(d2), [0, *upto]) if before < 50]
+        assert got[i] == want
+
+
 def test_neighbour_search_looks_at_few_points(spark):
     """Of 4,000 points in seven dimensions, three of them wide, a query meets a small part, and never its own group."""
     rng = np.random.default_rng(4)
