@@ -53,6 +53,21 @@ def test_point_in_polygon_edge_cases(spark):
     assert sorted((r.id, r.GEOID) for r in keyed.collect()) == want
 
 
+def test_far_islands_make_no_candidates_of_what_lies_between(spark):
+    from tractscope.operators.spatial import GridIndex, point_in_polygon_join
+    sq = lambda x, y, s: [(x, y), (x + s, y), (x + s, y + s), (x, y + s), (x, y)]
+    # twenty tracts, each with an island far to the north; the first has a hole, and its row is there twice
+    rows = [(f"t{i:02d}", [sq(float(i), 0.0, 1.0), sq(float(i), 100.0, 0.25)] + ([sq(0.25, 0.25, 0.5)] if i == 0 else [])) for i in range(20)]
+    zones = spark.createDataFrame(rows + rows[:1], "GEOID string, rings array<array<struct<x:double,y:double>>>")
+    cells = GridIndex(zones).cells().where("cx = floor(10.5 / cell) AND cy = floor(50.5 / cell)")
+    assert cells.count() == 0
+    pts = spark.createDataFrame([(1, 10.5, 50.5), (2, 0.5, 0.5), (3, 0.25, 0.5), (4, 0.1, 0.1), (5, 7.2, 100.1), (6, 3.0, 0.5), (6, 3.0, 0.5)],
+                                "id long, longitude double, latitude double")
+    want = [(1, None), (2, None), (3, "t00"), (4, "t00"), (5, "t07"), (6, "t02"), (6, "t02"), (6, "t03"), (6, "t03")]
+    for how in ({}, {"point_key": "id", "broadcast_bytes": 0}):
+        assert sorted(((r.id, r.GEOID) for r in point_in_polygon_join(pts, zones, **how).collect())) == want
+
+
 def test_split_sizes(spark):
     df = flagship.split_model_tables(spark, data_dir("sf0.01"))
     n = df.count()
