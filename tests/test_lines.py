@@ -159,3 +159,13 @@ def test_area_event_lines_joins_lengths_to_every_flagship_row(spark):
     km = {r.GEOID: r.line_km for r in lines.line_length_by_tract(spark, base).collect()}
     assert sorted(joined, key=str) == sorted(table, key=str)
     assert all(joined[g] == km.get(g) for g in joined)
+
+
+def test_a_slanting_segment_meets_only_tracts_along_its_course(spark):
+    from tractscope.operators.spatial import GridIndex, segment_candidates
+    sq = lambda x, y: [[(x, y), (x + 1.0, y), (x + 1.0, y + 1.0), (x, y + 1.0), (x, y)]]
+    zones = spark.createDataFrame([(f"{i}-{j}", sq(float(i), float(j))) for i in range(12) for j in range(12)],
+                                  "GEOID string, rings array<array<struct<x: double, y: double>>>")
+    segments = spark.createDataFrame([(1, 0.3, 0.4, 11.3, 11.4)], "line_id long, ax double, ay double, bx double, by double")
+    found = {r.zkey for r in segment_candidates(segments, GridIndex(zones)).collect()}
+    assert {f"{i}-{i}" for i in range(12)} | {f"{i}-{i + 1}" for i in range(11)} <= found and len(found) < 72
