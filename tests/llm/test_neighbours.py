@@ -1,6 +1,6 @@
 import numpy as np
 
-from tractscope.llm.neighbours import nearest
+from tractscope.llm.neighbours import encode, nearest, search_block
 
 
 def test_recall_scores_and_ties(spark):
@@ -29,3 +29,22 @@ def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest(df, df.where("vec_id = 0")).orderBy("rank").collect()] == [(0, 1, 1, 0.5), (0, 2, 2, -1.0)]
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_exact_products_only_where_codes_leave_a_chance():
+    class Counted(np.ndarray):
+        taken = 0
+
+        def __getitem__(self, at):
+            if isinstance(at, np.ndarray):
+                Counted.taken += len(at)
+            return np.asarray(self)[at]
+
+    x = np.random.default_rng(7).standard_normal((8000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    ids, queries = np.arange(8000), x[::200]
+    found = list(search_block(queries, ids[::200], x.view(Counted), ids, *encode(x), k=20))
+    assert Counted.taken < 0.5 * len(x) * len(queries)
+    exact = queries @ x.T
+    hits = sum(len(set(near) & (set(np.argsort(-e)[:21]) - {q})) for (q, near, _), e in zip(found, exact))
+    assert hits >= 0.98 * 20 * len(queries)

@@ -22,6 +22,11 @@ VECTOR_BLOCK = 16_384
 QUERY_BLOCK = 2_048
 #: Standard deviations of the estimate that the error bound spans.
 SURE = 2.5
+#: The first exact products of a query go to the ``FIRST * k`` vectors of highest estimate: the better
+#: the k-th best of them, the fewer vectors may still reach it.
+FIRST = 10
+#: Bound on the rounding error of a product, per dimension and unit of length.
+ROUNDING = 4 * np.finfo(float).eps
 
 
 def rotation(dim: int) -> np.ndarray:
@@ -49,11 +54,18 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         guess = turned[at:at + 64] @ signs.T * factor.astype(np.float32)
         for q, own, est in zip(queries[at:at + 64], query_ids[at:at + 64], guess):
             est[ids == own] = -np.inf
-            first = np.argpartition(est, -k)[-k:] if len(est) > k else np.arange(len(est))
-            reached = np.sort((vectors[first] * q).sum(axis=1)[est[first] > -np.inf])
-            floor = reached[0] if len(reached) >= k else -np.inf
-            near = np.flatnonzero((est + error * np.linalg.norm(q) >= floor) & (est > -np.inf))
-            near = np.union1d(near, first[est[first] > -np.inf])
+            length = np.linalg.norm(q)
+            off = ROUNDING * dim**1.5 * factor.max() * length
+            first = np.argpartition(est, -FIRST * k)[-FIRST * k:] if len(est) > FIRST * k else np.arange(len(est))
+            first = first[est[first] > -np.inf]
+            reached = vectors[first] @ q
+            floor = np.partition(reached, -k)[-k] - off if len(reached) >= k else -np.inf
+            may_reach = (est + error * length >= floor) & (est > -np.inf)
+            may_reach[first] = True
+            near = np.flatnonzero(may_reach)
+            if len(near) > k:  # matrix products round differently from place to place, so what is close stays
+                rough = vectors[near] @ q
+                near = near[rough >= np.partition(rough, -k)[-k] - 2 * off]
             exact = (vectors[near] * q).sum(axis=1)
             best = np.lexsort((ids[near], -exact))[:k]
             yield int(own), ids[near[best]], exact[best]
