@@ -2,6 +2,7 @@ import math
 
 import duckdb
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from tractscope.plans import lines
 
@@ -169,3 +170,11 @@ def test_a_slanting_segment_meets_only_tracts_along_its_course(spark):
     segments = spark.createDataFrame([(1, 0.3, 0.4, 11.3, 11.4)], "line_id long, ax double, ay double, bx double, by double")
     found = {r.zkey for r in segment_candidates(segments, GridIndex(zones)).collect()}
     assert {f"{i}-{i}" for i in range(12)} | {f"{i}-{i + 1}" for i in range(11)} <= found and len(found) < 72
+
+
+def test_few_bytes_of_lines_are_dealt_to_many_tasks(spark):
+    path = [[{"x": 0.0, "y": 0.0}, {"x": 10.0, "y": 5.0}, {"x": 20.0, "y": 0.0}]]
+    rows = spark.createDataFrame([(i, "Owner", path) for i in range(200)], "line_id long, Owner string, paths array<array<struct<x: double, y: double>>>")
+    segments = lines.owner_segments(rows.coalesce(1), "owner")
+    assert segments.count() == 400
+    assert segments.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,8 +19,12 @@ def owned_by(owner: str) -> F.Column:
 
 
 def owner_segments(lines: DataFrame, owner: str) -> DataFrame:
-    """Segments (lon/lat) of one owner's lines."""
-    own = lines.where(owned_by(owner))
+    """Segments (lon/lat) of one owner's lines.
+
+    The lines are few bytes but much work, so they are dealt to as many tasks as a shuffle has, however small that makes them.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = lines.where(owned_by(owner)).repartition(tasks, "line_id")
     own = own.withColumn("paths", G.mercator_to_lonlat(F.col("paths")))
     return G.line_segments(own, "line_id", "paths")
 
