@@ -49,3 +49,12 @@ def test_outage_hours_add_up_to_the_durations_of_the_feed(spark):
     base = data_dir("sf0.01")
     total = timing.customer_hours_lost(spark, base).agg(F.sum("outage_hours")).first()[0]
     assert total == pytest.approx(snapshot_outage_rollup(spark, base).agg(F.sum("possible_duration_hours")).first()[0])
+
+
+def test_small_feed_parts_are_not_joined_into_large_ones(spark):
+    start = dt.datetime(2020, 1, 1)
+    feed = spark.createDataFrame([(i, start + dt.timedelta(minutes=10 * j), "r", 1) for i in range(100) for j in range(3)],
+                                 "outage_id long, scraped_at timestamp, regionName string, est_cust_affected int")
+    parts = timing.filled_feed(feed).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sum(p["count"] for p in parts) == 300
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,10 +24,12 @@ def utc_span(time: Column | str, micros: int) -> Column:
 def filled_feed(feed: DataFrame) -> DataFrame:
     """Distinct scrapes with the outage's last known customer count and the time of its next scrape.
 
-    An outage with most of the feed is spread over tasks by day.
+    An outage with most of the feed is spread over tasks by day. The rows unfold to many times their shuffled
+    size when they are ordered, so the feed keeps as many parts as a shuffle has.
     """
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scrapes = (feed.select("outage_id", "scraped_at", "regionName", "est_cust_affected", utc_span("scraped_at", DAY).alias("_day"))
-               .repartition("outage_id", "_day").dropDuplicates(["outage_id", "_day", "scraped_at"]))
+               .repartition(tasks, "outage_id", "_day").dropDuplicates(["outage_id", "_day", "scraped_at"]))
     return carried_along(scrapes, "outage_id", "_day", ["scraped_at"], filled={"customers": "est_cust_affected"},
                          following={"next_scrape": "scraped_at"}).drop("_day")
 
