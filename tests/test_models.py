@@ -251,3 +251,28 @@ def test_stepwise_matches_numpy_search(spark):
         g_terms, g_model = got[s]
         assert g_terms == terms
         assert math.isclose(g_model.deviance + 2 * len(g_model.cols), want_aic, rel_tol=1e-7)
+
+
+def test_stepwise_factors_each_row_once(spark, monkeypatch):
+    """All candidates share one basis, found in one pass, also where a column repeats another."""
+    from tractscope.models import logistic
+    from tractscope.plans.classification import stepwise
+    rng = np.random.default_rng(5)
+    n, cols = 400, ["x1", "x2", "x3", "twice_x1"]
+    x = rng.normal(size=(n, 3))
+    y = (rng.uniform(size=n) < 1 / (1 + np.exp(-x[:, 0]))).astype(float)
+    df = spark.createDataFrame([(*map(float, r), 2 * float(r[0]), float(v), "ab"[i % 2]) for i, (r, v) in enumerate(zip(x, y))],
+                               ", ".join(f"{c} double" for c in cols) + ", label double, split string")
+    factored, grouped = [], logistic.grouped_r
+
+    def counted(rows, blocks, columns, **more):
+        factored.extend(len(block) for _, block, _ in blocks(rows.select(*columns).toPandas()))
+        return grouped(rows, blocks, columns, **more)
+
+    monkeypatch.setattr(logistic, "grouped_r", counted)
+    found = stepwise(df, cols)
+    assert sum(factored) == n
+    for i, split in enumerate("ab"):
+        terms, model = found[split]
+        part = np.column_stack([np.ones(n), x, 2 * x[:, 0]])[i::2][:, [0, *(1 + cols.index(t) for t in terms)]][:, model.cols]
+        assert math.isclose(model.deviance, _np_logit(part, y[i::2]), rel_tol=1e-9)

@@ -1,9 +1,13 @@
 """Logistic regression by iteratively reweighted least squares on Spark.
 
 Every IRLS iteration is one pass over rows: each task forms the weighted
-working response for every model in a batch (the candidate term sets of a
-stepwise search) and emits the R factor of ``sqrt(w) [X z]`` per model.  All models advance together, so
+working response for every model in a batch and emits the R factor of
+``sqrt(w) [X z]`` per model.  All models advance together, so
 the number of passes grows with iterations, not with the number of models.
+
+The candidate term sets of a stepwise search are parts of one full design.
+They share an orthonormal basis of its columns (:class:`Basis`), in which the
+curvatures of all candidates are one matrix product and need no factoring of rows.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from tractscope.functions.distributions import normal_two_sided
 from tractscope.models.design import Design
 from tractscope.models.linalg import grouped_r, independent_columns, inverse_gram
 
+
 @dataclass
 class Model:
     design: Design
@@ -69,22 +74,100 @@ def _irls_pass(df: DataFrame, models: dict[str, Model], label: str, columns: lis
     return grouped_r(df, blocks, cols, expected_doubles=len(specs) * width * width)
 
 
+#: Rows whose products of two columns are held at once: they fit into a core's cache.
+CHUNK = 500
+
+
+class Basis:
+    """Orthonormal basis of a full design's columns on one group of rows, from the R factor of those rows."""
+
+    def __init__(self, full: Design, r: np.ndarray):
+        self.full, self.r = full, r
+        self.kept = independent_columns(r, list(range(full.width)), base=0)
+        self.q, upper = np.linalg.qr(r[:, self.kept])
+        self.to_basis = np.linalg.inv(upper)
+
+    def rows(self, pdf: pd.DataFrame) -> np.ndarray:
+        return self.full.matrix(pdf)[:, self.kept] @ self.to_basis
+
+    def coordinates(self, model: Model) -> np.ndarray:
+        """The model's design columns in this basis."""
+        return self.q.T @ self.r[:, [self.full.names.index(model.design.names[c]) for c in model.cols]]
+
+
+def _shared_pass(df: DataFrame, models: dict[str, Model], label: str, columns: list[str], bases: dict[tuple, Basis]):
+    """One IRLS pass for all active models in the bases of their rows: curvature, pull and deviance per model."""
+    groups = {s: [k for k, m in models.items() if m.subset == s] for s in {m.subset for m in models.values()}}
+    specs = []
+    for (column, value), keys in groups.items():
+        basis = bases[column, value]
+        begun = np.array([models[k].beta is not None for k in keys])
+        theta = np.column_stack([basis.coordinates(models[k]) @ models[k].beta if b else np.zeros(len(basis.kept)) for k, b in zip(keys, begun)])
+        specs.append((column, value, basis, begun, theta, np.triu_indices(len(basis.kept))))
+
+    def blocks(pdf_all: pd.DataFrame):
+        for column, value, basis, begun, theta, (i, j) in specs:
+            pdf = pdf_all[pdf_all[column] == value]
+            y, q = pdf[label].to_numpy(dtype="float64")[:, None], basis.rows(pdf)
+            eta = np.where(begun, q @ theta, np.log((y + 0.5) / (1.5 - y)))
+            with np.errstate(over="ignore"):
+                mu = np.clip(1.0 / (1.0 + np.exp(-eta)), 1e-300, 1 - 1e-16)
+            w = mu * (1 - mu)
+            pull = q.T @ (y - mu + np.where(begun, 0.0, w * eta))
+            dev = -2.0 * np.log(np.abs(1 - y - mu)).sum(axis=0)
+            curvature, columns_first = np.zeros((len(i), len(begun))), np.ascontiguousarray(q.T)
+            for at in range(0, len(q), CHUNK):
+                part = columns_first[:, at:at + CHUNK]
+                curvature += (part[i] * part[j]) @ w[at:at + CHUNK]
+            yield str(value), np.zeros((0, 1)), np.vstack([curvature, pull, dev]).ravel()
+
+    size = sum((len(i) + len(theta) + 1) * theta.shape[1] for *_, theta, (i, _) in specs)
+    sums = grouped_r(df, blocks, [*columns, label, *sorted({s[0] for s in specs})], expected_doubles=size)
+    out = {}
+    for (_, value), keys in groups.items():
+        _, _, basis, _, theta, (i, j) = next(s for s in specs if s[1] == value)
+        if str(value) not in sums:
+            continue
+        table = sums[str(value)][1].reshape(-1, len(keys))
+        for k, column in zip(keys, table.T):
+            h = np.zeros((len(theta), len(theta)))
+            h[i, j] = h[j, i] = column[:len(i)]
+            out[k] = h, column[len(i):-1], float(column[-1])
+    return out
+
+
+def _next_betas(df: DataFrame, models: dict[str, Model], label: str, columns: list[str], bases: dict[tuple, Basis] | None):
+    """Per model with rows: its deviance and a function that solves for its next coefficients."""
+    if bases is None:
+        def solve(m: Model, r: np.ndarray) -> np.ndarray:
+            p = len(m.cols)
+            return np.linalg.solve(r[:p, :p], r[:p, p]) if p else np.zeros(0)
+        return {k: (float(s[0]), lambda m, r=r: solve(m, r)) for k, (r, s) in _irls_pass(df, models, label, columns).items()}
+
+    def step(m: Model, h: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        u, upper = np.linalg.qr(bases[m.subset].coordinates(m))
+        change = np.linalg.solve(upper, np.linalg.solve(u.T @ h @ u, u.T @ pull))
+        return change if m.beta is None else m.beta + change
+    return {k: (dev, lambda m, h=h, g=g: step(m, h, g)) for k, (h, g, dev) in _shared_pass(df, models, label, columns, bases).items()}
+
+
 def fit_many(df: DataFrame, models: dict[str, Model], label: str, columns: list[str], max_iter: int = 25,
-             tol: float = 1e-10) -> dict[str, Model]:
-    """Advance every model by IRLS until each converges (R's deviance criterion) or fails."""
+             tol: float = 1e-10, bases: dict[tuple, Basis] | None = None) -> dict[str, Model]:
+    """Advance every model by IRLS until each converges (R's deviance criterion) or fails.
+
+    With ``bases``, one for each ``subset`` of the models, many parts of one full design are fitted at little more than the cost of one.
+    """
     active = {k: m for k, m in models.items() if not m.converged and not m.failed}
     while active:
-        res = _irls_pass(df, active, label, columns)
+        res = _next_betas(df, active, label, columns, bases)
         for k, m in list(active.items()):
-            r, sums = res.get(k, (None, None))
-            if r is None:
+            if k not in res:
                 m.failed = True
                 active.pop(k)
                 continue
-            dev = float(sums[0])
-            p = len(m.cols)
+            dev, solved = res[k]
             try:
-                beta = np.linalg.solve(r[:p, :p], r[:p, p]) if p else np.zeros(0)
+                beta = solved(m)
             except np.linalg.LinAlgError:
                 m.failed = True
                 active.pop(k)
