@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from conftest import data_dir
 
-from tractscope.models.bootstrap import logistic_maximum, resampled_fits
+from tractscope.models.bootstrap import Refits, logistic_maximum, resampled_fits
 from tractscope.models.design import Design
 from tractscope.plans import classification as C
 
@@ -35,6 +35,23 @@ def test_separated_classes_have_no_maximum(y, finite):
     assert (logistic_maximum(x, np.array(y, float), np.ones(6)) is not None) is finite
 
 
+def test_refits_of_many_rows_start_from_the_fit_to_all(monkeypatch):
+    """Their maximum is near: no resample has its rows factored again, and each gets the estimates of a fit from the start."""
+    a, b, y = made_up(2000)
+    x, rng = np.column_stack([np.ones(len(y)), a, b, a + b]), np.random.default_rng(8)
+    resamples = [np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y)).astype(float) for _ in range(20)]
+    want, refits, factor, factored = [logistic_maximum(x, y, c) for c in resamples], Refits(x, y), np.linalg.qr, []
+    monkeypatch.setattr(np.linalg, "qr", lambda m, *rest, **more: factored.append(len(m)) or factor(m, *rest, **more))
+    assert np.allclose([refits.maximum(c) for c in resamples], want, rtol=1e-9, atol=1e-12, equal_nan=True) and not factored
+
+
+def test_refits_find_columns_without_spread_and_separated_resamples():
+    x, y = np.column_stack([np.ones(8), [0, 1, 2, 3, 4, 5, 6, 7], [0, 0, 0, 0, 0, 0, 0, 1]]), np.array([0, 1, 0, 1, 0, 1, 1, 0], float)
+    for counts in ([1, 1, 2, 1, 1, 1, 1, 0], [2, 0, 2, 0, 1, 1, 2, 0], [1] * 8, [3, 2, 0, 1, 0, 0, 0, 2]):
+        got, want = (f(np.array(counts, float)) for f in (Refits(x, y).maximum, lambda c: logistic_maximum(x, y, c)))
+        assert (got is None) == (want is None) and (got is None or np.allclose(got, want, equal_nan=True))
+
+
 def test_refits_do_not_depend_on_partitions(spark):
     a, b, y = made_up()
     rows = [(f"t{i}", float(a[i]), float(b[i]), float(y[i])) for i in range(len(y))]

@@ -24,6 +24,12 @@ MOST_VALUES = 50_000_000
 #: A fit whose linear predictor still moves after this many steps has no finite maximum: its odds double with every step.
 STEPS = 40
 
+#: Steps in which a resample's maximum is reached from the estimates on all rows, if it is near.
+NEAR_STEPS = 10
+
+#: Least curvature of a resample, in any direction, as a share of that of all rows: below it, columns may depend on each other.
+LEAST_CURVATURE = 1e-3
+
 
 def logistic_maximum(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray | None:
     """Maximum-likelihood coefficients of rows that count ``counts`` times, or None without a finite maximum.
@@ -58,6 +64,46 @@ def logistic_maximum(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.nda
     return None
 
 
+class Refits:
+    """Refits of one model to resamples of its rows, each sought from the estimates on all rows.
+
+    A resample of many rows has its maximum close by: a few Newton steps in columns that are orthonormal there reach it, without
+    factoring the rows. Resamples that lack a column's spread, or whose maximum is far or missing, are solved from the start.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self.x, self.y, self.all_rows = x, y, logistic_maximum(x, y, np.ones(len(y)))
+        if self.all_rows is not None:
+            self.kept = np.flatnonzero(~np.isnan(self.all_rows))
+            self.eta = x[:, self.kept] @ self.all_rows[self.kept]
+            root = 1 / (np.exp(self.eta / 2) + np.exp(-self.eta / 2))
+            self.to_columns = np.linalg.inv(np.linalg.qr(x[:, self.kept] * root[:, None], mode="r"))
+            self.q = x[:, self.kept] @ self.to_columns
+
+    def maximum(self, counts: np.ndarray) -> np.ndarray | None:
+        """As :func:`logistic_maximum` of the rows."""
+        change = None if self.all_rows is None else self._change(counts)
+        if change is None:
+            return logistic_maximum(self.x, self.y, counts)
+        found = self.all_rows.copy()
+        found[self.kept] += self.to_columns @ change
+        return found
+
+    def _change(self, counts: np.ndarray) -> np.ndarray | None:
+        eta, change = self.eta, np.zeros(len(self.kept))
+        for _ in range(NEAR_STEPS):
+            p = 1 / (1 + np.exp(-eta))
+            curvature = self.q.T @ (self.q * (counts * p * (1 - p))[:, None])
+            if not np.all(np.isfinite(curvature)) or np.linalg.eigvalsh(curvature)[0] < LEAST_CURVATURE:
+                return None
+            step = np.linalg.solve(curvature, self.q.T @ (counts * (self.y - p)))
+            move = self.q @ step
+            change, eta = change + step, eta + move
+            if np.max(np.abs(move), initial=0.0) < 1e-8:
+                return change
+        return None
+
+
 def resampled_fits(df: DataFrame, design: Design, label: str, key: str, replicates: int, seed: int,
                    tasks: int = 64) -> DataFrame:
     """One row per replicate (from 1) and term: the coefficient refitted to as many rows as ``df`` has, drawn with replacement.
@@ -70,13 +116,15 @@ def resampled_fits(df: DataFrame, design: Design, label: str, key: str, replicat
         raise ValueError("the model table is too large to resample: aggregate it to one row per area first")
 
     def refit(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(columns, kind="stable")
+        rows = rows.sort_values(key if rows[key].is_unique else columns, kind="stable")
         x, y, n = design.matrix(rows), rows[label].to_numpy(dtype="float64"), len(rows)
         out = []
+        with np.errstate(over="ignore", invalid="ignore"):
+            refits = Refits(x, y)
         for replicate in range(int(rows["share"].iloc[0]) + 1, replicates + 1, tasks):
             draws = np.random.default_rng([seed, replicate]).integers(0, n, n)
             with np.errstate(over="ignore", invalid="ignore"):
-                beta = logistic_maximum(x, y, np.bincount(draws, minlength=n).astype("float64"))
+                beta = refits.maximum(np.bincount(draws, minlength=n).astype("float64"))
             estimates = [None] * design.width if beta is None else [None if np.isnan(b) else b for b in beta]
             out.append(pd.DataFrame({"replicate": replicate, "term": design.names, "converged": beta is not None,
                                      "estimate": pd.Series(estimates, dtype="object")}))
